@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from niaga.functions.keys import MONEY_SUM, campaign_key, platform_key
+from niaga.functions.keys import MONEY_SUM, campaign_key
+from niaga.functions.text import strip_ws
 from niaga.operators import sales as S
+from niaga.operators.common import attach
 from niaga.operators.versions import current_lines
 from niaga.sources.tables import read_table
 
@@ -69,12 +71,11 @@ def executive_summary(spark: SparkSession, base: str) -> DataFrame:
                                       lambda x: x["sku_key"]), ",").alias("top_skus"))
     )
     city = (
-        lines.withColumn("c", F.lower(F.trim(F.regexp_replace("city", r"^\s+|\s+$", ""))))
+        lines.withColumn("c", F.lower(strip_ws("city")))
         .filter(F.col("c").isNotNull())
         .groupBy("c").agg(S.distinct_orders().alias("n"))
         .agg(F.min_by("c", F.struct((-F.col("n")).alias("n"), F.col("c"))).alias("top_city"))
     )
-    from niaga.operators.common import attach
     return attach(attach(head, top), city).select(
         "total_gmv", "total_orders", "mean_gmv", "mean_aov", "top_skus", "top_city")
 
@@ -146,7 +147,3 @@ def losing_ads(spark: SparkSession, base: str) -> DataFrame:
         .select("ad_row_id", "campaign", "ad_date", "spend", "revenue", "roas")
         .orderBy("roas", "ad_row_id")
     )
-
-
-def platform_of(c: str = "platform"):
-    return platform_key(c)
