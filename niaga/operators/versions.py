@@ -66,17 +66,29 @@ def dedup_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | st
     return df.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
 
 
-def flag_repeats(df: DataFrame, key: Column, order: Sequence[Column | str],
-                 key_name: str = "dup_key") -> DataFrame:
-    """Add the key, its 1-based occurrence and ``is_duplicate`` (occurrence > 1).
-
-    Null keys are never flagged and get no occurrence.
+def flag_first_use(df: DataFrame, key: Column, order_col: str, key_name: str = "dup_key",
+                   bucket_width: int = 1 << 20) -> DataFrame:
+    """Add the key, its 1-based occurrence in ``order_col`` order and ``is_duplicate``.
+
+    Null keys are never flagged and get no occurrence. ``order_col`` is an
+    integer column that is unique per key. A plain window over the key would
+    sort every row of a hot key in one task; instead rows are ranked within
+    (key, ``order_col`` range) buckets and each bucket is offset by the row
+    counts of the key's earlier buckets, taken from a small aggregate. A key
+    holding a third of the table is thus spread over many tasks.
     """
-    w = Window.partitionBy(key_name).orderBy(*[col_of(c) for c in order])
-    out = df.withColumn(key_name, key)
-    occ = F.when(F.col(key_name).isNull(), None).otherwise(F.row_number().over(w))
+    out = df.withColumn(key_name, key).withColumn("_bucket", F.floor(F.col(order_col) / F.lit(bucket_width)))
+    keyed = out.filter(F.col(key_name).isNotNull())
+    sizes = keyed.groupBy(key_name, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(key_name).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
+    in_bucket = Window.partitionBy(key_name, "_bucket").orderBy(order_col)
+    ranked = keyed.withColumn("_rank", F.row_number().over(in_bucket)).join(offsets, [key_name, "_bucket"])
+    ranked = ranked.withColumn("occurrence", (F.col("_rank") + F.col("_offset")).cast("int")) \
+        .drop("_rank", "_offset")
+    unkeyed = out.filter(F.col(key_name).isNull()).withColumn("occurrence", F.lit(None).cast("int"))
     return (
-        out.withColumn("occurrence", occ.cast("int"))
+        ranked.unionByName(unkeyed).drop("_bucket")
         .withColumn("is_duplicate", F.coalesce(F.col("occurrence") > 1, F.lit(False)))
     )
 
