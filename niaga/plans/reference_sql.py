@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-PLAN_PACKAGES = ("sales", "forms", "finance", "storage", "exports", "marketplace", "quality", "web", "streams")
+PLAN_PACKAGES = ("sales", "forms", "finance", "storage", "exports", "marketplace", "quality", "web", "streams", "holdings")
 
 
 def reference_sql() -> dict[str, str]:

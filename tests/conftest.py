@@ -13,7 +13,7 @@ JOB_MODULES = (
     "niaga.plans.sales.jobs", "niaga.plans.sales.trends", "niaga.plans.sales.advice",
     "niaga.plans.sales.features", "niaga.plans.quality.jobs", "niaga.plans.forms.jobs",
     "niaga.plans.finance.jobs", "niaga.plans.storage.jobs", "niaga.plans.exports.jobs",
-    "niaga.plans.marketplace.jobs", "niaga.plans.web.jobs", "niaga.plans.streams.jobs",
+    "niaga.plans.marketplace.jobs", "niaga.plans.web.jobs", "niaga.plans.streams.jobs", "niaga.plans.holdings.jobs",
 )
 
 
