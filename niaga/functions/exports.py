@@ -21,10 +21,6 @@ DATE_COLUMNS = ["order_date", "date", "created_at", "tanggal"]
 # Marketplaces recognised in export file names.
 SOURCES = ["shopee", "tokopedia", "tiktok"]
 
-# English month abbreviations for dates such as '23 Jun 2024'.
-MONTHS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
-
-
 def cell(c: Column | str) -> Column:
     """Trimmed cell; blank, '-', 'nan' and 'N/A' (any case) are null."""
     return null_if_marker(c, EXPORT_NULL_MARKERS)
@@ -57,34 +53,31 @@ def _ymd(y: Column, m: Column, d: Column) -> Column:
     return F.try_make_timestamp_ntz(y.cast("int"), m.cast("int"), d.cast("int"), F.lit(0), F.lit(0), F.lit(0)).cast("date")
 
 
-def _month_number(name: Column) -> Column:
-    return F.try_element_at(F.create_map(*[x for i, m in enumerate(MONTHS) for x in (F.lit(m), F.lit(i + 1))]),
-                            F.lower(name))
-
-
 def export_date(c: Column | str) -> Column:
     """A date from the formats found in exports; impossible dates are null.
 
     yyyy-MM-dd with an optional time, d/M/yyyy, d/M/yy (69–99 → 19yy, else
     20yy), d-M-yyyy H:mm, d MMM yyyy, or Unix seconds of 9–10 digits.
+
+    Numeric forms are rewritten to y-M-d by a chain of anchored replacements,
+    so the cell is read only a few times and the expression stays small when
+    the optimizer copies it into a filter; the calendar check is a strict
+    parse of the rewritten text.
     """
     s = col_of(c)
-    g = lambda pat, i: F.regexp_extract(s, pat, i)
-    iso = r"^(\d{4})-(\d{1,2})-(\d{1,2})([ T].*)?$"
-    dmy4 = r"^(\d{1,2})/(\d{1,2})/(\d{4})$"
-    dmy2 = r"^(\d{1,2})/(\d{1,2})/(\d{2})$"
-    dash = r"^(\d{1,2})-(\d{1,2})-(\d{4}) \d{1,2}:\d{2}$"
-    named = r"^(\d{1,2}) ([A-Za-z]{3}) (\d{4})$"
-    unix = r"^\d{9,10}$"
-    yy = g(dmy2, 3).cast("int")
-    return (
-        F.when(s.rlike(iso), _ymd(g(iso, 1), g(iso, 2), g(iso, 3)))
-        .when(s.rlike(dmy4), _ymd(g(dmy4, 3), g(dmy4, 2), g(dmy4, 1)))
-        .when(s.rlike(dmy2), _ymd(F.when(yy >= 69, yy + 1900).otherwise(yy + 2000), g(dmy2, 2), g(dmy2, 1)))
-        .when(s.rlike(dash), _ymd(g(dash, 3), g(dash, 2), g(dash, 1)))
-        .when(s.rlike(named), _ymd(g(named, 3), _month_number(g(named, 2)), g(named, 1)))
-        .when(s.rlike(unix), F.timestamp_seconds(s.cast("bigint")).cast("date"))
-    )
+    ymd = s
+    for pattern, target in [
+        (r"^(\d{4})-(\d{1,2})-(\d{1,2})(?:[ T].*)?$", "$1-$2-$3"),
+        (r"^(\d{1,2})/(\d{1,2})/(\d{4})$", "$3-$2-$1"),
+        (r"^(\d{1,2})/(\d{1,2})/(69|[7-9]\d)$", "19$3-$2-$1"),
+        (r"^(\d{1,2})/(\d{1,2})/(\d{2})$", "20$3-$2-$1"),
+        (r"^(\d{1,2})-(\d{1,2})-(\d{4}) \d{1,2}:\d{2}$", "$3-$2-$1"),
+    ]:
+        ymd = F.regexp_replace(ymd, pattern, target)
+    numeric = F.when(ymd.rlike(r"^\d{4}-\d{1,2}-\d{1,2}$"), F.try_to_timestamp(ymd, F.lit("y-M-d")))
+    named = F.when(s.rlike(r"^\d{1,2} [A-Za-z]{3} \d{4}$"), F.try_to_timestamp(s, F.lit("d MMM y")))
+    unix = F.when(s.rlike(r"^\d{9,10}$"), F.timestamp_seconds(s.cast("bigint")))
+    return F.coalesce(unix, numeric, named).cast("date")
 
 
 def plausible_date(c: Column | str) -> Column:

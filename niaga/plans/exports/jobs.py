@@ -49,6 +49,10 @@ def canonical_lines(rows: DataFrame) -> DataFrame:
         F.coalesce(X.loose_amount("_qty").cast("bigint"), F.lit(1).cast("bigint")).alias("quantity"),
         "_amount_from", X.loose_amount("_fee").alias("fee"), X.export_date("_date").alias("order_date"),
     )
+    # A one-element inline keeps the validity filter above the parse: pushed
+    # below it, the filter would carry its own copy of every parser, run each
+    # of them twice and overflow the generated code of the stage.
+    lines = lines.select(F.inline(F.array(F.struct(*lines.columns))))
     revenue = F.when(F.col("_amount_from") == "total_price", F.col("amount")) \
         .otherwise(F.col("amount") * F.col("quantity")).cast("decimal(38,4)")
     return (
