@@ -1,17 +1,22 @@
 """Near-duplicate texts: which names nearly repeat an earlier kept name.
 
 A text is a near duplicate when its Ratcliff–Obershelp similarity
-``2M / (len a + len b)`` to some earlier *kept* text reaches a threshold; a
-text close only to dropped texts is kept. Checking every earlier text is
+``2M / (len a + len b)`` to some earlier *kept* text reaches a threshold ``t``;
+a text close only to dropped texts is kept. Checking every earlier text is
 quadratic, so the work is split into three distributed steps:
 
 1. Candidates. The characters matched by Ratcliff–Obershelp form a common
-   subsequence, so ``M`` never exceeds the overlap of the two character
-   multisets. Each text becomes the set of tokens ``(char, k-th occurrence)``
-   and a standard prefix-filtered set-similarity join finds every pair whose
-   overlap could reach the threshold: tokens are ordered rarest first and each
-   text emits only as many leading tokens as the threshold allows. Two texts
-   that can be similar always share one of those tokens, so no pair is missed.
+   subsequence, so ``M`` is at most the longest common subsequence and the
+   pair is at most ``(1 - t)(la + lb)`` insertions and deletions apart; the
+   lengths also satisfy ``min / max >= t / (2 - t)``. An exact partition
+   filter turns that bound into an equi-join: a text of length ``l`` is cut
+   into ``tau(l) + 1`` even segments, ``tau(l)`` being the largest edit budget
+   any partner length allows, and a text within the budget contains at least
+   one segment unchanged, shifted by no more than the edits allow. Each text
+   indexes its segments and probes, for every partner length it may match,
+   only the substrings at those shifts. Joining on (length, segment number,
+   segment text) finds every qualifying pair; no pair is missed and no group
+   holds texts that share only common letters.
 2. Verification of each candidate pair with the exact similarity, in an
    Arrow-batched pandas function (Python's ``difflib`` implements the matcher).
 3. The greedy rule, in rounds of joins: a text with no similar earlier text is
@@ -27,7 +32,7 @@ from __future__ import annotations
 import difflib
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
@@ -44,28 +49,69 @@ def _similarity(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([similarity(x, y) for x, y in zip(a, b)], dtype="float64")
 
 
+def _segments(length: Column, tau: Column) -> tuple[Column, Column, Column]:
+    """Segment count ``k`` and, as functions of the segment number, its start and length.
+
+    Even partition of ``length`` characters into ``tau + 1`` parts, the longer
+    parts last.
+    """
+    k = tau + 1
+    base = F.floor(length / k)
+    short = k - length % k
+
+    def start(i: Column) -> Column:
+        return i * base + F.greatest(i - short, F.lit(0))
+
+    def size(i: Column) -> Column:
+        return base + F.when(i >= short, 1).otherwise(0)
+
+    return k, start, size
+
+
 def candidate_pairs(texts: DataFrame, threshold: float) -> DataFrame:
     """(later id ``a``, earlier id ``b``) pairs of distinct texts that may reach ``threshold``.
 
     ``texts`` has columns ``id`` and ``text``, one row per distinct text.
+    Every pair whose similarity reaches the threshold is among the result.
     """
+    eps = 1e-9
     ratio = threshold / (2 - threshold)
-    sized = texts.withColumn("len", F.length("text"))
-    chars = sized.select("id", "len", F.posexplode(F.regexp_extract_all("text", F.lit("(?s)."), 0)).alias("pos", "ch"))
-    occ = F.row_number().over(Window.partitionBy("id", "ch").orderBy("pos"))
-    tokens = chars.withColumn("token", F.concat(F.col("ch"), F.lit("\u0001"), occ.cast("string")))
-    freq = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("freq"))
-    ordered = tokens.join(freq, "token").withColumn(
-        "rank", F.row_number().over(Window.partitionBy("id").orderBy("freq", "token")))
-    plen = F.greatest(F.col("len") - F.ceil(F.lit(threshold) * F.col("len") / F.lit(2 - threshold) - F.lit(1e-9))
-                      + 1, F.lit(1))
-    prefix = ordered.filter(F.col("rank") <= plen).select("id", "len", "token")
-    left = prefix.select(F.col("id").alias("a"), F.col("len").alias("la"), "token")
-    right = prefix.select(F.col("id").alias("b"), F.col("len").alias("lb"), "token")
-    pairs = left.join(right, "token").filter(F.col("a") > F.col("b"))
-    pairs = pairs.filter((F.col("lb") >= F.col("la") * F.lit(ratio) - 1e-9)
-                         & (F.col("la") >= F.col("lb") * F.lit(ratio) - 1e-9))
-    return pairs.select("a", "b").distinct()
+    slack = 1 - threshold
+
+    def budget(length: Column) -> Column:
+        partner_max = F.floor(length / F.lit(ratio) + F.lit(eps))
+        return F.floor(F.lit(slack) * (length + partner_max) + F.lit(eps)).cast("int")
+
+    sized = texts.select("id", "text", F.length("text").alias("len"))
+
+    k, start, size = _segments(F.col("len"), budget(F.col("len")))
+    index = sized.select("id", "text", "len", F.explode(F.sequence(F.lit(0), k - 1)).alias("seg_no")).select(
+        "id", "len", "seg_no",
+        F.substring("text", start(F.col("seg_no")) + 1, size(F.col("seg_no"))).alias("seg"))
+
+    lengths = sized.select(
+        "id", "text", "len",
+        F.explode(F.sequence(F.ceil(F.col("len") * F.lit(ratio) - F.lit(eps)).cast("int"),
+                             F.floor(F.col("len") / F.lit(ratio) + F.lit(eps)).cast("int"))).alias("plen"))
+    lengths = lengths.filter(F.col("plen") > 0)
+    pk, pstart, psize = _segments(F.col("plen"), budget(F.col("plen")))
+    parts = lengths.select("id", "text", "len", "plen",
+                           F.explode(F.sequence(F.lit(0), pk - 1)).alias("seg_no"))
+    p_i, s_i = pstart(F.col("seg_no")), psize(F.col("seg_no"))
+    edits = F.floor(F.lit(slack) * (F.col("len") + F.col("plen")) + F.lit(eps))
+    delta = F.col("len") - F.col("plen")
+    lo = F.greatest(F.lit(0), p_i - F.floor((edits - delta) / 2))
+    hi = F.least(F.col("len") - s_i, p_i + F.floor((edits + delta) / 2))
+    probe = (
+        parts.withColumn("p_i", p_i).withColumn("s_i", s_i).withColumn("lo", lo.cast("int"))
+        .withColumn("hi", hi.cast("int"))
+        .filter((F.abs(delta) <= edits) & (F.col("lo") <= F.col("hi")))
+        .select("id", "text", "plen", "seg_no", "s_i", F.explode(F.sequence("lo", "hi")).alias("q"))
+        .select(F.col("id").alias("probe_id"), F.col("plen").alias("len"), "seg_no",
+                F.substring("text", F.col("q") + 1, F.col("s_i")).alias("seg"))
+    )
+    pairs = index.join(probe, ["len", "seg_no", "seg"]).filter(F.col("id") != F.col("probe_id"))
+    return pairs.select(F.greatest("id", "probe_id").alias("a"), F.least("id", "probe_id").alias("b")).distinct()
 
 
 def similar_pairs(texts: DataFrame, threshold: float) -> DataFrame:
@@ -76,7 +122,11 @@ def similar_pairs(texts: DataFrame, threshold: float) -> DataFrame:
         cand.join(t.withColumnRenamed("id", "a").withColumnRenamed("text", "ta"), "a")
         .join(t.withColumnRenamed("id", "b").withColumnRenamed("text", "tb"), "b")
     )
-    return joined.filter(_similarity("ta", "tb") >= F.lit(threshold)).select("a", "b")
+    # Levenshtein distance never exceeds the insert-and-delete distance, so this
+    # JVM-side check drops hopeless candidates before any Python runs.
+    budget = F.floor(F.lit(1 - threshold) * (F.length("ta") + F.length("tb")) + F.lit(1e-9))
+    close = joined.filter(F.levenshtein("ta", "tb") <= budget)
+    return close.filter(_similarity("ta", "tb") >= F.lit(threshold)).select("a", "b")
 
 
 def greedy_keep(ids: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:

@@ -6,12 +6,14 @@ All names, emails, phone numbers and ID numbers below are made up for the test.
 from __future__ import annotations
 
 import datetime as dt
+import os
+import random
 
 from pyspark.sql import functions as F
 
 from niaga.functions import contacts as K
 from niaga.operators import forms as FM
-from niaga.operators.fuzzy import greedy_near_duplicates, similarity
+from niaga.operators.fuzzy import candidate_pairs, greedy_near_duplicates, similarity
 from niaga.plans.forms import runs
 
 FORM_COLUMNS = ["response_id", "submitted_at", "full_name", "email", "phone", "city", "customer_type", "company",
@@ -145,3 +147,42 @@ def test_first_use_spreads_hot_keys(spark):
             continue
         seen[k] = seen.get(k, 0) + 1
         assert got[i] == (seen[k], seen[k] > 1)
+
+
+def test_candidate_pairs_hold_every_similar_pair(spark, data_dir):
+    names = sorted({r.full_name.strip() for r in spark.read.parquet(
+        os.path.join(data_dir, "sf0.001", "form_responses.parquet")).select("full_name").collect()} - {""})
+    rng = random.Random(7)
+    variants = []
+    for name in names[:150]:
+        chars = list(name)
+        pos = rng.randrange(len(chars))
+        edit = rng.choice(["drop", "swap", "insert"])
+        if edit == "drop" and len(chars) > 1:
+            del chars[pos]
+        elif edit == "swap":
+            chars[pos] = rng.choice("aeiouy")
+        else:
+            chars.insert(pos, rng.choice("aeiou "))
+        variants.append("".join(chars))
+    texts = sorted(set(names + variants + ["A", "Ab", "Abc", "Abd", "É", "Ée", "  x  "]))
+    rows = list(enumerate(texts))
+    df = spark.createDataFrame(rows, "id bigint, text string")
+    for threshold in (0.9, 0.8):
+        got = {(r.a, r.b) for r in candidate_pairs(df, threshold).collect()}
+        want = {(i, j) for i, a in rows for j, b in rows
+                if i > j and (similarity(a, b) >= threshold or similarity(b, a) >= threshold)}
+        assert want <= got
+        assert len(got) < len(rows) * (len(rows) - 1) // 2
+
+
+def test_near_duplicate_job_matches_sequential_scan_on_tables(spark, data_dir):
+    from niaga.plans.forms.jobs import fuzzy_duplicate_names
+
+    for table_set in ("sf0.001", "odd"):
+        got = {r.response_id: r.is_duplicate
+               for r in fuzzy_duplicate_names(spark, os.path.join(data_dir, table_set)).collect()}
+        rows = [(r.response_id, r.full_name.strip()) for r in spark.read.parquet(
+            os.path.join(data_dir, table_set, "form_responses.parquet")).select("response_id", "full_name").collect()
+            if r.full_name.strip()]
+        assert got == brute_force_near_duplicates(rows, 0.9)
