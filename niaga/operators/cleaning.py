@@ -113,3 +113,68 @@ def normalize_text(c: Column | str, case: str = "title", replacements: Mapping[s
     if case == "title":
         return letter_run_title(s)
     return s
+
+
+def impute(df: DataFrame, columns: Sequence[str], strategy: str = "median", by: Sequence[str] = ()) -> DataFrame:
+    """Fill nulls with the column's mean, exact median or mode (smallest value on ties), per group of ``by``.
+
+    The statistics come from one aggregate (grouped by ``by`` when given) and
+    are joined back; with no groups the one-row result is broadcast.
+    """
+    from niaga.operators.common import attach
+
+    present = [c for c in columns if c in df.columns]
+    if not present:
+        return df
+    if strategy == "mean":
+        stats = [F.avg(col_of(c)).alias(f"_fill_{c}") for c in present]
+    elif strategy == "median":
+        stats = [F.median(col_of(c)).alias(f"_fill_{c}") for c in present]
+    elif strategy == "mode":
+        stats = [F.mode(col_of(c), True).alias(f"_fill_{c}") for c in present]
+    else:
+        raise ValueError(f"unknown strategy {strategy!r}")
+    table = df.groupBy(*[col_of(b) for b in by]).agg(*stats) if by else df.agg(*stats)
+    out = attach(df, table, by)
+    filled = {c: F.coalesce(col_of(c), F.col(f"_fill_{c}").cast(df.schema[c].dataType)) for c in present}
+    return out.withColumns(filled).drop(*[f"_fill_{c}" for c in present])
+
+
+class SchemaCheckError(ValueError):
+    """A strict cleaning run found missing columns or columns of the wrong type."""
+
+
+def clean_table(df: DataFrame, config: Mapping[str, object]) -> tuple[DataFrame, list[str]]:
+    """A configured cleaning run: rename → check schema → deduplicate → handle missing values → format.
+
+    ``config`` may hold ``rename`` (old → new), ``required`` and ``types``
+    with ``strict`` (raise instead of report), ``dedup`` (``keys``, ``order``,
+    ``keep``; no keys means whole-row repeats), ``missing`` (``drop_how``,
+    ``subset``, ``thresh``, ``fill``, ``fill_by_type``) and ``format``
+    (column → ``upper``, ``lower``, ``title`` or ``trim``). Every step is a
+    DataFrame transformation, so the whole run is one plan; returns the
+    cleaned rows and the schema findings.
+    """
+    from niaga.operators.quality import schema_findings
+    from niaga.operators.schema import map_columns
+    from niaga.operators.versions import dedup_by_key, dedup_exact
+
+    out = map_columns(df, dict(config.get("rename", {})))
+    findings = schema_findings(out, list(config.get("required", [])), dict(config.get("types", {})))
+    if findings and config.get("strict", False):
+        raise SchemaCheckError(", ".join(findings))
+    dedup = config.get("dedup")
+    if dedup is not None:
+        keys = list(dedup.get("keys", []))
+        out = dedup_by_key(out, keys, list(dedup.get("order", keys)), dedup.get("keep", "first")) if keys \
+            else dedup_exact(out)
+    missing = dict(config.get("missing", {}))
+    if missing.get("subset") or missing.get("thresh") is not None:
+        out = drop_missing(out, list(missing.get("subset", [])), missing.get("drop_how", "any"), missing.get("thresh"))
+    if missing.get("fill"):
+        out = fill_defaults(out, dict(missing["fill"]))
+    if missing.get("fill_by_type"):
+        out = fill_by_type(out)
+    formats = {c: m for c, m in dict(config.get("format", {})).items() if c in out.columns}
+    out = out.withColumns({c: normalize_text(c, case=m) for c, m in formats.items()})
+    return out, findings

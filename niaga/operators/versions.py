@@ -50,8 +50,10 @@ def dedup_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | st
                  keep: str = "first") -> DataFrame:
     """Per key keep the first row, the last row, or only rows whose key is unrepeated.
 
-    ``order`` must make the choice deterministic. Absent key columns are
-    ignored; with none left the whole row is the key.
+    ``order`` decides which row is first (nulls first, as in an ascending
+    sort); the remaining columns break ties, so the choice does not depend on
+    partitioning. Absent key columns are ignored; with none left the whole row
+    is the key.
     """
     present = [k for k in keys if k in df.columns]
     if not present:
@@ -59,11 +61,16 @@ def dedup_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | st
     if keep == "none":
         counts = df.groupBy(*present).agg(F.count(F.lit(1)).alias("_n"))
         return df.join(counts.filter("_n = 1").drop("_n"), present, "left_semi")
-    cols = [col_of(c) for c in order]
-    if keep == "last":
-        cols = [c.desc_nulls_first() for c in cols]
-    w = Window.partitionBy(*present).orderBy(*cols)
-    return df.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
+    # Aggregate instead of a window so a hot key is reduced on the map side.
+    ordering = [F.col(c) if isinstance(c, str) else c for c in order]
+    rest = [c for c in df.columns if c not in present]
+    packed = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(ordering)], *[col_of(c) for c in rest])
+    pick = F.max(packed) if keep == "last" else F.min(packed)
+    return (
+        df.groupBy(*[col_of(k) for k in present]).agg(pick.alias("_pick"))
+        .select(*[col_of(k) for k in present], *[F.col(f"_pick.`{c}`").alias(c) for c in rest])
+        .select(*df.columns)
+    )
 
 
 def flag_first_use(df: DataFrame, key: Column, order_col: str, key_name: str = "dup_key",
