@@ -244,3 +244,20 @@ def write_seller_report(spark: SparkSession, rows: DataFrame, client: str, out:
     """Write every report table of one client under ``out/<table>/client=<client>``."""
     for name, table in seller_report_tables(rows, client).items():
         table.drop("client").write.mode("overwrite").parquet(f"{out}/{name}/client={client}")
+
+
+# Columns that identify a repeated canonical line within a file in a seller report run.
+LINE_IDENTITY = ["file_name", "order_id", "product", "amount", "quantity", "order_date"]
+
+
+def export_run_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Counts of one export cleaning run: files, lines in, valid and invalid lines, repeats dropped, lines kept."""
+    from niaga.operators.common import attach
+
+    rows = export_rows(spark, base)
+    valid = canonical_lines(rows)
+    counts = rows.agg(F.count_distinct("file_name").alias("files"), F.count(F.lit(1)).alias("rows_in"))
+    kept = valid.select(*LINE_IDENTITY).distinct().agg(F.count(F.lit(1)).alias("lines_kept"))
+    out = attach(attach(counts, valid.agg(F.count(F.lit(1)).alias("valid_lines"))), kept)
+    return out.select("files", "rows_in", "valid_lines", (F.col("rows_in") - F.col("valid_lines")).alias("invalid_lines"),
+                      (F.col("valid_lines") - F.col("lines_kept")).alias("repeated_lines"), "lines_kept")

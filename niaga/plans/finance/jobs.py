@@ -40,3 +40,10 @@ def write_reconciliation(spark: SparkSession, base: str, out: str) -> dict[str,
     counts = spark.read.parquet(f"{out}/report").groupBy("status").agg(F.count(F.lit(1)).alias("rows"))
     counts.write.mode("overwrite").parquet(f"{out}/status_counts")
     return {r.status: r.rows for r in spark.read.parquet(f"{out}/status_counts").collect()}
+
+
+def reconciliation_status_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Rows of the payment reconciliation per status, most frequent first."""
+    from niaga.operators.audit import status_counts
+
+    return status_counts(payment_reconciliation(spark, base), "status")

@@ -173,3 +173,12 @@ def fuzzy_duplicate_names(spark: SparkSession, base: str, threshold: float = 0.9
         .filter(F.col("name") != "")
     return greedy_near_duplicates(names, "response_id", "name", threshold).select(
         "response_id", "name", "is_duplicate")
+
+
+def submission_time_checks(spark: SparkSession, base: str) -> DataFrame:
+    """Every form submission time checked against the accepted date-time formats, as ISO text."""
+    from niaga.functions.checks import datetime_check
+
+    checked = form_responses(spark, base).select("response_id", "submitted_at",
+                                                 datetime_check("submitted_at").alias("c"))
+    return checked.select("response_id", "submitted_at", "c.is_valid", "c.normalized", "c.reason")

@@ -60,3 +60,32 @@ def repair_order_lines(spark: SparkSession, base: str, strict: bool = True,
     """Current lines with negatives zeroed and off totals recomputed; strict mode drops future and SKU-less lines."""
     fixed = C.repair_lines(current_lines(order_lines(spark, base)), strict=strict, as_of=as_of)
     return fixed.select("line_id", "quantity", "unit_price", "total_price", "repaired")
+
+
+# Order-line columns that must be filled and amounts that must not be negative for a report run.
+GATE_CRITICAL = ["line_id", "order_no", "order_time", "product_name", "platform"]
+GATE_AMOUNTS = ["quantity", "unit_price", "total_price", "admin_fee", "cost"]
+
+
+def order_lines_quality_gate(spark: SparkSession, base: str) -> DataFrame:
+    """Pass or fail per gate check of the order lines: empty table, nulls in key fields, negative amounts."""
+    from niaga.operators.audit import quality_gate
+
+    return quality_gate(order_lines(spark, base), critical=GATE_CRITICAL, amounts=GATE_AMOUNTS)
+
+
+# The configured cleaning run of order lines: the current version per line, missing
+# quantities and fees filled, undated lines dropped, names and codes formatted.
+ORDER_LINE_CLEANING = {
+    "required": ["line_id", "order_no", "order_time", "sku", "quantity", "unit_price"],
+    "dedup": {"keys": ["line_id"], "order": ["ingested_at", "status"], "keep": "last"},
+    "missing": {"subset": ["order_time"], "fill": {"quantity": 1, "admin_fee": 0}},
+    "format": {"product_name": "title", "sku": "upper", "city": "title", "status": "lower"},
+}
+
+
+def cleaned_order_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Order lines after the configured cleaning run (dedup, missing values, formatting)."""
+    cleaned, _ = C.clean_table(order_lines(spark, base), ORDER_LINE_CLEANING)
+    return cleaned.select("line_id", "order_no", "platform", "order_time", "sku", "product_name", "quantity",
+                          "admin_fee", "status", "city", "ingested_at")
