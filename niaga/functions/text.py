@@ -85,3 +85,14 @@ def normalize_header_text(name: str) -> str:
 
     s = re.sub(r"[^\w]+", "_", name.strip().lower())
     return s.strip("_")
+
+
+def flatten_lines(c: Column | str) -> Column:
+    """Line breaks (and the spaces around them) become one space; null becomes empty text."""
+    return F.coalesce(F.regexp_replace(col_of(c), r"\s*[\r\n]+\s*", " "), F.lit(""))
+
+
+def normalize_tags(c: Column | str) -> Column:
+    """Tags trimmed, lower-cased and sorted, repeats kept; a null list becomes an empty list."""
+    tags = F.coalesce(col_of(c), F.array().cast("array<string>"))
+    return F.array_sort(F.transform(tags, lambda t: F.lower(strip_ws(t))))
