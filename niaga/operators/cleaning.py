@@ -178,3 +178,48 @@ def clean_table(df: DataFrame, config: Mapping[str, object]) -> tuple[DataFrame,
     formats = {c: m for c, m in dict(config.get("format", {})).items() if c in out.columns}
     out = out.withColumns({c: normalize_text(c, case=m) for c, m in formats.items()})
     return out, findings
+
+
+def valid_sales(df: DataFrame, date_col: str = "order_time", quantity: str = "quantity", price: str = "unit_price",
+                loose: bool = False, revenue: str = "revenue") -> DataFrame:
+    """Sales rows fit for reporting.
+
+    Strict: a missing quantity counts as 1 and a missing price as 0, then
+    only dated rows with both above 0 stay. Loose: rows whose ``revenue`` is
+    at least 0 stay.
+    """
+    if loose:
+        return df.filter(col_of(revenue) >= 0)
+    q = F.coalesce(col_of(quantity), F.lit(1).cast(df.schema[quantity].dataType))
+    p = F.coalesce(col_of(price), F.lit(0).cast(df.schema[price].dataType))
+    out = df.withColumns({quantity: q, price: p})
+    return out.filter(col_of(date_col).isNotNull() & (col_of(quantity) > 0) & (col_of(price) > 0))
+
+
+def schema_clean(df: DataFrame, rules: Mapping[str, Mapping[str, object]]) -> tuple[DataFrame, DataFrame]:
+    """Apply per-column rules and split the rows into clean and quarantined.
+
+    Each rule may set ``strip`` (trim text), ``type`` (as in
+    :func:`niaga.operators.schema.cast_column`), ``default`` (fills nulls) and
+    ``required`` (a null after the other steps sends the row to quarantine
+    with ``missing:<column>`` in ``reasons``). Clean rows hold exactly the
+    declared columns, in rule order; a declared column absent from the input
+    is null. Both outputs come from one projection.
+    """
+    from niaga.operators.schema import cast_column
+
+    cols = {}
+    for name, rule in rules.items():
+        c = col_of(name) if name in df.columns else F.lit(None).cast("string")
+        if rule.get("strip") and (name not in df.columns or isinstance(df.schema[name].dataType, StringType)):
+            c = strip_ws(c)
+        if rule.get("type"):
+            c = cast_column(c, str(rule["type"]))
+        if rule.get("default") is not None:
+            c = F.coalesce(c, F.lit(rule["default"]))
+        cols[name] = c.alias(name)
+    shaped = df.select(*cols.values())
+    missing = [F.when(col_of(n).isNull(), F.lit(f"missing:{n}")) for n, r in rules.items() if r.get("required")]
+    reasons = F.array_compact(F.array(*missing)) if missing else F.array().cast("array<string>")
+    tagged = shaped.withColumn("reasons", reasons)
+    return tagged.filter(F.size("reasons") == 0).drop("reasons"), tagged.filter(F.size("reasons") > 0)
