@@ -16,7 +16,9 @@ quadratic, so the work is split into three distributed steps:
    indexes its segments and probes, for every partner length it may match,
    only the substrings at those shifts. Joining on (length, segment number,
    segment text) finds every qualifying pair; no pair is missed and no group
-   holds texts that share only common letters.
+   holds texts that share only common letters. A group that would still
+   hold too many pairs (a common name fragment) is split again on the rest
+   of its texts rather than joined whole.
 2. Verification of each candidate pair with the exact similarity, in an
    Arrow-batched pandas function (Python's ``difflib`` implements the matcher).
 3. The greedy rule, in rounds of joins: a text with no similar earlier text is
@@ -68,11 +70,25 @@ def _segments(length: Column, tau: Column) -> tuple[Column, Column, Column]:
     return k, start, size
 
 
-def candidate_pairs(texts: DataFrame, threshold: float) -> DataFrame:
+def _remove(text: Column, start: Column, size: Column) -> Column:
+    """``text`` without the ``size`` characters that begin at 0-based ``start``."""
+    return F.concat(F.substring(text, 1, start), F.substring(text, start + size + 1, 1 << 30))
+
+
+def candidate_pairs(texts: DataFrame, threshold: float, hot_pairs: int = 1_000_000, max_levels: int = 3) -> DataFrame:
     """(later id ``a``, earlier id ``b``) pairs of distinct texts that may reach ``threshold``.
 
     ``texts`` has columns ``id`` and ``text``, one row per distinct text.
     Every pair whose similarity reaches the threshold is among the result.
+
+    A segment shared by very many texts (a common first name at the start of
+    names of one length) would make its join group emit every pair of its
+    members. Groups whose index-by-probe row product exceeds ``hot_pairs``
+    are therefore split again instead of joined: both sides drop the shared
+    segment and the rest of each text goes through the same partition filter
+    under the same edit budget (the edits of a pair that leaves that segment
+    untouched all fall in the rest), keyed by the group it came from. Up to
+    ``max_levels`` levels are used; the last level joins what is left.
     """
     eps = 1e-9
     ratio = threshold / (2 - threshold)
@@ -83,34 +99,65 @@ def candidate_pairs(texts: DataFrame, threshold: float) -> DataFrame:
         return F.floor(F.lit(slack) * (length + partner_max) + F.lit(eps)).cast("int")
 
     sized = texts.select("id", "text", F.length("text").alias("len"))
-
-    k, start, size = _segments(F.col("len"), budget(F.col("len")))
-    index = sized.select("id", "text", "len", F.explode(F.sequence(F.lit(0), k - 1)).alias("seg_no")).select(
-        "id", "len", "seg_no",
-        F.substring("text", start(F.col("seg_no")) + 1, size(F.col("seg_no"))).alias("seg"))
-
-    lengths = sized.select(
-        "id", "text", "len",
-        F.explode(F.sequence(F.ceil(F.col("len") * F.lit(ratio) - F.lit(eps)).cast("int"),
-                             F.floor(F.col("len") / F.lit(ratio) + F.lit(eps)).cast("int"))).alias("plen"))
-    lengths = lengths.filter(F.col("plen") > 0)
-    pk, pstart, psize = _segments(F.col("plen"), budget(F.col("plen")))
-    parts = lengths.select("id", "text", "len", "plen",
-                           F.explode(F.sequence(F.lit(0), pk - 1)).alias("seg_no"))
-    p_i, s_i = pstart(F.col("seg_no")), psize(F.col("seg_no"))
-    edits = F.floor(F.lit(slack) * (F.col("len") + F.col("plen")) + F.lit(eps))
-    delta = F.col("len") - F.col("plen")
-    lo = F.greatest(F.lit(0), p_i - F.floor((edits - delta) / 2))
-    hi = F.least(F.col("len") - s_i, p_i + F.floor((edits + delta) / 2))
+    # Index side: each text with its own budget; probe side: each text once per partner length.
+    index = sized.select("id", F.col("text").alias("rest"), F.lit("").alias("group"), budget(F.col("len")).alias("tau"))
+    partner = F.explode(F.sequence(F.ceil(F.col("len") * F.lit(ratio) - F.lit(eps)).cast("int"),
+                                   F.floor(F.col("len") / F.lit(ratio) + F.lit(eps)).cast("int")))
     probe = (
-        parts.withColumn("p_i", p_i).withColumn("s_i", s_i).withColumn("lo", lo.cast("int"))
-        .withColumn("hi", hi.cast("int"))
-        .filter((F.abs(delta) <= edits) & (F.col("lo") <= F.col("hi")))
-        .select("id", "text", "plen", "seg_no", "s_i", F.explode(F.sequence("lo", "hi")).alias("q"))
-        .select(F.col("id").alias("probe_id"), F.col("plen").alias("len"), "seg_no",
-                F.substring("text", F.col("q") + 1, F.col("s_i")).alias("seg"))
+        sized.select("id", "text", "len", partner.alias("plen")).filter(F.col("plen") > 0)
+        .select(F.col("id").alias("probe_id"), F.col("text").alias("probe_rest"), F.lit("").alias("group"),
+                F.col("plen").alias("rlen"), budget(F.col("plen")).alias("tau"),
+                F.floor(F.lit(slack) * (F.col("len") + F.col("plen")) + F.lit(eps)).cast("int").alias("edits"),
+                (F.col("len") - F.col("plen")).alias("delta"))
+        .filter(F.abs(F.col("delta")) <= F.col("edits"))
     )
-    pairs = index.join(probe, ["len", "seg_no", "seg"]).filter(F.col("id") != F.col("probe_id"))
+    key = ["group", "rlen", "seg_no", "seg"]
+    found = []
+    for level in range(max_levels):
+        k, start, size = _segments(F.length("rest"), F.col("tau"))
+        iseg = (
+            index.select("id", "rest", "group", "tau", F.length("rest").alias("rlen"),
+                         F.explode(F.sequence(F.lit(0), k - 1)).alias("seg_no"))
+            .withColumn("p", start(F.col("seg_no"))).withColumn("s", size(F.col("seg_no")))
+            .withColumn("seg", F.substring("rest", F.col("p") + 1, F.col("s")))
+        )
+        pk, pstart, psize = _segments(F.col("rlen"), F.col("tau"))
+        parts = (
+            probe.select("probe_id", "probe_rest", "group", "rlen", "tau", "edits", "delta",
+                         F.explode(F.sequence(F.lit(0), pk - 1)).alias("seg_no"))
+            .withColumn("p", pstart(F.col("seg_no"))).withColumn("s", psize(F.col("seg_no")))
+        )
+        lo = F.greatest(F.lit(0), F.col("p") - F.floor((F.col("edits") - F.col("delta")) / 2)).cast("int")
+        hi = F.least(F.length("probe_rest") - F.col("s"), F.col("p") + F.floor((F.col("edits") + F.col("delta")) / 2))
+        pseg = (
+            parts.withColumn("lo", lo).withColumn("hi", hi.cast("int")).filter(F.col("lo") <= F.col("hi"))
+            .withColumn("q", F.explode(F.sequence("lo", "hi")))
+            .withColumn("seg", F.substring("probe_rest", F.col("q") + 1, F.col("s")))
+        )
+        whole = iseg.select(*key, "id").join(pseg.select(*key, "probe_id"), key)
+        if level == max_levels - 1:
+            found.append(whole)
+            break
+        groups = iseg.groupBy(*key).agg(F.count(F.lit(1)).alias("ni")).join(
+            pseg.groupBy(*key).agg(F.count(F.lit(1)).alias("np")), key)
+        hot = groups.filter(F.col("ni") * F.col("np") > F.lit(hot_pairs)).select(*key, F.lit(True).alias("hot"))
+        if hot.isEmpty():
+            found.append(whole)
+            break
+        iseg = iseg.join(hot, key, "left")
+        pseg = pseg.join(hot, key, "left")
+        found.append(iseg.filter(F.col("hot").isNull()).select(*key, "id")
+                     .join(pseg.filter(F.col("hot").isNull()).select(*key, "probe_id"), key))
+        sub_group = F.concat_ws("\u0001", "group", F.col("rlen").cast("string"), F.col("seg_no").cast("string"), "seg")
+        index = iseg.filter(F.col("hot")).select(
+            "id", _remove(F.col("rest"), F.col("p"), F.col("s")).alias("rest"), sub_group.alias("group"), "tau")
+        probe = pseg.filter(F.col("hot")).select(
+            "probe_id", _remove(F.col("probe_rest"), F.col("q"), F.col("s")).alias("probe_rest"),
+            sub_group.alias("group"), (F.col("rlen") - F.col("s")).alias("rlen"), "tau", "edits", "delta")
+    pairs = found[0]
+    for more in found[1:]:
+        pairs = pairs.unionByName(more)
+    pairs = pairs.filter(F.col("id") != F.col("probe_id"))
     return pairs.select(F.greatest("id", "probe_id").alias("a"), F.least("id", "probe_id").alias("b")).distinct()
 
 

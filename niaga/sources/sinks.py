@@ -1,8 +1,8 @@
 """Writing job results: CSV and JSON Lines exports, versioned datasets and named report tables.
 
-Every writer is one distributed write; nothing is collected. Exports that
-the reference tools wrote as one file per source become one folder per source
-(``partitionBy``), and a per-file row cap becomes ``maxRecordsPerFile``.
+Every writer is one distributed write; nothing is collected. One output per
+source is one folder per source (``partitionBy``), and a row cap per file is
+``maxRecordsPerFile``.
 """
 
 from __future__ import annotations
