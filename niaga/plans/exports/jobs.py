@@ -116,12 +116,15 @@ def write_contract_merge(spark: SparkSession, base: str, out: str) -> dict:
     files and rows.
     """
     rows = export_rows(spark, base)
-    verdict = contract_report(rows).agg(
+    report_rows = contract_report(rows)
+    verdict = report_rows.agg(
         F.count(F.lit(1)).alias("files"), F.sum("lines").alias("rows"), F.count_if(~F.col("passed")).alias("failed"),
-        F.collect_list(F.when(~F.col("passed"), F.concat_ws(": ", "file_name", "reason"))).alias("failures"),
     ).first()
     if verdict["failed"]:
-        raise MergeContractError(f"{verdict['failed']} file(s) fail the merge contract: {verdict['failures'][:20]}")
+        # Name at most twenty failing files; the full list is the contract report itself.
+        named = report_rows.filter(~F.col("passed")).orderBy("file_name").limit(20) \
+            .select(F.concat_ws(": ", "file_name", "reason").alias("f")).collect()
+        raise MergeContractError(f"{verdict['failed']} file(s) fail the merge contract: {[r.f for r in named]}")
     rows.select("row_id", "file_name", "line_no", *DATA_COLUMNS).write.mode("overwrite").parquet(f"{out}/merged")
     report = {"files": verdict["files"], "rows": verdict["rows"]}
     spark.createDataFrame([report]).write.mode("overwrite").parquet(f"{out}/merge_report")

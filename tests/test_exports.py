@@ -54,3 +54,19 @@ def test_column_roles_manual_override(spark):
     forced = {r.role: (r.header, r.decided_by) for r in
               J.column_roles(df, J.DATA_COLUMNS, manual={"revenue": "qty"}).collect()}
     assert forced["revenue"] == ("qty", "manual")
+
+
+def test_merge_writes_only_when_every_file_passes(spark, tmp_path):
+    import pytest
+
+    good = {"order_id": "A1", "product_name": "Kaos", "price": "50000", "quantity": "2", "order_date": "01/02/2024"}
+    passing = rows(spark, [(1, "shopee_a.csv", 1, good), (2, "shopee_b.csv", 1, {**good, "order_id": "B1"})])
+    passing.write.parquet(str(tmp_path / "ok" / "export_rows.parquet"))
+    report = J.write_contract_merge(spark, str(tmp_path / "ok"), str(tmp_path / "out_ok"))
+    assert report == {"files": 2, "rows": 2}
+    assert spark.read.parquet(str(tmp_path / "out_ok" / "merged")).count() == 2
+    failing = rows(spark, [(1, "shopee_a.csv", 1, good), (2, "shopee_c.csv", 1, {**good, "quantity": "x"})])
+    failing.write.parquet(str(tmp_path / "bad" / "export_rows.parquet"))
+    with pytest.raises(J.MergeContractError, match="shopee_c.csv: bad_quantity"):
+        J.write_contract_merge(spark, str(tmp_path / "bad"), str(tmp_path / "out_bad"))
+    assert not (tmp_path / "out_bad").exists()
