@@ -17,15 +17,18 @@ from niaga.functions.text import col_of, strip_ws
 from niaga.operators.versions import latest_per_key
 
 
-def enrich_with_products(sales: DataFrame, products: DataFrame, key: str = "product_id") -> DataFrame:
+def enrich_with_products(sales: DataFrame, products: DataFrame, key: str | Sequence[str] = "product_id") -> DataFrame:
     """Sales rows with the product columns joined on ``key`` (left join) and ``has_product``.
 
-    Count the rows without a product with ``count_if(~has_product)``; product
-    rows repeating a key multiply the sales rows, as a left join does.
+    ``key`` is one column or several. Count the rows without a product with
+    ``count_if(~has_product)``; product rows repeating a key multiply the
+    sales rows, as a left join does.
     """
-    extra = [c for c in products.columns if c != key and c not in sales.columns]
-    right = products.select(col_of(key), *[col_of(c) for c in extra]).withColumn("has_product", F.lit(True))
-    out = sales.join(right, key, "left")
+    keys = [key] if isinstance(key, str) else list(key)
+    extra = [c for c in products.columns if c not in keys and c not in sales.columns]
+    right = products.select(*[col_of(k) for k in keys], *[col_of(c) for c in extra]) \
+        .withColumn("has_product", F.lit(True))
+    out = sales.join(right, keys, "left")
     return out.withColumn("has_product", F.coalesce(F.col("has_product"), F.lit(False)))
 
 

@@ -15,7 +15,7 @@ from niaga.operators.versions import latest_per_key
 
 ORDER_BODY = (
     "order_sn string, order_status string, total_amount string, payment_method string, "
-    "item_list array<struct<item_sku string, item_name string, model_quantity_purchased string, "
+    "item_list array<struct<item_id string, item_sku string, item_name string, model_quantity_purchased string, "
     "model_discounted_price string>>, "
     "order_id string, status string, payment struct<total_amount string, method string>, "
     "products array<struct<sku_id string, product_name string, quantity string, sale_price string>>, "
@@ -42,9 +42,12 @@ def _num(c: Column, to: str) -> Column:
     return c.try_cast(to)
 
 
-def order_items(payloads: DataFrame) -> DataFrame:
+def order_items(payloads: DataFrame, with_product_id: bool = False) -> DataFrame:
     """Item lines of the latest delivery of every order (ties: greatest payload id).
 
+    ``with_product_id`` adds the marketplace product id of each item where the
+    webhook carries one (Shopee ``item_id``), to match items with listings.
+
     The latest delivery per (platform, order key) is an aggregate, so a
     redelivered order never needs its deliveries sorted together.
     """
@@ -60,10 +63,10 @@ def order_items(payloads: DataFrame) -> DataFrame:
         F.coalesce("b.payment_method", "b.payment.method").alias("payment_method"),
         F.coalesce(
             F.transform("b.item_list", lambda i: F.struct(
-                i["item_sku"].alias("sku"), i["item_name"].alias("product_name"),
+                i["item_id"].alias("product_id"), i["item_sku"].alias("sku"), i["item_name"].alias("product_name"),
                 i["model_quantity_purchased"].alias("quantity"), i["model_discounted_price"].alias("unit_price"))),
             F.transform("b.products", lambda i: F.struct(
-                i["sku_id"].alias("sku"), i["product_name"].alias("product_name"),
+                F.lit(None).cast("string").alias("product_id"), i["sku_id"].alias("sku"), i["product_name"].alias("product_name"),
                 i["quantity"].alias("quantity"), i["sale_price"].alias("unit_price"))),
         ).alias("items"),
     ).filter(F.col("order_key").isNotNull())
@@ -71,8 +74,9 @@ def order_items(payloads: DataFrame) -> DataFrame:
     lines = latest.select("*", F.posexplode("items").alias("pos", "item")).drop("items")
     qty = _num(lines["item.quantity"], "bigint")
     price = _num(lines["item.unit_price"], "decimal(18,4)")
+    product = [F.col("item.product_id").alias("product_id")] if with_product_id else []
     return lines.select(
-        "platform", "order_key", (F.col("pos") + 1).cast("int").alias("item_no"), "payload_id",
+        "platform", "order_key", (F.col("pos") + 1).cast("int").alias("item_no"), *product, "payload_id",
         F.timestamp_seconds(_num(F.col("create_time"), "bigint")).cast("timestamp_ntz").alias("order_time"),
         "order_status", F.col("item.sku").alias("sku"), F.col("item.product_name").alias("product_name"),
         qty.alias("quantity"), price.alias("unit_price"), (qty * price).cast("decimal(38,4)").alias("revenue"),

@@ -52,6 +52,29 @@ def write_order_items(spark: SparkSession, base: str, out: str) -> None:
     order_webhook_ingest(spark, base).write.mode("overwrite").partitionBy("platform").parquet(f"{out}/order_items")
 
 
+def order_items_with_listings(spark: SparkSession, base: str) -> DataFrame:
+    """Webhook order items with the latest accepted listing of the same product, and whether one exists.
+
+    Items whose webhook carries no product id, or whose product was never
+    collected, keep null listing fields and ``has_listing`` false.
+    """
+    from niaga.operators.merges import enrich_with_products
+    from niaga.operators.versions import latest_per_key
+
+    items = P.order_items(read_table(spark, base, "order_payloads"), with_product_id=True)
+    accepted = P.listings(read_table(spark, base, "listing_payloads")).filter(F.col("reject_reason").isNull())
+    latest = latest_per_key(
+        accepted.select("platform", "product_id", "fetched_at", "payload_id", "product_name", "price", "stock", "grade"),
+        ["platform", "product_id"], ["fetched_at", "payload_id"])
+    products = latest.select("platform", "product_id", F.col("product_name").alias("listing_name"),
+                             F.col("price").alias("listing_price"), F.col("stock").alias("listing_stock"),
+                             F.col("grade").alias("listing_grade"))
+    out = enrich_with_products(items, products, ["platform", "product_id"])
+    return out.select("platform", "order_key", "item_no", "product_id", "product_name", "quantity", "unit_price",
+                      "listing_name", "listing_price", "listing_stock", "listing_grade",
+                      F.col("has_product").alias("has_listing"))
+
+
 def unified_sales_lines(spark: SparkSession, base: str) -> DataFrame:
     """Current export order lines and webhook item lines in one canonical table, tagged by source."""
     from niaga.operators.sales import with_sales_keys
