@@ -1,8 +1,10 @@
 """Invoice-to-bank reconciliation.
 
-Invoices and bank credits are joined on (payer, date) with a full outer join,
-so every invoice and every credit appears in the result, paired or not. The
-join shuffles both sides on the key; AQE splits a skewed key's partitions.
+Invoices and bank credits are matched on (payer, date); every invoice and
+every credit appears in the result, paired or not, as in a full outer join.
+The join is written as an inner join for the pairs plus two anti joins for
+the unpaired sides, because adaptive execution can split a skewed key's
+partitions for those join types but not for a full outer join.
 """
 
 from __future__ import annotations
@@ -49,26 +51,18 @@ def reconcile(invoices: DataFrame, bank: DataFrame) -> DataFrame:
     """Every (invoice, credit) pair sharing payer and date, and every unpaired side, with a status."""
     inv = invoice_side(invoices)
     crd = bank_credits(bank)
-    joined = inv.alias("i").join(
-        crd.alias("b"),
-        (F.col("i.customer") == F.col("b.customer")) & (F.col("i.date") == F.col("b.date")),
-        "full_outer",
-    )
-    has_inv = F.col("i.invoice_id").isNotNull()
-    has_bank = F.col("b.txn_id").isNotNull()
-    status = (
-        F.when(has_inv & has_bank & (F.col("i.invoice_amount") == F.col("b.bank_amount")), MATCHED)
-        .when(has_inv & has_bank, AMOUNT_MISMATCH)
-        .when(has_inv, MISSING_PAYMENT)
-        .otherwise(UNMATCHED_BANK)
-    )
-    return joined.select(
-        F.col("i.invoice_id").alias("invoice_id"), F.col("b.txn_id").alias("txn_id"),
-        F.when(has_inv, F.col("i.customer")).otherwise(F.col("b.customer")).alias("customer"),
-        F.when(has_inv, F.col("i.date")).otherwise(F.col("b.date")).alias("date"),
-        F.col("i.invoice_amount").alias("invoice_amount"), F.col("b.bank_amount").alias("bank_amount"),
-        status.alias("status"),
-    )
+    keys = ["customer", "date"]
+    pairs = inv.join(crd, keys, "inner").select(
+        "invoice_id", "txn_id", "customer", "date", "invoice_amount", "bank_amount",
+        F.when(F.col("invoice_amount") == F.col("bank_amount"), MATCHED).otherwise(AMOUNT_MISMATCH).alias("status"))
+    unpaid = inv.join(crd.select(*keys), keys, "left_anti").select(
+        "invoice_id", F.lit(None).cast("string").alias("txn_id"), "customer", "date", "invoice_amount",
+        F.lit(None).cast(crd.schema["bank_amount"].dataType).alias("bank_amount"), F.lit(MISSING_PAYMENT).alias("status"))
+    unknown = crd.join(inv.select(*keys), keys, "left_anti").select(
+        F.lit(None).cast("string").alias("invoice_id"), "txn_id", "customer", "date",
+        F.lit(None).cast(inv.schema["invoice_amount"].dataType).alias("invoice_amount"), "bank_amount",
+        F.lit(UNMATCHED_BANK).alias("status"))
+    return pairs.unionByName(unpaid).unionByName(unknown)
 
 
 def gate_problems(invoices: DataFrame, bank: DataFrame) -> list[str]:
