@@ -113,26 +113,32 @@ def with_line_numbers(df: DataFrame, file_col: str = "file_path", name: str = "l
 
 
 def read_csv_folder(spark: SparkSession, folder: str, pattern: str = "*.csv", sep: str = ",",
-                    encoding: str = "UTF-8", line_numbers: bool = True) -> DataFrame:
+                    encoding: str = "UTF-8", line_numbers: bool = True, same_header: bool = False) -> DataFrame:
     """Every CSV in ``folder`` as all-text columns aligned by header name.
 
     Files are grouped by their header line and each group is read with its own
     header, then the groups are unioned by column name (columns a file lacks
-    are null). Adds ``file_name``, its marketplace ``source`` (the first of
-    shopee, tokopedia or tiktok in the name, else 'unknown') and optionally
-    ``line_no`` (1 for the first data line of each file).
+    are null). Finding the headers reads the folder once more as text; when
+    every file is known to share one header, ``same_header`` skips that pass
+    and reads the folder in one scan. Adds ``file_name``, its marketplace
+    ``source`` (the first of shopee, tokopedia or tiktok in the name, else
+    'unknown') and optionally ``line_no`` (1 for the first data line of each
+    file).
     """
-    headers = _file_headers(spark, folder, pattern, encoding)
-    if not headers:
-        raise ValueError(f"no files match {pattern} in {folder}")
-    groups: dict[str, list[str]] = {}
-    for path, head in headers.items():
-        groups.setdefault(head, []).append(path)
+    if same_header:
+        groups = {"": [folder]}
+    else:
+        headers = _file_headers(spark, folder, pattern, encoding)
+        if not headers:
+            raise ValueError(f"no files match {pattern} in {folder}")
+        groups: dict[str, list[str]] = {}
+        for path, head in headers.items():
+            groups.setdefault(head, []).append(path)
     frames = []
     for paths in groups.values():
         df = (
             spark.read.option("header", True).option("sep", sep).option("encoding", encoding)
-            .option("inferSchema", False).csv(sorted(paths))
+            .option("inferSchema", False).option("pathGlobFilter", pattern).csv(sorted(paths))
         )
         df = _strip_bom(df).withColumn("file_path", F.col("_metadata.file_path"))
         if line_numbers:
