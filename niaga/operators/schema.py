@@ -81,7 +81,7 @@ def resolve_aliases(df: DataFrame, aliases: Mapping[str, Sequence[str]], substri
         if found:
             picks[canonical] = F.coalesce(*[col_of(c) for c in found]) if len(found) > 1 else col_of(found[0])
             used.update(found)
-    rest = [c for c in df.columns if keep_sources or (c not in used and c not in picks)]
+    rest = [c for c in df.columns if c not in picks and (keep_sources or c not in used)]
     return df.select(*[col_of(c) for c in rest], *[v.alias(k) for k, v in picks.items()])
 
 
