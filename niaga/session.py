@@ -49,6 +49,16 @@ def build_session(master: str | None = None, app_name: str = "niaga",
     return builder.getOrCreate()
 
 
+def partitions_for(input_bytes: int, target_bytes: int = 256 << 20, minimum: int = 8) -> int:
+    """Shuffle partitions that keep one partition near ``target_bytes`` of input.
+
+    A starting point for ``spark.sql.shuffle.partitions``: adaptive execution
+    coalesces small partitions at run time, and splits skewed join partitions,
+    but cannot split an aggregation partition that was planned too large.
+    """
+    return max(minimum, -(-int(input_bytes) // int(target_bytes)))
+
+
 def shared_dir(spark: SparkSession) -> str:
     """Folder shared by all executors for checkpoints and job state.
 
