@@ -16,9 +16,9 @@ quadratic, so the work is split into three distributed steps:
    indexes its segments and probes, for every partner length it may match,
    only the substrings at those shifts. Joining on (length, segment number,
    segment text) finds every qualifying pair; no pair is missed and no group
-   holds texts that share only common letters. A group that would still
-   hold too many pairs (a common name fragment) is split again on the rest
-   of its texts rather than joined whole.
+   holds texts that share only common letters. A group indexed by too many
+   texts (a common name fragment) is split again on the rest of its texts
+   rather than joined whole.
 2. Verification of each candidate pair with the exact similarity, in an
    Arrow-batched pandas function (Python's ``difflib`` implements the matcher).
 3. The greedy rule, in rounds of joins: a text with no similar earlier text is
@@ -75,7 +75,7 @@ def _remove(text: Column, start: Column, size: Column) -> Column:
     return F.concat(F.substring(text, 1, start), F.substring(text, start + size + 1, 1 << 30))
 
 
-def candidate_pairs(texts: DataFrame, threshold: float, hot_pairs: int = 1_000_000, max_levels: int = 3) -> DataFrame:
+def candidate_pairs(texts: DataFrame, threshold: float, hot_group: int = 1_000, max_levels: int = 3) -> DataFrame:
     """(later id ``a``, earlier id ``b``) pairs of distinct texts that may reach ``threshold``.
 
     ``texts`` has columns ``id`` and ``text``, one row per distinct text.
@@ -83,8 +83,9 @@ def candidate_pairs(texts: DataFrame, threshold: float, hot_pairs: int = 1_000_0
 
     A segment shared by very many texts (a common first name at the start of
     names of one length) would make its join group emit every pair of its
-    members. Groups whose index-by-probe row product exceeds ``hot_pairs``
-    are therefore split again instead of joined: both sides drop the shared
+    members. Groups indexed by more than ``hot_group`` texts are therefore
+    split again instead of joined (counting the index side only keeps the
+    check cheap; the split is exact whichever groups take it): both sides drop the shared
     segment and the rest of each text goes through the same partition filter
     under the same edit budget (the edits of a pair that leaves that segment
     untouched all fall in the rest), keyed by the group it came from. Up to
@@ -138,9 +139,10 @@ def candidate_pairs(texts: DataFrame, threshold: float, hot_pairs: int = 1_000_0
         if level == max_levels - 1:
             found.append(whole)
             break
-        groups = iseg.groupBy(*key).agg(F.count(F.lit(1)).alias("ni")).join(
-            pseg.groupBy(*key).agg(F.count(F.lit(1)).alias("np")), key)
-        hot = groups.filter(F.col("ni") * F.col("np") > F.lit(hot_pairs)).select(*key, F.lit(True).alias("hot"))
+        hot = (
+            iseg.groupBy(*key).agg(F.count(F.lit(1)).alias("ni")).filter(F.col("ni") > F.lit(hot_group))
+            .select(*key, F.lit(True).alias("hot"))
+        )
         if hot.isEmpty():
             found.append(whole)
             break

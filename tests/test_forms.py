@@ -168,8 +168,8 @@ def test_candidate_pairs_hold_every_similar_pair(spark, data_dir):
     texts = sorted(set(names + variants + ["A", "Ab", "Abc", "Abd", "É", "Ée", "  x  "]))
     rows = list(enumerate(texts))
     df = spark.createDataFrame(rows, "id bigint, text string")
-    for threshold, hot_pairs in ((0.9, 1_000_000), (0.8, 1_000_000), (0.9, 1), (0.85, 4)):
-        got = {(r.a, r.b) for r in candidate_pairs(df, threshold, hot_pairs=hot_pairs).collect()}
+    for threshold, hot_group in ((0.9, 1_000), (0.8, 1_000), (0.9, 0), (0.85, 2)):
+        got = {(r.a, r.b) for r in candidate_pairs(df, threshold, hot_group=hot_group).collect()}
         want = {(i, j) for i, a in rows for j, b in rows
                 if i > j and (similarity(a, b) >= threshold or similarity(b, a) >= threshold)}
         assert want <= got
