@@ -1 +1 @@
-"""sources of the niaga engine."""
+"""Reading landed tables, CSV and workbook folders and storage trees; writing exports and versioned tables."""

@@ -1 +1 @@
-"""streaming of the niaga engine."""
+"""Structured Streaming jobs with checkpointed progress and batch-keyed, replay-safe writes."""
