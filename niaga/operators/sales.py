@@ -14,8 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from niaga.functions.keys import (MONEY_SUM, line_revenue, money_sum, platform_key,
-                                  round_half_up, sku_key, status_key)
+from niaga.functions.keys import MONEY_SUM, line_revenue, money_sum, platform_key, sku_key, status_key
 from niaga.functions.text import col_of, strip_ws, word_title
 from niaga.operators.common import attach
 

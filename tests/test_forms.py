@@ -12,7 +12,6 @@ import random
 from pyspark.sql import functions as F
 
 from niaga.functions import contacts as K
-from niaga.operators import forms as FM
 from niaga.operators.fuzzy import candidate_pairs, greedy_near_duplicates, similarity
 from niaga.plans.forms import runs
 
