@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from niaga.functions.text import col_of
@@ -63,3 +63,16 @@ def run_audit(before: DataFrame, after: DataFrame, key: str | None = None) -> Da
                   F.lit(0))
     cells = b.join(a, key).agg(F.coalesce(F.sum(changed), F.lit(0)).cast("bigint").alias("cells_modified"))
     return attach(out, cells)
+
+
+def observe_counts(df: DataFrame, name: str, **conditions) -> tuple[DataFrame, Observation]:
+    """``df`` with row counts gathered while it is written or otherwise consumed, at no extra pass.
+
+    Returns the observed DataFrame and an ``Observation``; after the action
+    that consumes the DataFrame, ``observation.get`` maps ``rows`` and each
+    keyword to its count (``valid=F.col("is_valid")`` counts rows where the
+    condition holds). Use it to report a run's counts from the write itself.
+    """
+    observation = Observation(name)
+    metrics = [F.count(F.lit(1)).alias("rows"), *[F.count_if(c).alias(k) for k, c in conditions.items()]]
+    return df.observe(observation, *metrics), observation
