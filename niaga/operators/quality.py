@@ -61,31 +61,43 @@ def profile(df: DataFrame) -> DataFrame:
     """Per column: rows, nulls, negatives, distinct non-null values; table-wide duplicate rows and score.
 
     score = 100 − 100 × null cells ÷ (rows × columns), rounded to 2 dp; 0 when empty.
+
+    Every row is unpivoted into one narrow (column, value as text, null?,
+    negative?) row per column, so all per-column counts come from one
+    grouped aggregate: distinct values are counted after a first aggregation
+    on (column, value), which combines map-side, instead of one expanded copy
+    of every row per distinct count.
     """
     cols = df.columns
     numeric = {f.name for f in df.schema.fields if isinstance(f.dataType, NumericType)}
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, c in enumerate(cols):
-        aggs.append(F.count_if(col_of(c).isNull()).alias(f"_n{i}"))
-        aggs.append((F.count_if(col_of(c) < 0) if c in numeric else F.lit(0).cast("bigint")).alias(f"_g{i}"))
-        aggs.append(F.count_distinct(col_of(c)).alias(f"_d{i}"))
-    wide = df.agg(*aggs)
+    cells = df.select(F.explode(F.array(*[
+        F.struct(F.lit(i).alias("idx"), col_of(c).cast("string").alias("value"),
+                 (col_of(c) < 0 if c in numeric else F.lit(False)).alias("neg"))
+        for i, c in enumerate(cols)
+    ])).alias("_c")).select("_c.*")
+    per_value = cells.groupBy("idx", "value").agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if(F.coalesce(F.col("neg"), F.lit(False))).alias("_neg"))
+    per_column = per_value.groupBy("idx").agg(
+        F.sum(F.when(F.col("value").isNull(), F.col("_n")).otherwise(0)).alias("nulls"),
+        F.sum("_neg").alias("negatives"),
+        F.count("value").alias("distinct_values"))
+    names = df.sparkSession.createDataFrame(list(enumerate(cols)), "idx int, column_name string")
+    totals = df.agg(F.count(F.lit(1)).alias("rows"))
     distinct_rows = df.groupBy(*[col_of(c) for c in cols]).agg(F.lit(1).alias("_x")).agg(
         F.count(F.lit(1)).alias("_distinct"))
-    wide = attach(wide, distinct_rows)
-    stack = F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"_n{i}").alias("nulls"),
-                 F.col(f"_g{i}").cast("bigint").alias("negatives"), F.col(f"_d{i}").alias("distinct_values"))
-        for i, c in enumerate(cols)
-    ]))
-    null_cells = sum((F.col(f"_n{i}") for i in range(len(cols))), F.lit(0))
-    score = F.when(F.col("_rows") == 0, F.lit(0.0)).otherwise(
-        F.round(F.lit(100) - F.lit(100) * null_cells.cast("decimal(38,10)") / (F.col("_rows") * len(cols)), 2)
+    table = attach(totals, distinct_rows)
+    stats = names.join(per_column, "idx", "left").select(
+        "idx", "column_name", F.coalesce("nulls", F.lit(0)).cast("bigint").alias("nulls"),
+        F.coalesce("negatives", F.lit(0)).cast("bigint").alias("negatives"),
+        F.coalesce("distinct_values", F.lit(0)).cast("bigint").alias("distinct_values"))
+    null_cells = stats.agg(F.coalesce(F.sum("nulls"), F.lit(0)).alias("_null_cells"))
+    table = attach(table, null_cells)
+    score = F.when(F.col("rows") == 0, F.lit(0.0)).otherwise(
+        F.round(F.lit(100) - F.lit(100) * F.col("_null_cells").cast("decimal(38,10)") / (F.col("rows") * len(cols)), 2)
         .cast("double"))
-    return wide.select(
-        stack.alias("_c"), F.col("_rows").alias("rows"),
-        (F.col("_rows") - F.col("_distinct")).alias("duplicate_rows"), score.alias("score"),
-    ).select("_c.column_name", "rows", "_c.nulls", "_c.negatives", "_c.distinct_values", "duplicate_rows", "score")
+    return attach(stats, table.select("rows", (F.col("rows") - F.col("_distinct")).alias("duplicate_rows"),
+                                      score.alias("score"))).select(
+        "column_name", "rows", "nulls", "negatives", "distinct_values", "duplicate_rows", "score")
 
 
 def schema_findings(df: DataFrame, required: Sequence[str], types: dict[str, str] | None = None) -> list[str]:
