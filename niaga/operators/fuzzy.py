@@ -84,12 +84,13 @@ def candidate_pairs(texts: DataFrame, threshold: float, hot_group: int = 1_000,
     A segment shared by very many texts (a common first name at the start of
     names of one length) would make its join group emit every pair of its
     members. Groups indexed by more than ``hot_group`` texts are therefore
-    split again instead of joined (counting the index side only keeps the
-    check cheap; the split is exact whichever groups take it): both sides drop the shared
-    segment and the rest of each text goes through the same partition filter
-    under the same edit budget (the edits of a pair that leaves that segment
-    untouched all fall in the rest), keyed by the group it came from. Up to
-    ``max_levels`` levels are used; the last level joins what is left.
+    split again instead of joined: both sides drop the shared segment and the
+    rest of each text goes through the same partition filter under the same
+    edit budget (the edits of a pair that leaves that segment untouched all
+    fall in the rest), keyed by the group it came from. The split is exact
+    whichever groups take it, so counting only the index side is enough to
+    choose them. Up to ``max_levels`` levels are used; the last level joins
+    what is left.
     """
     eps = 1e-9
     ratio = threshold / (2 - threshold)
