@@ -24,9 +24,13 @@ def sales_lines(spark: SparkSession, base: str) -> DataFrame:
     return S.with_sales_keys(current_lines(read_table(spark, base, "order_lines")))
 
 
+def kpi_table(lines: DataFrame) -> DataFrame:
+    return S.sales_kpis(lines).select("gmv", "orders", "items", "customers", "products", "aov")
+
+
 def sales_kpis(spark: SparkSession, base: str) -> DataFrame:
     """Overall GMV, distinct orders, items, customers, products and AOV (cancelled lines excluded)."""
-    return S.sales_kpis(sales_lines(spark, base)).select("gmv", "orders", "items", "customers", "products", "aov")
+    return kpi_table(sales_lines(spark, base))
 
 
 def daily_sales(spark: SparkSession, base: str) -> DataFrame:
@@ -39,21 +43,24 @@ def daily_category_sales(spark: SparkSession, base: str) -> DataFrame:
     return S.daily_category_sales(sales_lines(spark, base)).orderBy("day", "category")
 
 
+def channel_table(lines: DataFrame) -> DataFrame:
+    return S.dimension_breakdown(lines, "platform_key", "platform").select(
+        "platform", "orders", "items", "revenue", "share_pct")
+
+
 def channel_breakdown(spark: SparkSession, base: str) -> DataFrame:
     """Per marketplace: distinct orders, items, revenue and share of total revenue."""
-    return (
-        S.dimension_breakdown(sales_lines(spark, base), "platform_key", "platform")
-        .select("platform", "orders", "items", "revenue", "share_pct")
-    )
+    return channel_table(sales_lines(spark, base))
+
+
+def period_table(lines: DataFrame) -> DataFrame:
+    return S.period_metrics(lines).select(
+        "grain", "period", F.col("platform_key").alias("platform"), "gmv", "orders", "aov", "top_sku", "skus", "units")
 
 
 def period_metrics(spark: SparkSession, base: str) -> DataFrame:
     """Per day, Monday week and month, and platform: GMV, orders, AOV, top SKU, SKUs and units."""
-    return (
-        S.period_metrics(sales_lines(spark, base))
-        .select("grain", "period", F.col("platform_key").alias("platform"), "gmv", "orders", "aov",
-                "top_sku", "skus", "units")
-    )
+    return period_table(sales_lines(spark, base))
 
 
 def executive_summary(spark: SparkSession, base: str) -> DataFrame:
@@ -147,3 +154,33 @@ def losing_ads(spark: SparkSession, base: str) -> DataFrame:
         .select("ad_row_id", "campaign", "ad_date", "spend", "revenue", "roas")
         .orderBy("roas", "ad_row_id")
     )
+
+
+def write_sales_report(spark: SparkSession, base: str, out: str) -> list[str]:
+    """One report run over the order lines: the current lines are written once, then every table reads them.
+
+    Writing the current lines (partitioned by month) settles each line's
+    version once for the whole run; the report tables then read only the
+    columns they use from that copy instead of re-reading and re-versioning
+    every column of the raw order lines. Returns the paths written, the
+    current lines first.
+    """
+    from niaga.operators import trends as T
+    from niaga.sources.sinks import write_report_tables
+
+    current = f"{out.rstrip('/')}/current_lines"
+    sales_lines(spark, base).write.mode("overwrite").partitionBy("month").parquet(current)
+    lines = spark.read.parquet(current)
+    daily = T.with_growth(S.daily_revenue(lines), "day").select("day", "revenue", "growth_pct")
+    monthly = T.with_growth(S.monthly_revenue(lines), "month", first_value=0.0).select(
+        "month", "revenue", "orders", "growth_pct")
+    tables = {
+        "kpis": kpi_table(lines),
+        "by_channel": channel_table(lines),
+        "by_category": S.daily_category_sales(lines),
+        "period_metrics": period_table(lines),
+        "daily_trend": daily,
+        "monthly_trend": monthly,
+        "revenue_alerts": T.revenue_alerts(S.daily_revenue(lines)),
+    }
+    return [current, *write_report_tables(tables, out)]

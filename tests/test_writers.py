@@ -74,3 +74,22 @@ def test_routes_and_quarantine_written_per_destination(spark, data_dir, tmp_path
     rejected = spark.read.parquet(paths["rejected"])
     assert valid + rejected.count() == lines.count()
     assert rejected.filter(F.col("reasons") == "").count() == 0
+
+
+def test_sales_report_run_matches_the_jobs(spark, data_dir, tmp_path):
+    from niaga.plans.sales import jobs as SA
+    from niaga.plans.sales import trends as TR
+
+    base = os.path.join(data_dir, "odd")
+    paths = SA.write_sales_report(spark, base, str(tmp_path / "report"))
+    read = {os.path.basename(p): spark.read.parquet(p) for p in paths}
+    assert rows(read["kpis"]) == rows(SA.sales_kpis(spark, base))
+    assert rows(read["by_channel"]) == rows(SA.channel_breakdown(spark, base))
+    job = SA.daily_category_sales(spark, base)
+    assert rows(read["by_category"], job.columns) == rows(job)
+    assert rows(read["period_metrics"]) == rows(SA.period_metrics(spark, base))
+    assert rows(read["daily_trend"]) == rows(TR.daily_growth(spark, base))
+    assert rows(read["monthly_trend"]) == rows(TR.monthly_trend(spark, base))
+    assert rows(read["revenue_alerts"]) == rows(TR.revenue_alerts(spark, base))
+    current = read["current_lines"]
+    assert current.count() == SA.latest_line_versions(spark, base).count()
