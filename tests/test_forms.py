@@ -185,3 +185,23 @@ def test_near_duplicate_job_matches_sequential_scan_on_tables(spark, data_dir):
             os.path.join(data_dir, table_set, "form_responses.parquet")).select("response_id", "full_name").collect()
             if r.full_name.strip()]
         assert got == brute_force_near_duplicates(rows, 0.9)
+
+
+def test_candidate_pairs_hold_similar_pairs_for_random_texts(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    words = st.text(alphabet="abcde ", min_size=1, max_size=14)
+
+    @settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(st.lists(words, min_size=2, max_size=30, unique=True), st.sampled_from([0.7, 0.8, 0.9, 0.95]),
+           st.sampled_from([0, 1, 1_000]))
+    def check(texts, threshold, hot_group):
+        rows = list(enumerate(texts))
+        df = spark.createDataFrame(rows, "id bigint, text string")
+        got = {(r.a, r.b) for r in candidate_pairs(df, threshold, hot_group=hot_group).collect()}
+        want = {(i, j) for i, a in rows for j, b in rows
+                if i > j and (similarity(a, b) >= threshold or similarity(b, a) >= threshold)}
+        assert want <= got
+
+    check()
