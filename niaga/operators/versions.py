@@ -59,8 +59,11 @@ def dedup_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | st
     if not present:
         return dedup_exact(df)
     if keep == "none":
-        counts = df.groupBy(*present).agg(F.count(F.lit(1)).alias("_n"))
-        return df.join(counts.filter("_n = 1").drop("_n"), present, "left_semi")
+        # Keys that occur once; a null key is a key like any other here.
+        once = df.groupBy(*[col_of(k).alias(f"_k{i}") for i, k in enumerate(present)]) \
+            .agg(F.count(F.lit(1)).alias("_n")).filter("_n = 1").drop("_n")
+        cond = [col_of(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(present)]
+        return df.join(once, cond, "left_semi")
     # Aggregate instead of a window so a hot key is reduced on the map side.
     ordering = [F.col(c) if isinstance(c, str) else c for c in order]
     rest = [c for c in df.columns if c not in present]
