@@ -33,3 +33,29 @@ def test_jobs_on_pages_table(spark):
                      (3, 1, "b", "https://shop.example/id/b")]
     recs = J.page_records(pages, "article", J.ARTICLE_FIELDS, J.ARTICLE_LIST).orderBy("page_id", "block_no").collect()
     assert [(r.page_id, r.block_no, r.title) for r in recs] == [(1, 1, "Judul Satu"), (1, 2, None)]
+
+
+def test_nav_links_found_among_random_markup():
+    from urllib.parse import urljoin
+
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    from niaga.functions.html import page_links
+
+    word = st.text(alphabet="abcxyz", min_size=1, max_size=6)
+    link = st.tuples(word, word)
+    noise = st.sampled_from(["<p>", "<br>", "<b>x</b>", "<img src=a.png>", "<!-- c -->", "<span>y", "</i>",
+                             "<script>var a='<a href=\"/no\">no</a>';</script>"])
+
+    @settings(max_examples=40, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(st.lists(link, max_size=5), st.lists(link, max_size=3), st.lists(noise, max_size=4))
+    def check(inside, outside, junk):
+        nav = "".join(f"<li><a href=\"/{h}\">{t}</a>{j}</li>" for (t, h), j in zip(inside, junk + [""] * 5))
+        out = "".join(f"<a href=\"/{h}\">{t}</a>" for t, h in outside)
+        html = f"<html><body>{out}<nav><ul>{nav}</ul></nav>{''.join(junk)}{out}</body></html>"
+        got = page_links(html, "https://toko.example/a/", "nav")
+        assert [(g["title"], g["href"], g["link"]) for g in got] == [
+            (t, f"/{h}", urljoin("https://toko.example/a/", f"/{h}")) for t, h in inside]
+
+    check()
