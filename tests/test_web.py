@@ -59,3 +59,29 @@ def test_nav_links_found_among_random_markup():
             (t, f"/{h}", urljoin("https://toko.example/a/", f"/{h}")) for t, h in inside]
 
     check()
+
+
+def test_article_records_among_random_markup():
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    from niaga.functions.html import page_records
+
+    # Text is compared with inner whitespace collapsed, as page text is read.
+    word = st.text(alphabet="abc xyz", min_size=1, max_size=8).map(lambda w: " ".join(w.split())).filter(bool)
+    article = st.tuples(st.one_of(st.none(), word), st.lists(word, max_size=4))
+
+    @settings(max_examples=40, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(st.lists(article, max_size=4), st.booleans())
+    def check(articles, close_paragraphs):
+        end = "</p>" if close_paragraphs else ""
+        body = ""
+        for title, paras in articles:
+            head = f"<h1>{title}</h1>" if title is not None else ""
+            body += "<article>" + head + "".join(f"<p>{p}{end}" for p in paras) + "</article><div>ad<p>skip</p></div>"
+        got = page_records(f"<html><body>{body}</body></html>", "article", {"title": "h1", "lead": "p"},
+                           ("paragraphs", "p"))
+        want = [{"title": t, "lead": ps[0] if ps else None, "paragraphs": ps} for t, ps in articles]
+        assert got == want
+
+    check()
