@@ -26,10 +26,17 @@ BOM = "\ufeff"
 
 
 def sniff_delimiter(lines: Sequence[str]) -> str:
-    """The delimiter that splits the sample lines into the same, largest number of fields."""
+    """The delimiter that splits the sample lines into the same, largest number of fields.
+
+    Text inside double quotes is left out of the count, so a quoted '150,000'
+    in a semicolon file does not vote for the comma.
+    """
+    import re
+
+    bare = [re.sub(r'"[^"]*"', "", line) for line in lines if line.strip("\r\n")]
     best, best_score = ",", (-1, -1)
     for d in DELIMITERS:
-        counts = [line.count(d) for line in lines if line.strip()]
+        counts = [line.count(d) for line in bare]
         if not counts or max(counts) == 0:
             continue
         steady = sum(1 for c in counts if c == counts[0])
