@@ -19,13 +19,16 @@ from niaga.functions.text import col_of, strip_ws
 
 
 def _unique(names: Sequence[str]) -> list[str]:
-    """Names with later repeats suffixed '_2', '_3', ... so every column stays addressable."""
-    seen: dict[str, int] = {}
+    """Names with later repeats suffixed '_2', '_3', ... (skipping names already taken)."""
+    taken: set[str] = set()
     out = []
     for n in names:
-        k = seen.get(n, 0) + 1
-        seen[n] = k
-        out.append(n if k == 1 else f"{n}_{k}")
+        name, k = n, 1
+        while name in taken:
+            k += 1
+            name = f"{n}_{k}"
+        taken.add(name)
+        out.append(name)
     return out
 
 
