@@ -5,11 +5,15 @@ Every job takes (spark, folder) and reads ``<folder>/<table>.parquet``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from niaga.llm.decontamination import benchmark_hits
+from niaga.llm.language import identify_languages, language_model
 from niaga.llm.packing import pack_documents
+from niaga.llm.quality_model import quality_model, score_quality
+from niaga.llm.quality_rules import judge, measure
+from niaga.session import staged
 from niaga.sources.tables import read_table
 
 
@@ -28,3 +32,37 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", overlap["n_words"].alias("n_words"), overlap["n_hit"].alias("n_hit"),
         F.size(items).cast("long").alias("n_items"), F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
         overlap["contaminated"].alias("contaminated"))
+
+
+def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts behind the quality rules for each document, and whether it is kept."""
+    docs = read_table(spark, folder, "documents")
+    measured = staged(docs.select("doc_id", "lang", "source", measure(F.col("text")).alias("counts")), "quality_rules")
+    counts, verdict = F.col("counts"), F.col("verdict")
+    return judge(measured, "counts").select(
+        "doc_id", *[counts[c].alias(c) for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")],
+        verdict["base_failed"].alias("base_failed"), verdict["kept"].alias("kept"))
+
+
+def _share_of(parts: int) -> Column:
+    """A stable number from 0 to ``parts`` - 1 for each document, to hold some out of training."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts
+
+
+def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of each document; a quarter of the documents is held out of training."""
+    docs = read_table(spark, folder, "documents")
+    held_out = F.coalesce(_share_of(4) == 2, F.lit(False))
+    model = language_model(docs.where(~held_out))
+    language = F.col("language")
+    return identify_languages(docs.select("doc_id", "text"), model).select(
+        "doc_id", held_out.alias("held_out"), language["lang"].alias("lang_pred"), language["score"].alias("score"))
+
+
+def quality_scores(spark: SparkSession, folder: str, least: float = 0.3) -> DataFrame:
+    """Quality score of each document; a fifth of the documents is held out of training."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.coalesce(_share_of(5) == 0, F.lit(False))
+    model = quality_model(docs, read_table(spark, folder, "labels").where(~held_out))
+    return score_quality(docs, model, "score").select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= least).cast("int").alias("predicted"))
