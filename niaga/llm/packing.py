@@ -113,8 +113,8 @@ def pack_documents(docs: DataFrame, window: int = 2048, end_id: int = 1, tokeniz
         for batch in batches:
             kinds = [batch.schema.field("doc_id").type, pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
             full, size = [], 0
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                ids = encode(text.as_py() or "") + end
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encode(batch.column("text").to_pylist())):
+                ids += end
                 n = len(ids) // 4
                 last = n - n % window
                 for start in range(0, last, window):

@@ -10,16 +10,20 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 from tokenizers import Tokenizer
 
 # Unicode white space, as the tokenizers' own patterns understand it.
 SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
+# A run of Latin letters that no other letter continues. Tokenizers never join it with what follows,
+# and taken apart from its punctuation a word is met again far more often.
+LATIN = "[A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\u02af]++(?=[\x00-\u02af]|\\Z)"
 #: For tokenizers that keep white space: a space belongs to the word after it.
-WITH_SPACE = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
+WITH_SPACE = re.compile(f" ?{LATIN}| ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 #: For tokenizers that drop white space.
-WITHOUT_SPACE = re.compile(f"[^{SPACE}]+")
+WITHOUT_SPACE = re.compile(f"{LATIN}|[^{SPACE}]+")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -28,37 +32,53 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 class TextEncoder:
-    """Encodes texts to token ids as little-endian bytes of ``dtype``."""
+    """Encodes texts to token ids as little-endian unsigned integers of ``width`` bytes."""
 
-    def __init__(self, path: str, pieces: re.Pattern, dtype: str = "<u4", keep: int = 400_000) -> None:
+    def __init__(self, path: str, pieces: re.Pattern, width: int = 4, keep: int = 1_000_000) -> None:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # control strings in a text are ordinary text
         self.pieces = pieces
-        self.dtype = dtype
+        self.dtype = f"<u{width}"
         self.keep = keep
         self.known: dict[str, bytes] = {}
 
-    def encode(self, text: str) -> bytes:
+    def _learn(self, pieces: set[str]) -> None:
+        wanted = list(pieces)
+        for piece, found in zip(wanted, self.tokenizer.encode_batch_fast(wanted, add_special_tokens=False)):
+            self.known[piece] = np.array(found.ids, self.dtype).tobytes()
+
+    def encode(self, texts: Iterable[str | None], group_chars: int = 1_000_000) -> Iterator[bytes]:
+        """The ids of each text in turn; null counts as empty."""
+        group: list[list[str]] = []
+        chars = 0
+        for text in texts:
+            group.append(self.pieces.findall(text or ""))
+            chars += len(text or "")
+            if chars >= group_chars:
+                yield from self._encode_group(group)
+                group, chars = [], 0
+        yield from self._encode_group(group)
+
+    def _encode_group(self, group: list[list[str]]) -> Iterator[bytes]:
         known = self.known
-        parts = self.pieces.findall(text)
-        new = [p for p in set(parts) if p not in known]
-        if new:
-            if len(known) + len(new) > self.keep:
-                known.clear()
-                new = list(set(parts))
-            for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                known[piece] = np.array(found.ids, self.dtype).tobytes()
-        return b"".join(map(known.__getitem__, parts))
+        found = [list(map(known.get, parts)) for parts in group]
+        new = {p for parts, ids in zip(group, found) if None in ids for p, i in zip(parts, ids) if i is None}
+        if len(known) + len(new) > self.keep:
+            known.clear()
+            new = set().union(*group)
+        self._learn(new)
+        for parts, ids in zip(group, found):
+            yield b"".join(map(known.__getitem__, parts) if None in ids else ids)
 
 
 _encoders: dict[tuple, TextEncoder] = {}
 
 
-def text_encoder(path: str, pieces: re.Pattern, dtype: str = "<u4") -> TextEncoder:
+def text_encoder(path: str, pieces: re.Pattern, width: int = 4) -> TextEncoder:
     """The encoder of this Python process for a tokenizer file; workers keep it between tasks."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task on each core
-    key = (path, pieces.pattern, dtype)
+    key = (path, pieces.pattern, width)
     if key not in _encoders:
         _encoders.clear()
-        _encoders[key] = TextEncoder(path, pieces, dtype)
+        _encoders[key] = TextEncoder(path, pieces, width)
     return _encoders[key]
