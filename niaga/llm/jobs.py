@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from niaga.llm.decontamination import benchmark_hits
 from niaga.llm.language import identify_languages, language_model
 from niaga.llm.packing import pack_documents
+from niaga.llm.privacy import KINDS, sanitise
 from niaga.llm.quality_model import quality_model, score_quality
 from niaga.llm.quality_rules import judge, measure
-from niaga.session import staged
+from niaga.llm.token_files import read_token_files, write_token_files
+from niaga.session import run_dir, staged
 from niaga.sources.tables import read_table
 
 
@@ -66,3 +68,25 @@ def quality_scores(spark: SparkSession, folder: str, least: float = 0.3) -> Data
     model = quality_model(docs, read_table(spark, folder, "labels").where(~held_out))
     return score_quality(docs, model, "score").select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= least).cast("int").alias("predicted"))
+
+
+def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the corpus as token files and return place, size and checksum of each document as read back."""
+    path = run_dir(spark, "corpus_tokens")
+    write_token_files(read_table(spark, folder, "documents"), path)
+    return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("tokens").alias("ids_crc32"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data found in each document: counts by kind, a digest of the pattern matches, and all spans."""
+    spans = F.col("privacy")["spans"]  # by kind, then start
+
+    def of_kind(kind: str) -> Column:
+        return F.filter(spans, lambda s: s["kind"] == kind)
+
+    def joined(found: Column) -> Column:
+        return F.array_join(F.transform(found, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return sanitise(read_table(spark, folder, "documents").select("doc_id", "text")).select(
+        "doc_id", *[F.size(of_kind(k)).cast("long").alias(f"n_{k}") for k in KINDS[:4]],
+        F.sha2(joined(F.filter(spans, lambda s: s["kind"] != "term")), 256).alias("base_sha256"), joined(spans).alias("spans"))

@@ -16,29 +16,30 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 #: Batch function: texts in, one list per result field out.
-BatchFunction = Callable[[list], list]
+BatchFunction = Callable[..., list]
 
 
-def per_text(fields: str, make: Callable[[], BatchFunction]) -> Callable[[Column], Column]:
+def per_text(fields: str, make: Callable[[], BatchFunction], columns: int = 1) -> Callable[..., Column]:
     """A column function returning a struct of ``fields`` for each text.
 
     ``make`` runs once in each task and returns the function that handles a
-    batch: it gets a list of texts (null as None) and returns one list of values
-    per field. The result counts as non-deterministic for Spark, which keeps the
+    batch: it gets a list of texts (null as None), and a list for each further
+    column, and returns one list of values per field. The result counts as non-deterministic for Spark, which keeps the
     optimiser from evaluating it once per use.
     """
     schema = StructType.fromDDL(fields)
     types = [to_arrow_type(f.dataType) for f in schema]
     names = schema.fieldNames()
 
-    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def run(batches: Iterator) -> Iterator[pa.Array]:
         handle = make()
         for batch in batches:
-            columns = handle(batch.to_pylist())
+            columns = handle(*[c.to_pylist() for c in batch] if isinstance(batch, tuple) else [batch.to_pylist()])
             yield pa.StructArray.from_arrays(
                 [c if isinstance(c, pa.Array) else pa.array(c, t) for c, t in zip(columns, types)], names=names)
 
-    run.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
+    taken = pa.Array if columns == 1 else tuple[(pa.Array,) * columns]
+    run.__annotations__ = {"batches": Iterator[taken], "return": Iterator[pa.Array]}
     return F.arrow_udf(run, schema).asNondeterministic()
 
 
