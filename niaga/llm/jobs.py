@@ -14,6 +14,7 @@ from niaga.llm.packing import pack_documents
 from niaga.llm.privacy import KINDS, sanitise
 from niaga.llm.quality_model import quality_model, score_quality
 from niaga.llm.quality_rules import judge, measure
+from niaga.llm.similar import similar_documents
 from niaga.llm.token_files import read_token_files, write_token_files
 from niaga.session import run_dir, staged
 from niaga.sources.tables import read_table
@@ -90,3 +91,8 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     return sanitise(read_table(spark, folder, "documents").select("doc_id", "text")).select(
         "doc_id", *[F.size(of_kind(k)).cast("long").alias(f"n_{k}") for k in KINDS[:4]],
         F.sha2(joined(F.filter(spans, lambda s: s["kind"] != "term")), 256).alias("base_sha256"), joined(spans).alias("spans"))
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Class of near-copies that each document belongs to, with its number of links and copies."""
+    return similar_documents(read_table(spark, folder, "documents"))
