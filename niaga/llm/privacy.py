@@ -73,25 +73,35 @@ def _around(text: str, start: int, end: int, reach: int) -> str:
 
 
 def _words(text: Column) -> Column:
-    return F.filter(F.array_distinct(F.split(F.lower(text), r"[^\p{L}]+")), lambda w: F.length(w) > 2)
+    return F.split(F.lower(text), r"[^\p{L}]+")
 
 
-def disclosing_terms(docs: DataFrame, least_contexts: int = 3, threshold: float = 0.9, reach: int = 60,
+def _between(words: Column) -> Column:
+    """Each word with a hash of its two neighbours."""
+    return F.transform(words, lambda w, i: F.struct(
+        w.alias("term"), F.xxhash64(F.get(words, i - 1), F.get(words, i + 1)).alias("context")))
+
+
+def disclosing_terms(docs: DataFrame, least_contexts: int = 3, threshold: float = 0.9, reach: int = 40,
                      broadcast_rows: int = 100_000) -> DataFrame | None:
     """(doc_id, terms): the disclosing words in each document that has any; None if the corpus has none.
 
-    A word near an entity in at least ``least_contexts`` different surroundings (copies of a
-    text count once) is a candidate. It discloses the entity when their mutual information
-    reaches ``threshold`` of the entity's own information, counted over all documents.
+    A word that stands near an entity in several documents, between at least
+    ``least_contexts`` different pairs of neighbours, is a candidate, unless one pair makes
+    up most of them: then copies of one text repeat it. It discloses the
+    entity when their mutual information reaches ``threshold`` of the entity's own
+    information, counted over all documents.
     """
     seen = per_text("entity array<struct<value: string, around: string>>", lambda: lambda texts: [[
         [{"value": f"{kind}:{text[a:b].lower()}", "around": _around(text, a, b, reach)} for kind, a, b in personal_spans(text)]
         if text else [] for text in texts]])
     entities = docs.select("doc_id", F.explode(seen(F.col("text"))["entity"]).alias("e")).select("doc_id", "e.*")
-    near = staged(entities.select("doc_id", "value", F.xxhash64("around").alias("context"), _words(F.col("around")).alias("terms")), "privacy")
-    pairs = near.select("doc_id", "value", "context", F.explode("terms").alias("term")).groupBy("value", "term").agg(
-        F.countDistinct("context").alias("contexts"), F.countDistinct("doc_id").alias("together")) \
-        .where(F.col("contexts") >= least_contexts)
+    near = staged(entities.select("doc_id", "value", _words(F.col("around")).alias("words")), "privacy")
+    pairs = near.select("doc_id", "value", F.explode(_between(F.col("words"))).alias("t")).select("doc_id", "value", "t.*") \
+        .where(F.length("term") > 2).groupBy("value", "term", "doc_id").agg(F.min("context").alias("context")) \
+        .groupBy("value", "term", "context").agg(F.count("*").alias("docs")) \
+        .groupBy("value", "term").agg(F.count("*").alias("contexts"), F.max("docs").alias("same"), F.sum("docs").alias("together")) \
+        .where((F.col("contexts") >= least_contexts) & (2 * F.col("same") <= F.col("together")))
     candidates = staged(pairs.join(near.groupBy("value").agg(F.countDistinct("doc_id").alias("entity_docs")), "value"), "privacy")
     if candidates.isEmpty():
         return None
@@ -99,7 +109,7 @@ def disclosing_terms(docs: DataFrame, least_contexts: int = 3, threshold: float
     def beside(df: DataFrame) -> DataFrame:
         return F.broadcast(df) if df.count() <= broadcast_rows else df
 
-    words = docs.select("doc_id", F.explode(_words(F.col("text"))).alias("term"))
+    words = docs.select("doc_id", F.explode(F.array_distinct(_words(F.col("text")))).alias("term"))
     places = staged(words.join(beside(candidates.select("term").distinct()), "term"), "privacy")
     counts = places.groupBy("term").agg(F.countDistinct("doc_id").alias("term_docs"))
     total = F.lit(float(docs.count()))

@@ -77,7 +77,7 @@ def write_token_files(docs: DataFrame, path: str, end_id: int = 2, tokenizer: st
     dtype = f"<u{width}"
     end = np.array([end_id], dtype).tobytes()
     encoded = per_text("ids binary", lambda: lambda texts: [[
-        ids + end for ids in text_encoder(tokenizer, WITHOUT_SPACE, width).encode(texts)]])
+        ids + end for ids in text_encoder(tokenizer, WITHOUT_SPACE, width, lower=True).encode(texts)]])
     tokens = staged(docs.select("doc_id", encoded(F.col("text"))["ids"].alias("ids")), "token_files")
     ranked = _ranked(tokens, vocabulary, dtype)
     rank = np.empty(vocabulary, "<u4")

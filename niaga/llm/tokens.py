@@ -2,8 +2,8 @@
 
 BPE tokenizers that split at white space first give a word the same ids wherever
 it stands. The encoder therefore cuts texts at white space, lets the tokenizer
-encode each different piece once and joins the stored bytes. The store is emptied
-when it is full, so memory stays bounded on any text.
+encode each different piece once and joins the stored bytes. Once the store is full,
+new pieces are forgotten after use, so memory stays bounded on any text.
 """
 
 from __future__ import annotations
@@ -13,13 +13,16 @@ import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 # Unicode white space, as the tokenizers' own patterns understand it.
 SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
-# A run of Latin letters that no other letter continues. Tokenizers never join it with what follows,
-# and taken apart from its punctuation a word is met again far more often.
-LATIN = "[A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\u02af]++(?=[\x00-\u02af]|\\Z)"
+# Letters of the Latin script, without the dotted capital I, which is two characters in lower case.
+LETTERS = "A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\u012f\u0131-\u02af"
+# A run of such letters that no other letter or accent continues. Tokenizers never join it with what
+# follows, and taken apart from its punctuation a word is met again far more often.
+LATIN = f"[{LETTERS}]++(?=[\x00-\u012f\u0131-\u02af]|\\Z)"
+PLAIN = re.compile(f" ?[{LETTERS}]+")
 #: For tokenizers that keep white space: a space belongs to the word after it.
 WITH_SPACE = re.compile(f" ?{LATIN}| ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 #: For tokenizers that drop white space.
@@ -32,28 +35,43 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 class TextEncoder:
-    """Encodes texts to token ids as little-endian unsigned integers of ``width`` bytes."""
+    """Encodes texts to token ids as little-endian unsigned integers of ``width`` bytes.
 
-    def __init__(self, path: str, pieces: re.Pattern, width: int = 4, keep: int = 1_000_000) -> None:
-        self.tokenizer = Tokenizer.from_file(path)
+    The tokenizer must be a byte-level BPE. Words of Latin letters alone need none of its
+    normalising and splitting, so a copy without these steps encodes them; ``lower`` says
+    that the tokenizer ignores case.
+    """
+
+    def __init__(self, path: str, pieces: re.Pattern, width: int = 4, lower: bool = False, keep: int = 1_000_000) -> None:
+        self.tokenizer, self.plain = Tokenizer.from_file(path), Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # control strings in a text are ordinary text
-        self.pieces = pieces
-        self.dtype = f"<u{width}"
-        self.keep = keep
+        self.plain.normalizer = normalizers.Sequence([])
+        self.plain.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.pieces, self.dtype, self.lower, self.keep = pieces, f"<u{width}", lower, keep
         self.known: dict[str, bytes] = {}
 
-    def _learn(self, pieces: set[str]) -> None:
-        wanted = list(pieces)
-        for piece, found in zip(wanted, self.tokenizer.encode_batch_fast(wanted, add_special_tokens=False)):
+    def _store(self, tokenizer: Tokenizer, pieces: list[str]) -> None:
+        for piece, found in zip(pieces, tokenizer.encode_batch_fast(pieces, add_special_tokens=False)):
             self.known[piece] = np.array(found.ids, self.dtype).tobytes()
 
+    def _learn(self, pieces: set[str]) -> None:
+        words = [p for p in pieces if PLAIN.fullmatch(p)]
+        self._store(self.plain, words)
+        self._store(self.tokenizer, list(pieces.difference(words)))
+
     def encode(self, texts: Iterable[str | None], group_chars: int = 1_000_000) -> Iterator[bytes]:
         """The ids of each text in turn; null counts as empty."""
         group: list[list[str]] = []
         chars = 0
         for text in texts:
-            group.append(self.pieces.findall(text or ""))
-            chars += len(text or "")
+            text = text or ""
+            chars += len(text)
+            if not self.lower:
+                group.append(self.pieces.findall(text))
+            elif "\u0130" in text or "\u03a3" in text:  # their lower case depends on the tokenizer
+                group.append([p.lower() if PLAIN.fullmatch(p) else p for p in self.pieces.findall(text)])
+            else:
+                group.append(self.pieces.findall(text.lower()))
             if chars >= group_chars:
                 yield from self._encode_group(group)
                 group, chars = [], 0
@@ -62,23 +80,24 @@ class TextEncoder:
     def _encode_group(self, group: list[list[str]]) -> Iterator[bytes]:
         known = self.known
         found = [list(map(known.get, parts)) for parts in group]
-        new = {p for parts, ids in zip(group, found) if None in ids for p, i in zip(parts, ids) if i is None}
-        if len(known) + len(new) > self.keep:
-            known.clear()
-            new = set().union(*group)
+        new = set().union(*[parts for parts, ids in zip(group, found) if None in ids]).difference(known)
+        full = len(known) >= self.keep
         self._learn(new)
         for parts, ids in zip(group, found):
             yield b"".join(map(known.__getitem__, parts) if None in ids else ids)
+        if full:  # the commonest words are known by now
+            for piece in new:
+                del known[piece]
 
 
 _encoders: dict[tuple, TextEncoder] = {}
 
 
-def text_encoder(path: str, pieces: re.Pattern, width: int = 4) -> TextEncoder:
+def text_encoder(path: str, pieces: re.Pattern, width: int = 4, lower: bool = False) -> TextEncoder:
     """The encoder of this Python process for a tokenizer file; workers keep it between tasks."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task on each core
-    key = (path, pieces.pattern, width)
+    key = (path, pieces.pattern, width, lower)
     if key not in _encoders:
         _encoders.clear()
-        _encoders[key] = TextEncoder(path, pieces, width)
+        _encoders[key] = TextEncoder(path, pieces, width, lower)
     return _encoders[key]
