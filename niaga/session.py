@@ -85,7 +85,7 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/{job}/{uuid.uuid4().hex}"
 
 
-def staged(df: DataFrame, job: str) -> DataFrame:
+def staged(df: DataFrame, job: str, codec: str = "zstd") -> DataFrame:
     """Write ``df`` as Parquet under the shared folder and return it as read back.
 
     The written table cuts the lineage: a lost executor costs a re-read, not a
@@ -94,7 +94,7 @@ def staged(df: DataFrame, job: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = run_dir(spark, job)
-    df.write.option("compression", "zstd").parquet(path)
+    df.write.option("compression", codec).parquet(path)
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
     return spark.read.schema(df.schema).parquet(path)
