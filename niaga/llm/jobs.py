@@ -14,6 +14,7 @@ from niaga.llm.packing import pack_documents
 from niaga.llm.privacy import KINDS, sanitise
 from niaga.llm.quality_model import quality_model, score_quality
 from niaga.llm.quality_rules import judge, measure
+from niaga.llm.repeats import remove_repeats
 from niaga.llm.similar import similar_documents
 from niaga.llm.token_files import read_token_files, write_token_files
 from niaga.session import run_dir, staged
@@ -96,3 +97,13 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Class of near-copies that each document belongs to, with its number of links and copies."""
     return similar_documents(read_table(spark, folder, "documents"))
+
+
+def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes of each document left after removing passages of 100 bytes that occurred earlier."""
+    unique = F.col("unique")
+    runs = F.transform(unique["removed"], lambda r: r["end"] - r["start"])
+    return remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text")).select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        F.aggregate(runs, F.lit(0).cast("long"), lambda a, b: a + b).alias("n_removed"),
+        F.size(runs).cast("long").alias("n_spans"), F.sha2(unique["kept"], 256).alias("kept_sha256"))

@@ -78,7 +78,7 @@ def write_token_files(docs: DataFrame, path: str, end_id: int = 2, tokenizer: st
     end = np.array([end_id], dtype).tobytes()
     encoded = per_text("ids binary", lambda: lambda texts: [[
         ids + end for ids in text_encoder(tokenizer, WITHOUT_SPACE, width, lower=True).encode(texts)]])
-    tokens = staged(docs.select("doc_id", encoded(F.col("text"))["ids"].alias("ids")), "token_files")
+    tokens = staged(docs.select("doc_id", encoded(F.col("text"))["ids"].alias("ids")), "token_files", "snappy")
     ranked = _ranked(tokens, vocabulary, dtype)
     rank = np.empty(vocabulary, "<u4")
     rank[ranked] = np.arange(vocabulary)
@@ -109,7 +109,7 @@ def write_token_files(docs: DataFrame, path: str, end_id: int = 2, tokenizer: st
 
     ordered = tokens.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "ids")
     ordered.mapInArrow(blocks, f"shard int, first_token long, doc_ids array<{id_type}>, doc_tokens array<long>, "
-                               "control binary, data binary").write.option("compression", "zstd").parquet(f"{path}/blocks")
+                               "control binary, data binary").write.option("compression", "snappy").parquet(f"{path}/blocks")
     docs.sparkSession.createDataFrame([(ranked.tobytes(),)], "ids binary").write.parquet(f"{path}/ranks")
 
 
