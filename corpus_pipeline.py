@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from niaga.llm.decontamination import decontaminate
+from niaga.llm.decontamination import benchmark_hits
 from niaga.llm.language import UNKNOWN, identify_languages, language_model
 from niaga.llm.packing import pack_documents
 from niaga.llm.privacy import sanitise
@@ -24,11 +24,6 @@ from niaga.sources.tables import read_table
 LEAST_LANGUAGE_SCORE = 0.3
 
 
-def _with_length(docs: DataFrame) -> DataFrame:
-    """``docs`` with n_chars, where there is such a column, brought in line with the text."""
-    return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else docs
-
-
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents in a recognisable language; empty ones and those without a letter go."""
     name = free_name(docs, "language")
@@ -42,26 +37,31 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, folder: str) ->
     return docs.join(copies, F.col("doc_id") == F.col("copy"), "left_anti").dropDuplicates(["doc_id", "text"])
 
 
-def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that benchmark passages do not fill; what little the others hold of them is cut out."""
-    return _with_length(decontaminate(docs, read_table(spark, folder, "benchmark")))
+def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents that are not contaminated by benchmark passages, as they are."""
+    name = free_name(docs, "overlap")
+    found = benchmark_hits(docs, read_table(spark, folder, "benchmark"), result=name)
+    return found.where(~F.col(name)["contaminated"]).select(*docs.columns)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with personal data in their texts replaced by its kind."""
     name = free_name(docs, "privacy")
-    return _with_length(sanitise(docs, name).withColumn("text", F.col(name)["text"]).select(*docs.columns))
+    clean = sanitise(docs, name).withColumn("text", F.col(name)["text"])
+    if "n_chars" in docs.columns:
+        clean = clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return clean.select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents' tokens in sequences of 2048."""
-    return pack_documents(docs)
+    """The documents' tokens in sequences of 2048, with little memory, as the workers of earlier stages live on."""
+    return pack_documents(docs, keep_words=300_000)
 
 
 STAGES = [
     ("language identification", keep_known_languages),
     ("near-duplicate removal", keep_one_of_each_class),
-    ("benchmark decontamination", remove_benchmark_passages),
+    ("benchmark decontamination", drop_contaminated),
     ("personal-data removal", hide_personal_data),
     ("sequence packing", pack),
 ]

@@ -192,7 +192,7 @@ def without_spans(texts: Column, spans: Column) -> Column:
             out.append(raw[last:max(last, at[start][0])])
             last = max(last, at[end - 1][1])
         return b"".join([*out, raw[last:]]).decode()
-    return F.udf(cut, "string")(texts, spans)
+    return per_text("text string", lambda: lambda some, ranges: [list(map(cut, some, ranges))], columns=2)(texts, spans)["text"]
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, window: int = 13, coverage_percent: int = 5) -> DataFrame:

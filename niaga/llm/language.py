@@ -133,7 +133,7 @@ def _parts(raw: bytes) -> list[bytes]:
 class DocumentReader:
     """Language and score of whole texts, with pooled labels of known words kept in a bounded store."""
 
-    def __init__(self, model: ByteReader, keep: int = 400_000) -> None:
+    def __init__(self, model: ByteReader, keep: int = 300_000) -> None:
         self.model, self.keep = model, keep
         self.known: dict[bytes, int] = {}
         self.pooled = np.zeros((keep, len(model.languages)), np.float32)
@@ -163,7 +163,7 @@ class DocumentReader:
             total += self.pooled[np.fromiter(map(self.known.__getitem__, part), np.int64, len(part))].sum(axis=0)
         return total
 
-    def read(self, texts: list, group_chars: int = 2_000_000) -> list:
+    def read(self, texts: list, group_chars: int = 1_000_000) -> list:
         found: list[tuple[str, float]] = []
         for group in _groups(texts, group_chars):
             split = [_parts(t.lower().encode()) if t and LETTER.search(t) else [] for t in group]

@@ -37,6 +37,7 @@ def per_text(fields: str, make: Callable[[], BatchFunction], columns: int = 1) -
             columns = handle(*[c.to_pylist() for c in batch] if isinstance(batch, tuple) else [batch.to_pylist()])
             yield pa.StructArray.from_arrays(
                 [c if isinstance(c, pa.Array) else pa.array(c, t) for c, t in zip(columns, types)], names=names)
+        pa.default_memory_pool().release_unused()  # the worker lives on
 
     taken = pa.Array if columns == 1 else tuple[(pa.Array,) * columns]
     run.__annotations__ = {"batches": Iterator[taken], "return": Iterator[pa.Array]}

@@ -13,7 +13,7 @@ import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
-from tokenizers import Tokenizer, normalizers, pre_tokenizers
+from tokenizers import Tokenizer, pre_tokenizers
 
 # Unicode white space, as the tokenizers' own patterns understand it.
 SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
@@ -43,9 +43,9 @@ class TextEncoder:
     """
 
     def __init__(self, path: str, pieces: re.Pattern, width: int = 4, lower: bool = False, keep: int = 1_000_000) -> None:
-        self.tokenizer, self.plain = Tokenizer.from_file(path), Tokenizer.from_file(path)
+        self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # control strings in a text are ordinary text
-        self.plain.normalizer = normalizers.Sequence([])
+        self.plain = Tokenizer(self.tokenizer.model)
         self.plain.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.pieces, self.dtype, self.lower, self.keep = pieces, f"<u{width}", lower, keep
         self.known: dict[str, bytes] = {}
@@ -93,11 +93,11 @@ class TextEncoder:
 _encoders: dict[tuple, TextEncoder] = {}
 
 
-def text_encoder(path: str, pieces: re.Pattern, width: int = 4, lower: bool = False) -> TextEncoder:
+def text_encoder(path: str, pieces: re.Pattern, width: int = 4, lower: bool = False, keep: int = 1_000_000) -> TextEncoder:
     """The encoder of this Python process for a tokenizer file; workers keep it between tasks."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task on each core
-    key = (path, pieces.pattern, width, lower)
+    key = (path, pieces.pattern, width, lower, keep)
     if key not in _encoders:
         _encoders.clear()
-        _encoders[key] = TextEncoder(path, pieces, width, lower)
+        _encoders[key] = TextEncoder(path, pieces, width, lower, keep)
     return _encoders[key]
