@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from niaga.functions.text import EXPORT_NULL_MARKERS, col_of, null_if_marker
+from niaga.functions.text import EXPORT_NULL_MARKERS, col_of, null_if_marker, utc_time
 
 # Canonical fields and the export headers that may hold them, in priority order.
 ORDER_KEY_COLUMNS = ["order_id", "invoice", "id"]
@@ -76,8 +76,8 @@ def export_date(c: Column | str) -> Column:
         ymd = F.regexp_replace(ymd, pattern, target)
     numeric = F.when(ymd.rlike(r"^\d{4}-\d{1,2}-\d{1,2}$"), F.try_to_timestamp(ymd, F.lit("y-M-d")))
     named = F.when(s.rlike(r"^\d{1,2} [A-Za-z]{3} \d{4}$"), F.try_to_timestamp(s, F.lit("d MMM y")))
-    unix = F.when(s.rlike(r"^\d{9,10}$"), F.timestamp_seconds(s.cast("bigint")))
-    return F.coalesce(unix, numeric, named).cast("date")
+    unix = F.when(s.rlike(r"^\d{9,10}$"), utc_time(s.cast("bigint")).cast("date"))
+    return F.coalesce(unix, F.coalesce(numeric, named).cast("date"))
 
 
 def plausible_date(c: Column | str) -> Column:

@@ -19,6 +19,11 @@ def col_of(c: Column | str) -> Column:
     return F.col(f"`{c}`") if isinstance(c, str) else c
 
 
+def utc_time(seconds: Column) -> Column:
+    """Unix seconds as UTC wall-clock time, whatever the session's time zone."""
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
+
+
 def strip_ws(c: Column | str) -> Column:
     """Remove leading and trailing whitespace of any kind."""
     return F.regexp_replace(col_of(c), r"^\s+|\s+$", "")

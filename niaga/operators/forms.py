@@ -108,6 +108,8 @@ def format_report(df: DataFrame, checks: dict[str, Column]) -> DataFrame:
 def screen_leads(shaped: DataFrame, order: Sequence[str] = ("submitted_at", "response_id")) -> DataFrame:
     """Add ``reasons`` for an invalid email, an invalid phone or an email already used earlier.
 
+    Valid emails and phones are returned in their normalised form, others as typed.
+
     The earliest row of an email (by ``order``, unparseable times last) is its
     first use even when that row is itself rejected. The first use per email is
     found with an aggregate (min over a struct of the order columns), so a
@@ -116,7 +118,7 @@ def screen_leads(shaped: DataFrame, order: Sequence[str] = ("submitted_at", "res
     email = K.email_check("email")
     phone = K.phone_check("phone")
     out = shaped.withColumns({"_email_key": email["normalized"], "_email_ok": email["is_valid"],
-                              "_phone_ok": phone["is_valid"]})
+                              "_phone": phone["normalized"], "_phone_ok": phone["is_valid"]})
     rank = F.struct(F.col(order[0]).isNull().alias("_n"), *[F.col(c) for c in order])
     first = out.filter(F.col("_email_key").isNotNull()).groupBy("_email_key").agg(
         F.min(rank).alias("_first"))
@@ -126,8 +128,10 @@ def screen_leads(shaped: DataFrame, order: Sequence[str] = ("submitted_at", "res
         F.when(F.col("phone").isNotNull() & ~F.col("_phone_ok"), F.lit("invalid_phone")),
         F.when(F.col("_first").isNotNull() & (F.col("_rank") != F.col("_first")), F.lit("duplicate_email")),
     ))
-    return out.withColumn("reasons", F.array_join(reasons, ";")).withColumn("accepted", F.size(reasons) == 0) \
-        .drop("_email_key", "_email_ok", "_phone_ok", "_first", "_rank")
+    return out.withColumn("reasons", F.array_join(reasons, ";")).withColumn("accepted", F.size(reasons) == 0).withColumns({
+        "email": F.when(F.col("_email_ok"), F.col("_email_key")).otherwise(F.col("email")),
+        "phone": F.when(F.col("_phone_ok"), F.col("_phone")).otherwise(F.col("phone")),
+    }).drop("_email_key", "_email_ok", "_phone", "_phone_ok", "_first", "_rank")
 
 
 def contact_rows(raw: DataFrame) -> DataFrame:

@@ -179,7 +179,7 @@ def similar_pairs(texts: DataFrame, threshold: float) -> DataFrame:
     return close.filter(_similarity("ta", "tb") >= F.lit(threshold)).select("a", "b")
 
 
-def greedy_keep(ids: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def greedy_keep(ids: DataFrame, edges: DataFrame) -> DataFrame:
     """``id, kept``: walk ids in order, keeping one unless an earlier kept id is linked to it.
 
     ``edges`` holds (later ``a``, earlier ``b``) links. Rounds of joins decide
@@ -193,9 +193,7 @@ def greedy_keep(ids: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -> D
     linked = edges.select(F.col("a").alias("id")).distinct()
     decided = ids.join(linked, "id", "left_anti").withColumn("kept", F.lit(True))
     pending = ids.join(linked, "id", "left_semi")
-    for _ in range(max_rounds):
-        if pending.isEmpty():
-            break
+    while not pending.isEmpty():  # the earliest pending id can always be decided
         view = (
             edges.join(pending.select(F.col("id").alias("a")), "a", "left_semi")
             .join(decided.select(F.col("id").alias("b"), "kept"), "b", "left")

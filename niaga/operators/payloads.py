@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from niaga.functions.text import utc_time
 from niaga.operators.versions import latest_per_key
 
 ORDER_BODY = (
@@ -77,7 +78,7 @@ def order_items(payloads: DataFrame, with_product_id: bool = False) -> DataFrame
     product = [F.col("item.product_id").alias("product_id")] if with_product_id else []
     return lines.select(
         "platform", "order_key", (F.col("pos") + 1).cast("int").alias("item_no"), *product, "payload_id",
-        F.timestamp_seconds(_num(F.col("create_time"), "bigint")).cast("timestamp_ntz").alias("order_time"),
+        utc_time(_num(F.col("create_time"), "bigint")).alias("order_time"),
         "order_status", F.col("item.sku").alias("sku"), F.col("item.product_name").alias("product_name"),
         qty.alias("quantity"), price.alias("unit_price"), (qty * price).cast("decimal(38,4)").alias("revenue"),
         "order_total", "payment_method",

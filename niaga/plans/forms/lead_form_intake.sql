@@ -34,5 +34,7 @@ WITH t AS (
         row_number() OVER (PARTITION BY lower(email) ORDER BY submitted_at NULLS LAST, response_id) AS use_no
     FROM shaped
 )
-SELECT response_id, submitted_at, full_name, email, phone, city, customer_type FROM v
+SELECT response_id, submitted_at, full_name, ekey AS email,
+    '+62' || regexp_replace(regexp_replace(phone, '[^0-9]', '', 'g'), '^(0|62)', '') AS phone, city, customer_type
+FROM v
 WHERE (email IS NULL OR email_ok) AND (phone IS NULL OR phone_ok) AND (email IS NULL OR use_no = 1)

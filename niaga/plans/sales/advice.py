@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from niaga.functions.keys import MONEY_SUM, campaign_key
+from niaga.functions.keys import MONEY_SUM
+from niaga.functions.text import strip_ws
 from niaga.operators import insights as I
 from niaga.operators import sales as S
 from niaga.operators import trends as T
@@ -109,7 +110,7 @@ def business_highlights(spark: SparkSession, base: str) -> DataFrame:
         F.min_by(F.when(F.col("s").isNotNull(), F.col("sku_key")),
                  F.struct(F.col("s").isNull().alias("n"), F.col("s").alias("s"), "sku_key")).alias("low_stock_sku"),
     )
-    ads = read_table(spark, base, "ad_daily").groupBy(campaign_key("campaign").alias("c")).agg(
+    ads = read_table(spark, base, "ad_daily").groupBy(F.lower(strip_ws("campaign")).alias("c")).agg(
         F.sum("revenue").alias("r"), F.sum("spend").alias("sp"))
     ads = ads.withColumn("roas", F.when((F.col("sp") == 0) | F.col("sp").isNull(), None)
                          .otherwise(F.col("r").cast("double") / F.col("sp").cast("double")))

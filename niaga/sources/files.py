@@ -64,7 +64,7 @@ def read_csv(spark: SparkSession, path: str, sep: str | None = None, encoding: s
 
     ``sep=None`` sniffs the delimiter from the first lines. A byte-order mark
     is dropped from the first header. When UTF-8 decoding meets invalid bytes
-    (replacement characters in the sample) the file is read as Latin-1. A
+    anywhere in the file, the file is read as Latin-1. A
     missing or empty file gives None, or raises when ``missing='raise'``.
     """
     try:
@@ -77,7 +77,7 @@ def read_csv(spark: SparkSession, path: str, sep: str | None = None, encoding: s
         if missing == "raise":
             raise ValueError(f"{path} is empty")
         return None
-    if encoding.upper().replace("-", "") == "UTF8" and any("\ufffd" in line for line in sample):
+    if encoding.upper().replace("-", "") == "UTF8" and not spark.read.text(path).where(~F.is_valid_utf8("value")).isEmpty():
         encoding = "ISO-8859-1"
         sample = _prefix(spark, path, encoding)
     delimiter = sep or sniff_delimiter(sample)

@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from niaga.functions import exports as X
+from niaga.functions.text import utc_time
 from niaga.plans.exports import jobs as J
+from niaga.sources.files import read_csv
 
 SCHEMA = "row_id bigint, file_name string, line_no bigint, " + ", ".join(f"{c} string" for c in J.DATA_COLUMNS)
 
@@ -70,3 +74,20 @@ def test_merge_writes_only_when_every_file_passes(spark, tmp_path):
     with pytest.raises(J.MergeContractError, match="shopee_c.csv: bad_quantity"):
         J.write_contract_merge(spark, str(tmp_path / "bad"), str(tmp_path / "out_bad"))
     assert not (tmp_path / "out_bad").exists()
+
+
+def test_latin1_is_recognised_by_a_late_accent(spark, tmp_path):
+    path = tmp_path / "late.csv"
+    path.write_bytes(b"name,price\n" + b"Kopi,1\n" * 50 + "Café,2\n".encode("latin-1"))
+    assert read_csv(spark, str(path)).where("price = '2'").first()["name"] == "Café"
+
+
+def test_unix_times_do_not_follow_the_session_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for name in ("UTC", "Asia/Jakarta"):
+            spark.conf.set("spark.sql.session.timeZone", name)
+            row = spark.range(1).select(utc_time(F.lit(1_700_000_000)).cast("string").alias("t")).first()
+            assert row["t"] == "2023-11-14 22:13:20"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

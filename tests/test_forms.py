@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from niaga.functions import contacts as K
 from niaga.operators.fuzzy import candidate_pairs, greedy_near_duplicates, similarity
+from niaga.operators.forms import screen_leads
 from niaga.plans.forms import runs
 
 FORM_COLUMNS = ["response_id", "submitted_at", "full_name", "email", "phone", "city", "customer_type", "company",
@@ -205,3 +206,11 @@ def test_candidate_pairs_hold_similar_pairs_for_random_texts(spark):
         assert want <= got
 
     check()
+
+
+def test_accepted_leads_have_normalised_contacts(spark):
+    # Names and numbers are made up for the test.
+    rows = [(1, None, " Budi@Toko.ID ".strip(), "0812-3456-7890"), (2, None, "ani@toko.id", "62 812 0000 1111"), (3, None, "x", "812")]
+    leads = spark.createDataFrame(rows, "response_id long, submitted_at timestamp_ntz, email string, phone string")
+    found = {r.response_id: (r.email, r.phone, r.accepted) for r in screen_leads(leads).collect()}
+    assert found == {1: ("budi@toko.id", "+6281234567890", True), 2: ("ani@toko.id", "+6281200001111", True), 3: ("x", "812", False)}
