@@ -36,12 +36,12 @@ def amount_text(c: Column | str) -> Column:
 
 
 def loose_amount(c: Column | str) -> Column:
-    """Digits ending in 'k' are thousands ('1.5k' → 15000); otherwise only the digits count; none → null."""
+    """Digits ending in 'k' are thousands ('1.5k' → 15000); otherwise only the digits count; none, or too many for an amount → null."""
     t = amount_text(c)
     digits = F.regexp_replace(t, r"[^0-9]", "")
-    value = F.when(t.rlike(r"^[0-9]+k$"), F.regexp_replace(t, "k$", "").cast("decimal(38,4)") * 1000) \
-        .when(digits != "", digits.cast("decimal(38,4)"))
-    return value.cast("decimal(38,4)")
+    value = F.when(t.rlike(r"^[0-9]+k$"), F.try_multiply(F.regexp_replace(t, "k$", "").try_cast("decimal(38,4)"), F.lit(1000))) \
+        .when(digits != "", digits.try_cast("decimal(38,4)"))
+    return value.try_cast("decimal(38,4)")
 
 
 def strict_amount_ok(c: Column | str) -> Column:

@@ -53,7 +53,7 @@ def clean_holdings(cells: DataFrame) -> DataFrame:
     """Holdings rows (four-letter ticker first) per report date, repeats of (date, ticker, holder) summed."""
     c = lambda i: F.try_element_at("cells", F.lit(i))
     shares_digits = F.regexp_replace(c(4), r"[^0-9]", "")
-    shares = F.when(shares_digits != "", shares_digits.cast("bigint")).otherwise(F.lit(0).cast("bigint"))
+    shares = F.when(shares_digits != "", shares_digits.try_cast("bigint")).otherwise(F.lit(0).cast("bigint"))
     pct_text = F.regexp_replace(F.regexp_replace(F.coalesce(c(5), F.lit("")), r"\s|\.", ""), ",", ".")
     percent = F.when(pct_text == "", F.lit(0.0)).otherwise(F.coalesce(pct_text.try_cast("double"), F.lit(0.0)))
     rows = cells.filter((F.size("cells") >= 4) & F.coalesce(c(1).rlike(r"^[A-Z]{4}$"), F.lit(False))).select(

@@ -46,7 +46,7 @@ def canonical_lines(rows: DataFrame) -> DataFrame:
     lines = picked.select(
         "row_id", "file_name", "order_id", "product", "category",
         F.coalesce(X.loose_amount("_amount"), F.lit(0).cast("decimal(38,4)")).alias("amount"),
-        F.coalesce(X.loose_amount("_qty").cast("bigint"), F.lit(1).cast("bigint")).alias("quantity"),
+        F.coalesce(X.loose_amount("_qty").try_cast("bigint"), F.lit(1).cast("bigint")).alias("quantity"),
         "_amount_from", X.loose_amount("_fee").alias("fee"), X.export_date("_date").alias("order_date"),
     )
     # A one-element inline keeps the validity filter above the parse: pushed
@@ -137,7 +137,7 @@ def plausibility(rows: DataFrame) -> DataFrame:
                                           F.regexp_replace(F.col(c), r"^\s+|\s+$", "")) for c in cols])
     date_text = nb(X.DATE_COLUMNS)
     digits = F.regexp_replace(nb(X.AMOUNT_COLUMNS), r"[^0-9]", "")
-    amount = F.when(digits != "", digits.cast("decimal(38,4)"))
+    amount = F.when(digits != "", digits.try_cast("decimal(38,4)"))
     product = F.lower(nb(X.PRODUCT_COLUMNS))
     agg = rows.groupBy(X.source_of("file_name").alias("source")).agg(
         F.count(F.lit(1)).alias("rows"),

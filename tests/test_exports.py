@@ -91,3 +91,8 @@ def test_unix_times_do_not_follow_the_session_zone(spark):
             assert row["t"] == "2023-11-14 22:13:20"
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_numbers_too_long_to_hold_become_null(spark):
+    cells = spark.createDataFrame([("9" * 60,), ("9" * 34 + "k",), ("150k",)], "v string")
+    assert [r.a for r in cells.select(X.loose_amount("v").alias("a")).collect()] == [None, None, 150_000]
