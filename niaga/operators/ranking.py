@@ -32,10 +32,11 @@ def running_totals(df: DataFrame, order: Sequence[Column | str], sums: Sequence[
     """
     spark = df.sparkSession
     shared_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = _sort_cols(order)
+    # Without a number, adaptive execution merges the ranges of a small table.
+    split = [partitions, *cols] if partitions else cols
     ranged = (
-        df.repartitionByRange(n, *cols)
+        df.repartitionByRange(*split)
         .withColumn("_pid", F.spark_partition_id())
         .checkpoint(eager=True)
     )

@@ -19,10 +19,22 @@ from niaga.functions.text import col_of, strip_ws, word_title
 from niaga.operators.common import attach
 
 
-def with_sales_keys(lines: DataFrame) -> DataFrame:
-    """Add revenue, platform, SKU and status keys, day, Monday week and month."""
+# Derived sales keys and the order-line columns each is computed from.
+KEY_INPUTS = {
+    "revenue": ("total_price", "quantity", "unit_price"),
+    "platform_key": ("platform",),
+    "sku_key": ("sku",),
+    "status_key": ("status",),
+    "day": ("order_time",),
+    "week": ("order_time",),
+    "month": ("order_time",),
+}
+
+
+def with_sales_keys(lines: DataFrame, keys: Sequence[str] = tuple(KEY_INPUTS)) -> DataFrame:
+    """Add revenue, platform, SKU and status keys, day, Monday week and month, or only those in ``keys``."""
     day = F.to_date(F.col("order_time"))
-    return lines.withColumns({
+    derived = {
         "revenue": line_revenue(),
         "platform_key": platform_key("platform"),
         "sku_key": sku_key("sku"),
@@ -30,7 +42,8 @@ def with_sales_keys(lines: DataFrame) -> DataFrame:
         "day": day,
         "week": F.date_trunc("week", F.col("order_time")).cast("date"),
         "month": F.trunc(day, "month"),
-    })
+    }
+    return lines.withColumns({k: derived[k] for k in keys})
 
 
 def units(c: str = "quantity") -> Column:
@@ -241,7 +254,12 @@ def region_of_city(c: Column | str = "city") -> Column:
 
 
 def monthly_revenue(lines: DataFrame) -> DataFrame:
-    """Revenue and distinct orders per month present (bounded: one row per month)."""
+    """Revenue per month present (bounded: one row per month)."""
+    return lines.filter(F.col("month").isNotNull()).groupBy("month").agg(money_sum("revenue").alias("revenue"))
+
+
+def monthly_orders(lines: DataFrame) -> DataFrame:
+    """Revenue and distinct orders per month present."""
     return (
         lines.filter(F.col("month").isNotNull())
         .groupBy("month").agg(money_sum("revenue").alias("revenue"), distinct_orders().alias("orders"))

@@ -32,12 +32,20 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     )
 
 
-def current_lines(order_lines: DataFrame) -> DataFrame:
+VERSION_COLUMNS = ("line_id", "ingested_at", "status")
+
+
+def current_lines(order_lines: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Current version of every order line.
 
     Re-exports repeat a ``line_id``; the latest ``ingested_at`` wins, then the
-    greatest status (nulls lowest).
+    greatest status (nulls lowest). ``columns`` names the further columns the
+    caller reads (all by default); only they are scanned and shuffled, and
+    they decide between versions equal in ingest time and status.
     """
+    if columns is not None:
+        read = {*VERSION_COLUMNS, *columns}
+        order_lines = order_lines.select(*[c for c in order_lines.columns if c in read])
     return latest_per_key(order_lines, ["line_id"], ["ingested_at", "status"])
 
 

@@ -77,10 +77,10 @@ def order_items_with_listings(spark: SparkSession, base: str) -> DataFrame:
 
 def unified_sales_lines(spark: SparkSession, base: str) -> DataFrame:
     """Current export order lines and webhook item lines in one canonical table, tagged by source."""
-    from niaga.operators.sales import with_sales_keys
-    from niaga.operators.versions import current_lines
+    from niaga.plans.sales.jobs import sales_lines
 
-    exports = with_sales_keys(current_lines(read_table(spark, base, "order_lines"))).select(
+    exports = sales_lines(spark, base, "platform_key", "order_no", "order_time", "sku_key", "quantity", "unit_price",
+                          "revenue").select(
         F.lit("export").alias("source"), F.col("line_id").cast("string").alias("line_key"),
         F.col("platform_key").alias("platform"), F.col("order_no").alias("order_key"), "order_time",
         F.col("sku_key").alias("sku"), "quantity", "unit_price", F.col("revenue").cast("decimal(38,4)").alias("revenue"))

@@ -7,17 +7,9 @@ WITH cur AS (
                 platform DESC NULLS LAST,
                 order_time DESC NULLS LAST,
                 sku DESC NULLS LAST,
-                product_name DESC NULLS LAST,
-                category DESC NULLS LAST,
                 quantity DESC NULLS LAST,
                 unit_price DESC NULLS LAST,
-                total_price DESC NULLS LAST,
-                admin_fee DESC NULLS LAST,
-                cost DESC NULLS LAST,
-                buyer_id DESC NULLS LAST,
-                city DESC NULLS LAST,
-                stock DESC NULLS LAST,
-                source_file DESC NULLS LAST) AS rn
+                total_price DESC NULLS LAST) AS rn
         FROM order_lines)
     WHERE rn = 1
 ), lines AS (

@@ -58,7 +58,9 @@ def order_lines_quality_profile(spark: SparkSession, base: str) -> DataFrame:
 def repair_order_lines(spark: SparkSession, base: str, strict: bool = True,
                        as_of: dt.datetime = dt.datetime(2025, 1, 1)) -> DataFrame:
     """Current lines with negatives zeroed and off totals recomputed; strict mode drops future and SKU-less lines."""
-    fixed = C.repair_lines(current_lines(order_lines(spark, base)), strict=strict, as_of=as_of)
+    fixed = C.repair_lines(
+        current_lines(order_lines(spark, base), ["order_time", "sku", "quantity", "unit_price", "total_price"]),
+        strict=strict, as_of=as_of)
     return fixed.select("line_id", "quantity", "unit_price", "total_price", "repaired")
 
 

@@ -30,7 +30,7 @@ def top_products(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
     A top-k (``orderBy`` + ``limit``) keeps only k rows per task; the rank is
     numbered over those k rows.
     """
-    per = sku_revenue(sales_lines(spark, base))
+    per = sku_revenue(sales_lines(spark, base, "sku_key", "revenue", "quantity"))
     top = per.orderBy(F.col("revenue").desc(), F.col("sku")).limit(n)
     avg_price = F.when(F.col("quantity") <= 0, F.lit(0.0)).otherwise(
         F.col("revenue").cast("double") / F.col("quantity").cast("double"))
@@ -43,35 +43,42 @@ def top_products(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
 
 def pareto_share(spark: SparkSession, base: str) -> DataFrame:
     """Share of SKUs that make up 80% of revenue, and the top SKU."""
-    return I.pareto_share(sku_revenue(sales_lines(spark, base)).select("sku", "revenue"))
+    lines = sales_lines(spark, base, "sku_key", "revenue", "quantity")
+    return I.pareto_share(sku_revenue(lines).select("sku", "revenue"))
 
 
 def product_recommendations(spark: SparkSession, base: str) -> DataFrame:
     """SCALE_PRODUCT for the top 30% of SKUs by revenue, EVALUATE_PRODUCT for the bottom 30%."""
-    return I.product_recommendations(sku_revenue(sales_lines(spark, base)).select("sku", "revenue"))
+    lines = sales_lines(spark, base, "sku_key", "revenue", "quantity")
+    return I.product_recommendations(sku_revenue(lines).select("sku", "revenue"))
 
 
 def channel_recommendations(spark: SparkSession, base: str) -> DataFrame:
     """FOCUS_SOURCE for the best marketplace, IMPROVE_SOURCE for the worst, INFO when alone."""
-    return I.channel_recommendations(platform_revenue(sales_lines(spark, base)))
+    return I.channel_recommendations(platform_revenue(sales_lines(spark, base, "platform_key", "revenue")))
 
 
 def channel_dominance(spark: SparkSession, base: str) -> DataFrame:
     """The leading marketplace, its share of GMV and RISK_DEPENDENCY above 70%."""
-    lead = I.leader_share(platform_revenue(sales_lines(spark, base)), "platform")
+    lead = I.leader_share(platform_revenue(sales_lines(spark, base, "platform_key", "revenue")), "platform")
     return lead.select("platform", "share",
                        F.when(F.col("share") > 0.7, "RISK_DEPENDENCY").alias("risk"))
 
 
 def product_concentration(spark: SparkSession, base: str) -> DataFrame:
     """The top SKU's share of GMV and a risk flag above 40%."""
-    lead = I.leader_share(sku_revenue(sales_lines(spark, base)).select("sku", "revenue"), "sku")
+    lines = sales_lines(spark, base, "sku_key", "revenue", "quantity")
+    lead = I.leader_share(sku_revenue(lines).select("sku", "revenue"), "sku")
     return lead.select("sku", "share", (F.col("share") > 0.4).alias("risk"))
 
 
 def cancellation_rate(spark: SparkSession, base: str) -> DataFrame:
     """Share of lines with a status that are CANCELLED or CANCELED; HIGH above 5%."""
-    lines = sales_lines(spark, base).filter(F.col("status").isNotNull())
+    return cancelled_share(sales_lines(spark, base, "status"))
+
+
+def cancelled_share(lines: DataFrame) -> DataFrame:
+    lines = lines.filter(F.col("status").isNotNull())
     status = F.upper(F.regexp_replace("status", r"^\s+|\s+$", ""))
     agg = lines.agg(F.count(F.lit(1)).alias("lines"),
                     F.count_if(status.isin("CANCELLED", "CANCELED")).alias("cancelled"))
@@ -81,14 +88,16 @@ def cancellation_rate(spark: SparkSession, base: str) -> DataFrame:
 
 def health_score(spark: SparkSession, base: str) -> DataFrame:
     """A 0–100 store health score from distinct orders, revenue and AOV."""
-    kpis = sales_lines(spark, base).agg(S.distinct_orders().alias("orders"), S.money_sum("revenue").alias("revenue"))
+    lines = sales_lines(spark, base, "order_no", "revenue")
+    kpis = lines.agg(S.distinct_orders().alias("orders"), S.money_sum("revenue").alias("revenue"))
     kpis = kpis.withColumn("aov", S.safe_ratio(F.col("revenue"), F.col("orders")))
     return I.health_score(kpis).select(F.col("orders").cast("bigint"), "revenue", "aov", "score")
 
 
 def profit_decision_report(spark: SparkSession, base: str) -> DataFrame:
     """Per SKU over completed lines: revenue, fees, profit, then SCALE, EVALUATE or STOP by profit rank."""
-    lines = sales_lines(spark, base).filter((F.col("status_key") == "completed") & F.col("sku_key").isNotNull())
+    lines = sales_lines(spark, base, "status_key", "sku_key", "revenue", "admin_fee")
+    lines = lines.filter((F.col("status_key") == "completed") & F.col("sku_key").isNotNull())
     per = lines.groupBy(F.col("sku_key").alias("sku")).agg(
         S.money_sum("revenue").alias("revenue"), S.money_sum("admin_fee").alias("admin_fee"))
     per = per.withColumn("profit", (F.col("revenue") - F.col("admin_fee")).cast(MONEY_SUM))
@@ -97,7 +106,8 @@ def profit_decision_report(spark: SparkSession, base: str) -> DataFrame:
 
 def business_highlights(spark: SparkSession, base: str) -> DataFrame:
     """Best seller, most profitable SKU, best campaign, losing-campaign count, lowest-stock alerted SKU."""
-    lines = sales_lines(spark, base).filter(F.col("sku_key").isNotNull())
+    lines = sales_lines(spark, base, "sku_key", "revenue", "cost", "quantity", "stock")
+    lines = lines.filter(F.col("sku_key").isNotNull())
     profit = (F.col("revenue") - F.col("cost")).cast(MONEY_SUM)
     per = lines.groupBy("sku_key").agg(
         S.units().alias("q"),
@@ -140,7 +150,7 @@ DECISION_ACTIONS = {
 
 def decision_report(spark: SparkSession, base: str) -> DataFrame:
     """Product and channel advice plus one growth verdict, each with a priority and an action."""
-    lines = sales_lines(spark, base)
+    lines = sales_lines(spark, base, "sku_key", "revenue", "quantity", "platform_key", "day")
     products = I.product_recommendations(sku_revenue(lines).select("sku", "revenue")).select(
         F.col("recommendation").alias("type"), F.col("sku").alias("subject"), F.col("revenue").cast("double").alias("value"))
     channels = I.channel_recommendations(platform_revenue(lines)).select(
@@ -164,7 +174,7 @@ def insight_feed(spark: SparkSession, base: str, minimum: str = "MEDIUM") -> Dat
     risks. Each SKU whose last known stock is below 10 and a cancellation rate
     above 5% are HIGH.
     """
-    lines = sales_lines(spark, base)
+    lines = sales_lines(spark, base, "month", "revenue", "platform_key", "sku_key", "quantity", "stock", "order_time")
     monthly = S.monthly_revenue(lines).select("month", F.col("revenue").alias("gmv"))
     last = T.latest_two(monthly, "month", "gmv").filter(F.col("_prev").isNotNull())
     change = F.when(F.col("_prev") == 0, F.lit(0.0)).otherwise(
@@ -183,7 +193,7 @@ def insight_feed(spark: SparkSession, base: str, minimum: str = "MEDIUM") -> Dat
     stock = S.latest_low_stock(lines, 10).select(
         F.lit("LOW_STOCK").alias("type"), F.col("sku").alias("subject"), F.col("last_stock").cast("double").alias("value"),
         F.lit("HIGH").alias("priority"))
-    canc = cancellation_rate(spark, base).filter(F.col("alert").isNotNull()).select(
+    canc = cancelled_share(lines).filter(F.col("alert").isNotNull()).select(
         F.lit("HIGH_CANCELLATION").alias("type"), F.lit("all").alias("subject"), F.col("rate").alias("value"),
         F.lit("HIGH").alias("priority"))
     feed = growth.unionByName(chan).unionByName(prod).unionByName(stock).unionByName(canc)

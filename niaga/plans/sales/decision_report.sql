@@ -4,21 +4,12 @@ WITH prod AS (
         SELECT * EXCLUDE (rn) FROM (
             SELECT *, row_number() OVER (
                 PARTITION BY line_id ORDER BY ingested_at DESC, status DESC NULLS LAST,
-                    order_no DESC NULLS LAST,
-                    platform DESC NULLS LAST,
-                    order_time DESC NULLS LAST,
-                    sku DESC NULLS LAST,
-                    product_name DESC NULLS LAST,
-                    category DESC NULLS LAST,
-                    quantity DESC NULLS LAST,
-                    unit_price DESC NULLS LAST,
-                    total_price DESC NULLS LAST,
-                    admin_fee DESC NULLS LAST,
-                    cost DESC NULLS LAST,
-                    buyer_id DESC NULLS LAST,
-                    city DESC NULLS LAST,
-                    stock DESC NULLS LAST,
-                    source_file DESC NULLS LAST) AS rn
+                platform DESC NULLS LAST,
+                order_time DESC NULLS LAST,
+                sku DESC NULLS LAST,
+                quantity DESC NULLS LAST,
+                unit_price DESC NULLS LAST,
+                total_price DESC NULLS LAST) AS rn
             FROM order_lines)
         WHERE rn = 1
     ), lines AS (
@@ -51,21 +42,12 @@ chan AS (
         SELECT * EXCLUDE (rn) FROM (
             SELECT *, row_number() OVER (
                 PARTITION BY line_id ORDER BY ingested_at DESC, status DESC NULLS LAST,
-                    order_no DESC NULLS LAST,
-                    platform DESC NULLS LAST,
-                    order_time DESC NULLS LAST,
-                    sku DESC NULLS LAST,
-                    product_name DESC NULLS LAST,
-                    category DESC NULLS LAST,
-                    quantity DESC NULLS LAST,
-                    unit_price DESC NULLS LAST,
-                    total_price DESC NULLS LAST,
-                    admin_fee DESC NULLS LAST,
-                    cost DESC NULLS LAST,
-                    buyer_id DESC NULLS LAST,
-                    city DESC NULLS LAST,
-                    stock DESC NULLS LAST,
-                    source_file DESC NULLS LAST) AS rn
+                platform DESC NULLS LAST,
+                order_time DESC NULLS LAST,
+                sku DESC NULLS LAST,
+                quantity DESC NULLS LAST,
+                unit_price DESC NULLS LAST,
+                total_price DESC NULLS LAST) AS rn
             FROM order_lines)
         WHERE rn = 1
     ), lines AS (
@@ -99,21 +81,12 @@ trend AS (
         SELECT * EXCLUDE (rn) FROM (
             SELECT *, row_number() OVER (
                 PARTITION BY line_id ORDER BY ingested_at DESC, status DESC NULLS LAST,
-                    order_no DESC NULLS LAST,
-                    platform DESC NULLS LAST,
-                    order_time DESC NULLS LAST,
-                    sku DESC NULLS LAST,
-                    product_name DESC NULLS LAST,
-                    category DESC NULLS LAST,
-                    quantity DESC NULLS LAST,
-                    unit_price DESC NULLS LAST,
-                    total_price DESC NULLS LAST,
-                    admin_fee DESC NULLS LAST,
-                    cost DESC NULLS LAST,
-                    buyer_id DESC NULLS LAST,
-                    city DESC NULLS LAST,
-                    stock DESC NULLS LAST,
-                    source_file DESC NULLS LAST) AS rn
+                platform DESC NULLS LAST,
+                order_time DESC NULLS LAST,
+                sku DESC NULLS LAST,
+                quantity DESC NULLS LAST,
+                unit_price DESC NULLS LAST,
+                total_price DESC NULLS LAST) AS rn
             FROM order_lines)
         WHERE rn = 1
     ), lines AS (

@@ -19,9 +19,18 @@ from niaga.operators.versions import current_lines
 from niaga.sources.tables import read_table
 
 
-def sales_lines(spark: SparkSession, base: str) -> DataFrame:
-    """Current order lines with the derived sales keys."""
-    return S.with_sales_keys(current_lines(read_table(spark, base, "order_lines")))
+def sales_lines(spark: SparkSession, base: str, *columns: str) -> DataFrame:
+    """Current order lines with the derived sales keys.
+
+    ``columns`` names what the caller uses, order-line columns and derived
+    keys alike, so that the scan and the versioning shuffle carry nothing
+    else. Without names every column and key is kept.
+    """
+    table = read_table(spark, base, "order_lines")
+    if not columns:
+        return S.with_sales_keys(current_lines(table))
+    read = [c for name in columns for c in S.KEY_INPUTS.get(name, (name,))]
+    return S.with_sales_keys(current_lines(table, read), [c for c in columns if c in S.KEY_INPUTS])
 
 
 def kpi_table(lines: DataFrame) -> DataFrame:
@@ -30,17 +39,19 @@ def kpi_table(lines: DataFrame) -> DataFrame:
 
 def sales_kpis(spark: SparkSession, base: str) -> DataFrame:
     """Overall GMV, distinct orders, items, customers, products and AOV (cancelled lines excluded)."""
-    return kpi_table(sales_lines(spark, base))
+    lines = sales_lines(spark, base, "revenue", "order_no", "quantity", "buyer_id", "sku_key", "status_key")
+    return kpi_table(lines)
 
 
 def daily_sales(spark: SparkSession, base: str) -> DataFrame:
     """Revenue, quantity and lines per calendar day present, ascending."""
-    return S.daily_sales(sales_lines(spark, base)).orderBy("day")
+    return S.daily_sales(sales_lines(spark, base, "day", "revenue", "quantity")).orderBy("day")
 
 
 def daily_category_sales(spark: SparkSession, base: str) -> DataFrame:
     """Revenue and quantity per day and category, whatever the category's case or padding."""
-    return S.daily_category_sales(sales_lines(spark, base)).orderBy("day", "category")
+    lines = sales_lines(spark, base, "day", "category", "revenue", "quantity")
+    return S.daily_category_sales(lines).orderBy("day", "category")
 
 
 def channel_table(lines: DataFrame) -> DataFrame:
@@ -50,7 +61,7 @@ def channel_table(lines: DataFrame) -> DataFrame:
 
 def channel_breakdown(spark: SparkSession, base: str) -> DataFrame:
     """Per marketplace: distinct orders, items, revenue and share of total revenue."""
-    return channel_table(sales_lines(spark, base))
+    return channel_table(sales_lines(spark, base, "platform_key", "order_no", "quantity", "revenue"))
 
 
 def period_table(lines: DataFrame) -> DataFrame:
@@ -60,12 +71,14 @@ def period_table(lines: DataFrame) -> DataFrame:
 
 def period_metrics(spark: SparkSession, base: str) -> DataFrame:
     """Per day, Monday week and month, and platform: GMV, orders, AOV, top SKU, SKUs and units."""
-    return period_table(sales_lines(spark, base))
+    lines = sales_lines(spark, base, "day", "week", "month", "platform_key", "order_no", "sku_key", "revenue", "quantity")
+    return period_table(lines)
 
 
 def executive_summary(spark: SparkSession, base: str) -> DataFrame:
     """Headline totals from monthly metrics, top three SKUs by revenue and the busiest city."""
-    lines = sales_lines(spark, base).filter(F.col("day").isNotNull())
+    lines = sales_lines(spark, base, "day", "month", "revenue", "order_no", "sku_key", "city")
+    lines = lines.filter(F.col("day").isNotNull())
     monthly = lines.groupBy("month").agg(S.money_sum("revenue").alias("gmv"), S.distinct_orders().alias("orders"))
     monthly = monthly.withColumn("aov", S.safe_ratio(F.col("gmv"), F.col("orders")))
     head = monthly.agg(
@@ -89,47 +102,49 @@ def executive_summary(spark: SparkSession, base: str) -> DataFrame:
 
 def product_profit(spark: SparkSession, base: str) -> DataFrame:
     """Per product: revenue, cost, profit, quantity and margin."""
-    return S.product_profit(sales_lines(spark, base)).select("sku", "revenue", "cost", "profit", "quantity", "margin")
+    lines = sales_lines(spark, base, "sku_key", "revenue", "cost", "quantity")
+    return S.product_profit(lines).select("sku", "revenue", "cost", "profit", "quantity", "margin")
 
 
 def loss_products(spark: SparkSession, base: str) -> DataFrame:
     """Products summed over their loss-making lines only."""
-    return S.loss_products(sales_lines(spark, base)).select("sku", "loss_lines", "profit", "revenue")
+    lines = sales_lines(spark, base, "sku_key", "revenue", "cost")
+    return S.loss_products(lines).select("sku", "loss_lines", "profit", "revenue")
 
 
 def stock_alerts(spark: SparkSession, base: str) -> DataFrame:
     """Products with lines whose stock is below 50: minimum stock, quantity and line count."""
-    return S.stock_alerts(sales_lines(spark, base), threshold=50)
+    return S.stock_alerts(sales_lines(spark, base, "sku_key", "stock", "quantity"), threshold=50)
 
 
 def stock_summary(spark: SparkSession, base: str) -> DataFrame:
     """Per product: mean known stock and total quantity."""
-    return S.stock_summary(sales_lines(spark, base))
+    return S.stock_summary(sales_lines(spark, base, "sku_key", "stock", "quantity"))
 
 
 def latest_low_stock(spark: SparkSession, base: str) -> DataFrame:
     """Products whose most recent known stock is below 10."""
-    return S.latest_low_stock(sales_lines(spark, base), threshold=10)
+    return S.latest_low_stock(sales_lines(spark, base, "sku_key", "stock", "order_time"), threshold=10)
 
 
 def slow_products(spark: SparkSession, base: str) -> DataFrame:
     """Products with total quantity at or below 1, ascending."""
-    return S.slow_products(sales_lines(spark, base), threshold=1).orderBy("quantity", "sku")
+    return S.slow_products(sales_lines(spark, base, "sku_key", "quantity"), threshold=1).orderBy("quantity", "sku")
 
 
 def line_kpis(spark: SparkSession, base: str) -> DataFrame:
     """KPIs that count every current line as an order."""
-    return S.line_kpis(sales_lines(spark, base))
+    return S.line_kpis(sales_lines(spark, base, "revenue", "quantity"))
 
 
 def sales_velocity(spark: SparkSession, base: str) -> DataFrame:
     """Mean daily quantity of each product over its selling days, attached to every line."""
-    return S.sales_velocity(sales_lines(spark, base))
+    return S.sales_velocity(sales_lines(spark, base, "sku_key", "day", "quantity"))
 
 
 def latest_line_versions(spark: SparkSession, base: str) -> DataFrame:
     """The newest version of every order line."""
-    return current_lines(read_table(spark, base, "order_lines")).select(
+    return current_lines(read_table(spark, base, "order_lines"), ["order_no", "total_price"]).select(
         "line_id", "order_no", "status", "ingested_at", "total_price")
 
 
@@ -172,7 +187,7 @@ def write_sales_report(spark: SparkSession, base: str, out: str) -> list[str]:
     sales_lines(spark, base).write.mode("overwrite").partitionBy("month").parquet(current)
     lines = spark.read.parquet(current)
     daily = T.with_growth(S.daily_revenue(lines), "day").select("day", "revenue", "growth_pct")
-    monthly = T.with_growth(S.monthly_revenue(lines), "month", first_value=0.0).select(
+    monthly = T.with_growth(S.monthly_orders(lines), "month", first_value=0.0).select(
         "month", "revenue", "orders", "growth_pct")
     tables = {
         "kpis": kpi_table(lines),
