@@ -24,26 +24,43 @@ SELF_CLOSING_SIBLINGS = {"p", "li", "option", "tr", "td", "th", "dt", "dd"}
 SCOPE_BOUNDARIES = {"div", "article", "section", "ul", "ol", "table", "body", "nav", "main", "aside", "header", "footer"}
 
 
+# Elements that run on with the text around them; any other element starts a new word.
+INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label",
+          "mark", "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "u", "var", "wbr"}
+
+
 class _Node:
-    __slots__ = ("tag", "classes", "attrs", "children", "text")
+    """An element with its child elements and pieces of text in document order."""
+
+    __slots__ = ("tag", "classes", "attrs", "children")
 
     def __init__(self, tag: str, attrs: dict[str, str]):
         self.tag = tag
         self.attrs = attrs
         self.classes = set((attrs.get("class") or "").split())
-        self.children: list[_Node] = []
-        self.text: list[str] = []
+        self.children: list[_Node | str] = []
 
     def all_text(self) -> str:
-        parts = list(self.text)
-        for child in self.children:
-            parts.append(child.all_text())
-        return " ".join(p for p in (" ".join(x.split()) for x in parts) if p)
+        """The text inside the element in document order, whitespace collapsed."""
+        parts = []
+        waiting = list(reversed(self.children))
+        while waiting:
+            item = waiting.pop()
+            if isinstance(item, str):
+                parts.append(item)
+            elif item.tag in INLINE:
+                waiting.extend(reversed(item.children))
+            else:
+                waiting.extend([" ", *reversed(item.children), " "])
+        return " ".join("".join(parts).split())
 
     def iter(self):
-        for child in self.children:
-            yield child
-            yield from child.iter()
+        """Every element inside this one in document order; pages may nest deeper than Python can recurse."""
+        waiting = [c for c in reversed(self.children) if isinstance(c, _Node)]
+        while waiting:
+            node = waiting.pop()
+            yield node
+            waiting.extend(c for c in reversed(node.children) if isinstance(c, _Node))
 
     def matches(self, tag: str, cls: str | None) -> bool:
         return self.tag == tag and (cls is None or cls in self.classes)
@@ -79,7 +96,7 @@ class _TreeBuilder(HTMLParser):
 
     def handle_data(self, data):
         if self.stack[-1].tag not in RAW_TEXT:
-            self.stack[-1].text.append(data)
+            self.stack[-1].children.append(data)
 
 
 def parse(html: str | None) -> _Node:
@@ -101,6 +118,11 @@ def find_all(node: _Node, spec: str) -> list[_Node]:
     return [n for n in node.iter() if n.matches(tag, cls)]
 
 
+def find_first(node: _Node, spec: str) -> _Node | None:
+    tag, cls = _selector(spec)
+    return next((n for n in node.iter() if n.matches(tag, cls)), None)
+
+
 def page_links(html: str | None, base_url: str | None, within: str) -> list[dict]:
     """(title, href, link) of every anchor with an href inside an element matching ``within``."""
     out, seen = [], set()
@@ -116,14 +138,17 @@ def page_links(html: str | None, base_url: str | None, within: str) -> list[dict
 
 
 def page_records(html: str | None, block: str, fields: dict[str, str], list_field: tuple[str, str]) -> list[dict]:
-    """One record per ``block``: the text of the first match of each field selector and a list of texts."""
+    """One record per ``block``: the text of the first match of each field selector and a list of texts.
+
+    Blocks that lack one of ``fields`` are skipped.
+    """
     name, spec = list_field
     records = []
     for b in find_all(parse(html), block):
-        rec = {}
-        for field, fspec in fields.items():
-            hits = find_all(b, fspec)
-            rec[field] = hits[0].all_text() if hits else None
+        hits = {field: find_first(b, fspec) for field, fspec in fields.items()}
+        if None in hits.values():
+            continue
+        rec = {field: node.all_text() for field, node in hits.items()}
         rec[name] = [n.all_text() for n in find_all(b, spec)]
         records.append(rec)
     return records

@@ -21,7 +21,7 @@ ARTICLE_LIST = ("paragraphs", "p")
 
 
 def page_records(pages: DataFrame, block: str, fields: dict[str, str], list_field: tuple[str, str]) -> DataFrame:
-    """One row per matching block of every page, numbered within its page."""
+    """One row per matching block of every page that has all scalar fields, numbered within its page."""
     recs = pages.select("page_id", "url", H.records_udf(block, fields, list_field)("html").alias("recs"))
     return recs.select("page_id", "url", F.posexplode("recs").alias("pos", "r")).select(
         "page_id", "url", (F.col("pos") + 1).alias("block_no"), "r.*")

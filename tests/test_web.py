@@ -15,8 +15,9 @@ PAGE = """<html><head><title>T</title><script>var x = "<a href='/no'>no</a>";</s
 
 def test_parser_on_broken_markup():
     recs = H.page_records(PAGE, "article", {"title": "h1", "lead": "p"}, ("paragraphs", "p"))
-    assert recs == [{"title": "Judul Satu", "lead": "Lead text here", "paragraphs": ["Lead text here", "Second"]},
-                    {"title": None, "lead": "Only a paragraph", "paragraphs": ["Only a paragraph"]}]
+    assert recs == [{"title": "Judul Satu", "lead": "Lead text here", "paragraphs": ["Lead text here", "Second"]}]
+    recs = H.page_records(PAGE, "article", {"lead": "p"}, ("paragraphs", "p"))
+    assert [r["lead"] for r in recs] == ["Lead text here", "Only a paragraph"]
     links = H.page_links(PAGE, "https://shop.example/id/1", "nav")
     assert [(x["title"], x["link"]) for x in links] == [("A & B", "https://shop.example/a"),
                                                         ("X", "https://other.example/x")]
@@ -24,6 +25,23 @@ def test_parser_on_broken_markup():
     assert quotes == [{"text": "Q1", "tags": ["t1", "t2"]}]
 
 
+def test_text_keeps_document_order():
+    def text(html):
+        return H.find_all(H.parse(f"<p>{html}</p>"), "p")[0].all_text()
+
+    assert text("Hello <b>big</b> world") == "Hello big world"
+    assert text("a<i>b</i>c <a href=x>d <u>e</u></a>, f") == "abc d e, f"
+    assert text("one<br>two<img src=x>three") == "one two three"
+    nested = H.page_records("<article><h1>x <em>y</em> z</h1><div>1<div>2</div>3</div></article>", "article",
+                            {"title": "h1"}, ("boxes", "div"))
+    assert nested == [{"title": "x y z", "boxes": ["1 2 3", "2"]}]
+
+
+def test_deeply_nested_page():
+    deep = "<nav>" + "<div>" * 20_000 + "<a href='/x'>in <b>here</b></a>" + "</div>" * 20_000 + "</nav>"
+    assert [(x["title"], x["href"]) for x in H.page_links(deep, None, "nav")] == [("in here", "/x")]
+
+
 def test_jobs_on_pages_table(spark):
     pages = spark.createDataFrame([(1, "https://shop.example/id/1", PAGE), (2, "https://shop.example/id/2", None),
                                    (3, "https://shop.example/id/3", "<nav><a href='b'>b</a>")],
@@ -32,7 +50,7 @@ def test_jobs_on_pages_table(spark):
     assert links == [(1, 1, "A & B", "https://shop.example/a"), (1, 2, "X", "https://other.example/x"),
                      (3, 1, "b", "https://shop.example/id/b")]
     recs = J.page_records(pages, "article", J.ARTICLE_FIELDS, J.ARTICLE_LIST).orderBy("page_id", "block_no").collect()
-    assert [(r.page_id, r.block_no, r.title) for r in recs] == [(1, 1, "Judul Satu"), (1, 2, None)]
+    assert [(r.page_id, r.block_no, r.title) for r in recs] == [(1, 1, "Judul Satu")]
 
 
 def test_nav_links_found_among_random_markup():
@@ -81,7 +99,7 @@ def test_article_records_among_random_markup():
             body += "<article>" + head + "".join(f"<p>{p}{end}" for p in paras) + "</article><div>ad<p>skip</p></div>"
         got = page_records(f"<html><body>{body}</body></html>", "article", {"title": "h1", "lead": "p"},
                            ("paragraphs", "p"))
-        want = [{"title": t, "lead": ps[0] if ps else None, "paragraphs": ps} for t, ps in articles]
+        want = [{"title": t, "lead": ps[0], "paragraphs": ps} for t, ps in articles if t is not None and ps]
         assert got == want
 
     check()
