@@ -21,11 +21,9 @@ DISTRIBUTE = "DISTRIBUSI"
 def header_rows(cells: DataFrame) -> DataFrame:
     """Per document the first row by (page, row), with cleaned header names."""
     first = cells.groupBy("doc_id").agg(F.min(F.struct("page_no", "row_no", "cells")).alias("h"))
-    names = F.transform(
-        "h.cells",
-        lambda c, i: F.when(F.regexp_replace(F.regexp_replace(c, r"\r?\n", " "), r"^\s+|\s+$", "") == "",
-                            F.concat(F.lit("UNNAMED_"), i.cast("string")))
-        .otherwise(F.regexp_replace(F.regexp_replace(c, r"\r?\n", " "), r"^\s+|\s+$", "")))
+    clean = lambda c: F.regexp_replace(F.regexp_replace(c, r"\r?\n", " "), r"^\s+|\s+$", "")
+    names = F.transform("h.cells", lambda c, i: F.when(clean(c) != "", clean(c))
+                        .otherwise(F.concat(F.lit("UNNAMED_"), i.cast("string"))))
     return first.select("doc_id", F.col("h.page_no").alias("h_page"), F.col("h.row_no").alias("h_row"),
                         F.coalesce(names, F.array()).alias("headers"))
 

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from niaga.functions.text import col_of, strip_ws
 
 
-def _unique(names: Sequence[str]) -> list[str]:
+def unique_names(names: Sequence[str]) -> list[str]:
     """Names with later repeats suffixed '_2', '_3', ... (skipping names already taken)."""
     taken: set[str] = set()
     out = []
@@ -52,7 +52,7 @@ def header_text(name: str, mode: str = "snake") -> str:
 
 def normalize_headers(df: DataFrame, mode: str = "snake") -> DataFrame:
     """All column names in one style (see :func:`header_text`); clashing names get suffixes."""
-    return df.toDF(*_unique([header_text(c, mode) or "column" for c in df.columns]))
+    return df.toDF(*unique_names([header_text(c, mode) or "column" for c in df.columns]))
 
 
 def map_columns(df: DataFrame, mapping: Mapping[str, str],

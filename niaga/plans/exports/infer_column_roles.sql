@@ -1,65 +1,30 @@
--- Per export file and role, the header most likely holding it, from keyword scores.
-WITH s AS (
-    SELECT file_name,
-        count(order_id) AS n_order_id, count(*) FILTER (WHERE order_id IS NOT NULL AND NOT regexp_matches(order_id, '^\s*[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?\s*$')) AS t_order_id,
-        count(invoice) AS n_invoice, count(*) FILTER (WHERE invoice IS NOT NULL AND NOT regexp_matches(invoice, '^\s*[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?\s*$')) AS t_invoice,
-        count(id) AS n_id, count(*) FILTER (WHERE id IS NOT NULL AND NOT regexp_matches(id, '^\s*[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?\s*$')) AS t_id,
-        count(product_name) AS n_product_name, count(*) FILTER (WHERE product_name IS NOT NULL AND NOT regexp_matches(product_name, '^\s*[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?\s*$')) AS t_product_name,
-        count(product) AS n_product, count(*) FILTER (WHERE product IS NOT NULL AND NOT regexp_matches(product, '^\s*[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?\s*$')) AS t_product,
-        count(name) AS n_name, count(*) FILTER (WHERE name IS NOT NULL AND NOT regexp_matches(name, '^\s*[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?\s*$')) AS t_name,
-        count(nama_produk) AS n_nama_produk, count(*) FILTER (WHERE nama_produk IS NOT NULL AND NOT regexp_matches(nama_produk, '^\s*[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?\s*$')) AS t_nama_produk,
-        count(kategori) AS n_kategori, count(*) FILTER (WHERE kategori IS NOT NULL AND NOT regexp_matches(kategori, '^\s*[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?\s*$')) AS t_kategori,
-        count(price) AS n_price, count(*) FILTER (WHERE price IS NOT NULL AND NOT regexp_matches(price, '^\s*[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?\s*$')) AS t_price,
-        count(total_price) AS n_total_price, count(*) FILTER (WHERE total_price IS NOT NULL AND NOT regexp_matches(total_price, '^\s*[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?\s*$')) AS t_total_price,
-        count(price_per_item) AS n_price_per_item, count(*) FILTER (WHERE price_per_item IS NOT NULL AND NOT regexp_matches(price_per_item, '^\s*[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?\s*$')) AS t_price_per_item,
-        count(harga) AS n_harga, count(*) FILTER (WHERE harga IS NOT NULL AND NOT regexp_matches(harga, '^\s*[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?\s*$')) AS t_harga,
-        count(quantity) AS n_quantity, count(*) FILTER (WHERE quantity IS NOT NULL AND NOT regexp_matches(quantity, '^\s*[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?\s*$')) AS t_quantity,
-        count(qty) AS n_qty, count(*) FILTER (WHERE qty IS NOT NULL AND NOT regexp_matches(qty, '^\s*[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?\s*$')) AS t_qty,
-        count(items_sold) AS n_items_sold, count(*) FILTER (WHERE items_sold IS NOT NULL AND NOT regexp_matches(items_sold, '^\s*[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?\s*$')) AS t_items_sold,
-        count(jumlah) AS n_jumlah, count(*) FILTER (WHERE jumlah IS NOT NULL AND NOT regexp_matches(jumlah, '^\s*[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?\s*$')) AS t_jumlah,
-        count(order_date) AS n_order_date, count(*) FILTER (WHERE order_date IS NOT NULL AND NOT regexp_matches(order_date, '^\s*[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?\s*$')) AS t_order_date,
-        count(date) AS n_date, count(*) FILTER (WHERE date IS NOT NULL AND NOT regexp_matches(date, '^\s*[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?\s*$')) AS t_date,
-        count(created_at) AS n_created_at, count(*) FILTER (WHERE created_at IS NOT NULL AND NOT regexp_matches(created_at, '^\s*[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?\s*$')) AS t_created_at,
-        count(tanggal) AS n_tanggal, count(*) FILTER (WHERE tanggal IS NOT NULL AND NOT regexp_matches(tanggal, '^\s*[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?\s*$')) AS t_tanggal,
-        count(biaya_admin) AS n_biaya_admin, count(*) FILTER (WHERE biaya_admin IS NOT NULL AND NOT regexp_matches(biaya_admin, '^\s*[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?\s*$')) AS t_biaya_admin
-    FROM export_rows GROUP BY file_name
-), h AS (
-    SELECT file_name, x.pos AS pos, x.header AS header, x.numeric AS numeric,
-           regexp_replace(lower(x.header), '[\s_]', '', 'g') AS norm
-    FROM s, unnest([
-            {'pos': 0, 'header': 'order_id', 'n': n_order_id, 'numeric': t_order_id = 0},
-            {'pos': 1, 'header': 'invoice', 'n': n_invoice, 'numeric': t_invoice = 0},
-            {'pos': 2, 'header': 'id', 'n': n_id, 'numeric': t_id = 0},
-            {'pos': 3, 'header': 'product_name', 'n': n_product_name, 'numeric': t_product_name = 0},
-            {'pos': 4, 'header': 'product', 'n': n_product, 'numeric': t_product = 0},
-            {'pos': 5, 'header': 'name', 'n': n_name, 'numeric': t_name = 0},
-            {'pos': 6, 'header': 'nama_produk', 'n': n_nama_produk, 'numeric': t_nama_produk = 0},
-            {'pos': 7, 'header': 'kategori', 'n': n_kategori, 'numeric': t_kategori = 0},
-            {'pos': 8, 'header': 'price', 'n': n_price, 'numeric': t_price = 0},
-            {'pos': 9, 'header': 'total_price', 'n': n_total_price, 'numeric': t_total_price = 0},
-            {'pos': 10, 'header': 'price_per_item', 'n': n_price_per_item, 'numeric': t_price_per_item = 0},
-            {'pos': 11, 'header': 'harga', 'n': n_harga, 'numeric': t_harga = 0},
-            {'pos': 12, 'header': 'quantity', 'n': n_quantity, 'numeric': t_quantity = 0},
-            {'pos': 13, 'header': 'qty', 'n': n_qty, 'numeric': t_qty = 0},
-            {'pos': 14, 'header': 'items_sold', 'n': n_items_sold, 'numeric': t_items_sold = 0},
-            {'pos': 15, 'header': 'jumlah', 'n': n_jumlah, 'numeric': t_jumlah = 0},
-            {'pos': 16, 'header': 'order_date', 'n': n_order_date, 'numeric': t_order_date = 0},
-            {'pos': 17, 'header': 'date', 'n': n_date, 'numeric': t_date = 0},
-            {'pos': 18, 'header': 'created_at', 'n': n_created_at, 'numeric': t_created_at = 0},
-            {'pos': 19, 'header': 'tanggal', 'n': n_tanggal, 'numeric': t_tanggal = 0},
-            {'pos': 20, 'header': 'biaya_admin', 'n': n_biaya_admin, 'numeric': t_biaya_admin = 0}
-        ]) AS t(x)
-    WHERE x.n > 0
-), r AS (
-    SELECT file_name, 'date' AS role, header, pos, CASE WHEN numeric THEN 0 ELSE greatest(CASE WHEN contains(norm, 'date') THEN 8 ELSE 0 END, CASE WHEN contains(norm, 'tanggal') THEN 14 ELSE 0 END, CASE WHEN contains(norm, 'createdat') THEN 18 ELSE 0 END, CASE WHEN contains(norm, 'datetime') THEN 16 ELSE 0 END, CASE WHEN contains(norm, 'time') THEN 8 ELSE 0 END) END AS score FROM h
-    UNION ALL
-    SELECT file_name, 'product' AS role, header, pos, greatest(CASE WHEN contains(norm, 'product') THEN 14 ELSE 0 END, CASE WHEN contains(norm, 'productname') THEN 22 ELSE 0 END, CASE WHEN contains(norm, 'nama') THEN 8 ELSE 0 END, CASE WHEN contains(norm, 'barang') THEN 12 ELSE 0 END, CASE WHEN contains(norm, 'item') THEN 8 ELSE 0 END) AS score FROM h
-    UNION ALL
-    SELECT file_name, 'price' AS role, header, pos, greatest(CASE WHEN contains(norm, 'price') THEN 10 ELSE 0 END, CASE WHEN contains(norm, 'harga') THEN 10 ELSE 0 END, CASE WHEN contains(norm, 'unitprice') THEN 18 ELSE 0 END) AS score FROM h
-    UNION ALL
-    SELECT file_name, 'quantity' AS role, header, pos, greatest(CASE WHEN contains(norm, 'quantity') THEN 16 ELSE 0 END, CASE WHEN contains(norm, 'qty') THEN 6 ELSE 0 END, CASE WHEN contains(norm, 'jumlah') THEN 12 ELSE 0 END, CASE WHEN contains(norm, 'terjual') THEN 14 ELSE 0 END) AS score FROM h
-    UNION ALL
-    SELECT file_name, 'revenue' AS role, header, pos, greatest(CASE WHEN contains(norm, 'revenue') THEN 14 ELSE 0 END, CASE WHEN contains(norm, 'totalrevenue') THEN 24 ELSE 0 END, CASE WHEN contains(norm, 'total') THEN 10 ELSE 0 END, CASE WHEN contains(norm, 'amount') THEN 12 ELSE 0 END, CASE WHEN contains(norm, 'gmv') THEN 6 ELSE 0 END, CASE WHEN contains(norm, 'pembayaran') THEN 20 ELSE 0 END) AS score FROM h
+-- Per export file and role, the header most likely holding it, from header words and cell values.
+WITH cells AS (
+    SELECT file_name, header, lower(regexp_replace(v, '^\s+|\s+$', '', 'g')) AS v
+    FROM (UNPIVOT (SELECT * EXCLUDE (row_id, line_no) FROM export_rows)
+          ON COLUMNS(* EXCLUDE (file_name)) INTO NAME header VALUE v)
+), headers AS (
+    SELECT file_name, header, count(*) AS filled,
+           count(*) FILTER (WHERE regexp_full_match(v, '\d{4}-\d{1,2}-\d{1,2}.*|\d{1,2}[/-]\d{1,2}[/-]\d{2,4}.*|\d{1,2} [a-z]{3} \d{4}|\d{9,10}')) AS dates,
+           count(*) FILTER (WHERE regexp_full_match(v, '(rp|idr)?\s*\d[\d.,]*\s*(k|pcs)?')) AS amounts
+    FROM cells WHERE v NOT IN ('', '-', 'nan', 'n/a')
+    GROUP BY file_name, header
+), words(role, word) AS (
+    VALUES ('date', 'date'), ('date', 'created'), ('date', 'tanggal'),
+           ('product', 'product'), ('product', 'produk'), ('product', 'name'), ('product', 'nama'),
+           ('price', 'price'), ('price', 'harga'),
+           ('quantity', 'quantity'), ('quantity', 'qty'), ('quantity', 'sold'), ('quantity', 'jumlah'),
+           ('revenue', 'total'), ('revenue', 'revenue')
+), scored AS (
+    SELECT file_name, role, header, 2 * max(length(word)) AS score
+    FROM headers JOIN words ON list_contains(string_split(header, '_'), word)
+    WHERE CASE role WHEN 'date' THEN 2 * dates >= filled
+                    WHEN 'product' THEN 2 * dates < filled AND 2 * amounts < filled
+                    ELSE 2 * amounts >= filled END
+    GROUP BY file_name, role, header
+), columns AS (
+    SELECT column_name AS header, column_index AS pos FROM duckdb_columns() WHERE table_name = 'export_rows'
 )
-SELECT file_name, role, arg_max(header, (score, -pos)) AS header, max(score) AS score, 'keywords' AS decided_by
-FROM r WHERE score > 0 GROUP BY file_name, role
+SELECT file_name, role, header, score, 'keywords' AS decided_by
+FROM scored JOIN columns USING (header)
+QUALIFY row_number() OVER (PARTITION BY file_name, role ORDER BY score DESC, pos) = 1

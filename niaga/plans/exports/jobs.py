@@ -157,57 +157,62 @@ def export_plausibility(spark: SparkSession, base: str) -> DataFrame:
     return plausibility(export_rows(spark, base))
 
 
-# Header keywords per canonical role, as normalised header text (lower case, no spaces or '_').
-ROLE_KEYWORDS = {
-    "date": ["date", "tanggal", "createdat", "datetime", "time"],
-    "product": ["product", "productname", "nama", "barang", "item"],
-    "price": ["price", "harga", "unitprice"],
-    "quantity": ["quantity", "qty", "jumlah", "terjual"],
-    "revenue": ["revenue", "totalrevenue", "total", "amount", "gmv", "pembayaran"],
+# Words in the headers of the known export formats that tell a column's role.
+ROLE_WORDS = {
+    "date": ["date", "created", "tanggal"],
+    "product": ["product", "produk", "name", "nama"],
+    "price": ["price", "harga"],
+    "quantity": ["quantity", "qty", "sold", "jumlah"],
+    "revenue": ["total", "revenue"],
 }
-NUMBER_PATTERN = r"^\s*[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?\s*$"
+DATE_CELL = r"^(\d{4}-\d{1,2}-\d{1,2}.*|\d{1,2}[/-]\d{1,2}[/-]\d{2,4}.*|\d{1,2} [a-z]{3} \d{4}|\d{9,10})$"
+AMOUNT_CELL = r"^(rp|idr)?\s*\d[\d.,]*\s*(k|pcs)?$"
 
 
 def column_roles(rows: DataFrame, columns: list[str], manual: dict[str, str] | None = None) -> DataFrame:
-    """Per file and role, the header that most likely holds it, from keyword scores.
+    """Per file and role, the header that most likely holds it, from header words and cell values.
 
     A file's headers are the columns with a value in at least one of its lines.
-    A header scores twice the length of the longest role keyword contained in
-    its normalised name; the best score wins, ties going to the earlier
-    header. Date roles skip headers whose values are all numbers. ``manual``
-    maps a role to a header and wins whenever the file has that header.
+    A header scores twice the length of the longest word of the role in its
+    name; the best score wins, ties going to the earlier header. The cells must
+    fit as well: at least half of the filled ones look like dates for a date
+    and like amounts for a price, quantity or revenue, while a product is
+    mostly neither. ``manual`` maps a role to a header and wins whenever the
+    file has that header.
     """
     manual = manual or {}
-    stats = rows.groupBy("file_name").agg(
-        *[F.count(F.col(c)).alias(f"n_{c}") for c in columns],
-        *[F.count_if(F.col(c).isNotNull() & ~F.col(c).rlike(NUMBER_PATTERN)).alias(f"t_{c}") for c in columns],
-    )
-    per_header = stats.select("file_name", F.explode(F.array(*[
-        F.struct(F.lit(i).alias("pos"), F.lit(c).alias("header"), F.col(f"n_{c}").alias("values"),
-                 (F.col(f"t_{c}") == 0).alias("numeric")) for i, c in enumerate(columns)])).alias("h")
-    ).select("file_name", "h.*").filter(F.col("values") > 0)
-    norm = F.regexp_replace(F.lower(F.col("header")), r"[\s_]", "")
-    role_rows = []
-    for role, words in ROLE_KEYWORDS.items():
-        score = F.greatest(*[F.when(norm.contains(w), F.lit(2 * len(w))).otherwise(F.lit(0)) for w in words]) \
-            if len(words) > 1 else F.when(norm.contains(words[0]), F.lit(2 * len(words[0]))).otherwise(F.lit(0))
-        if role == "date":
-            score = F.when(F.col("numeric"), F.lit(0)).otherwise(score)
-        role_rows.append(per_header.select("file_name", F.lit(role).alias("role"), "header", "pos",
-                                           score.alias("score"),
-                                           (F.col("header") == F.lit(manual.get(role))).alias("manual")))
-    scored = role_rows[0]
-    for r in role_rows[1:]:
-        scored = scored.unionByName(r)
+    cells = rows.select("file_name", F.explode(F.array(*[
+        F.struct(F.lit(i).alias("pos"), F.lit(c).alias("header"), F.col(c).alias("cell"))
+        for i, c in enumerate(columns)])).alias("c")).select("file_name", "c.*").filter(F.col("cell").isNotNull())
+    cells = cells.withColumn("cell", F.lower(X.cell("cell")))
+    half = F.count("cell") / 2
+    headers = cells.groupBy("file_name", "pos", "header").agg(
+        (F.count("cell") > 0).alias("filled"),
+        (F.count_if(F.col("cell").rlike(DATE_CELL)) >= half).alias("dates"),
+        (F.count_if(F.col("cell").rlike(AMOUNT_CELL)) >= half).alias("amounts"))
+
+    def candidate(role: str, words: list[str]):
+        fits = {"date": F.col("dates"), "product": ~F.col("dates") & ~F.col("amounts")}.get(role, F.col("amounts"))
+        found = F.array_intersect(F.split(F.lower("header"), r"[\s_]+"), F.array(*[F.lit(w) for w in words]))
+        score = 2 * F.array_max(F.transform(found, F.length))
+        return F.struct(
+            F.lit(role).alias("role"), (F.col("header") == F.lit(manual.get(role, ""))).alias("manual"),
+            F.when(F.col("filled") & fits, F.coalesce(score, F.lit(0))).otherwise(0).alias("score"))
+
+    scored = headers.select("file_name", "pos", "header", F.inline(F.array(
+        *[candidate(role, words) for role, words in ROLE_WORDS.items()])))
     best = scored.filter((F.col("score") > 0) | F.col("manual")).groupBy("file_name", "role").agg(
-        F.max(F.struct(F.col("manual"), F.col("score"), (-F.col("pos")).alias("p"), F.col("header"))).alias("b"))
+        F.max(F.struct("manual", "score", (-F.col("pos")).alias("p"), "header")).alias("b"))
     return best.select("file_name", "role", F.col("b.header").alias("header"), F.col("b.score").alias("score"),
                        F.when(F.col("b.manual"), "manual").otherwise("keywords").alias("decided_by"))
 
 
-def infer_column_roles(spark: SparkSession, base: str) -> DataFrame:
-    """Which header of each export file holds the date, product, price, quantity and revenue."""
-    return column_roles(export_rows(spark, base), DATA_COLUMNS)
+def infer_column_roles(spark: SparkSession, base: str, manual: dict[str, str] | None = None) -> DataFrame:
+    """Which header of each export file holds the date, product, price, quantity and revenue.
+
+    ``manual`` fixes the header of a role for the files that have it.
+    """
+    return column_roles(export_rows(spark, base), DATA_COLUMNS, manual)
 
 
 def seller_report_tables(rows: DataFrame, client: str = "client") -> dict[str, DataFrame]:

@@ -31,10 +31,10 @@ def run_lead_intake(spark: SparkSession, raw: DataFrame, store: str) -> dict:
     """Screen raw lead rows and store the outcome; returns the run report as a dict.
 
     Rejected rows go to ``quarantine`` with their reasons; accepted rows whose
-    email is not stored yet are appended to ``leads``; one report row with the
-    counts is appended to ``reports``; finally ``mark`` is replaced by the
-    latest submission time seen, which a scheduler can use to read only newer
-    rows next time.
+    email (or response id, when they have none) is not stored yet are appended
+    to ``leads``; one report row with the counts is appended to ``reports``;
+    finally the latest submission time seen is added to ``mark``, which a
+    scheduler can use to read only newer rows next time.
     """
     run_id = uuid.uuid4().hex
     started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
@@ -47,8 +47,10 @@ def run_lead_intake(spark: SparkSession, raw: DataFrame, store: str) -> dict:
     stored = read_if_exists(spark, f"{store}/leads")
     fresh = accepted
     if stored is not None:
-        known = stored.select(F.lower("email").alias("_k")).filter(F.col("_k").isNotNull()).distinct()
-        fresh = accepted.join(known, F.lower(accepted["email"]) == known["_k"], "left_anti")
+        # A lead without an email is known by its response id.
+        key = F.coalesce(F.lower("email"), F.concat(F.lit("response "), F.col("response_id").cast("string")))
+        known = stored.select(key.alias("_k")).distinct()
+        fresh = accepted.withColumn("_k", key).join(known, "_k", "left_anti").drop("_k")
     fresh.write.mode("append").parquet(f"{store}/leads")
 
     counts = screened.agg(
@@ -61,7 +63,7 @@ def run_lead_intake(spark: SparkSession, raw: DataFrame, store: str) -> dict:
     spark.createDataFrame([report]).write.mode("append").parquet(f"{store}/reports")
     if counts["latest"] is not None:
         spark.createDataFrame([(counts["latest"], run_id)], "mark timestamp_ntz, run_id string") \
-            .write.mode("overwrite").parquet(f"{store}/mark")
+            .write.mode("append").parquet(f"{store}/mark")
     return report
 
 
@@ -89,7 +91,10 @@ def sync_contacts(spark: SparkSession, raw: DataFrame, store: str) -> int:
 
 
 def read_mark(spark: SparkSession, store: str) -> dt.datetime | None:
-    """The stored mark, or None before the first successful run."""
+    """The latest stored mark, or None before the first successful run.
+
+    Marks are only ever added, so a run that fails while writing one leaves the earlier mark in place.
+    """
     table = read_if_exists(spark, f"{store}/mark")
     return None if table is None else table.agg(F.max("mark")).first()[0]
 
@@ -107,5 +112,5 @@ def run_since_mark(spark: SparkSession, raw: DataFrame, store: str, now: dt.date
     found = rows.agg(F.count(F.lit(1)).alias("n"), F.max("new_mark").alias("m")).first()
     if found["n"]:
         spark.createDataFrame([(found["m"], run_id)], "mark timestamp_ntz, run_id string") \
-            .write.mode("overwrite").parquet(f"{store}/mark")
+            .write.mode("append").parquet(f"{store}/mark")
     return found["n"]

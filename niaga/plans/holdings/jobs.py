@@ -21,9 +21,10 @@ HOLDING_HEADERS = [
 def holdings_table_stitch(spark: SparkSession, base: str) -> DataFrame:
     """Every record row of each report under its document's header row."""
     stitched = H.stitch(read_table(spark, base, "holding_cells"))
-    by_name = F.map_from_arrays("headers", "values")
+    # By position: a report may repeat a header, and then its first column counts.
+    value = lambda header: F.get("values", F.array_position("headers", F.lit(header)).cast("int") - 1)
     return stitched.select("doc_id", "page_no", "row_no",
-                           *[F.try_element_at(by_name, F.lit(h)).alias(c) for h, c in HOLDING_HEADERS])
+                           *[value(h).alias(c) for h, c in HOLDING_HEADERS])
 
 
 def holdings_monitor(spark: SparkSession, base: str) -> DataFrame:

@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from niaga.operators.schema import unique_names
+
 MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
@@ -61,7 +63,7 @@ def workbook_rows(data: bytes, sheet: str | None = None) -> tuple[str, list[tupl
 
     Shared and inline strings are resolved; missing cells are None; numbers
     and date serials stay as their stored text. Blank headers become
-    ``UNNAMED_<i>``; rows with no value are skipped.
+    ``UNNAMED_<i>`` and repeated ones get a suffix; rows with no value are skipped.
     """
     with zipfile.ZipFile(io.BytesIO(data)) as z:
         shared = []
@@ -87,7 +89,7 @@ def workbook_rows(data: bytes, sheet: str | None = None) -> tuple[str, list[tupl
         return name, []
     header_row = grid[0][1]
     width = max([k + 1 for _, vals in grid for k in vals] or [0])
-    header = [(header_row.get(i) or "").strip() or f"UNNAMED_{i}" for i in range(width)]
+    header = unique_names([(header_row.get(i) or "").strip() or f"UNNAMED_{i}" for i in range(width)])
     rows = []
     for row_no, vals in grid[1:]:
         if not any((v or "").strip() for v in vals.values()):

@@ -60,6 +60,23 @@ def test_column_roles_manual_override(spark):
     assert forced["revenue"] == ("qty", "manual")
 
 
+def test_column_roles_of_every_export_format(spark):
+    formats = {
+        "a.csv": ["order_id", "product_name", "price", "quantity", "order_date"],
+        "b.csv": ["invoice", "product", "total_price", "qty", "date"],
+        "c.csv": ["id", "name", "price_per_item", "items_sold", "created_at"],
+        "d.csv": ["invoice", "nama_produk", "harga", "jumlah", "tanggal"],
+    }
+    # The third file writes its dates as Unix seconds.
+    values = {f: ["17", "Kaos", "Rp 50.000", "2 pcs", "1718000000" if f == "c.csv" else "23/06/2024"] for f in formats}
+    lines = [(i, f, i, dict(zip(headers, values[f]))) for i, (f, headers) in enumerate(formats.items())]
+    lines.append((9, "d.csv", 9, {"harga": "-", "jumlah": "x", "tanggal": "", "kategori": "Baju", "biaya_admin": "500"}))
+    got = {(r.file_name, r.role): r.header for r in J.column_roles(rows(spark, lines), J.DATA_COLUMNS).collect()}
+    want = {(f, role): header for f, headers in formats.items()
+            for role, header in zip(["product", "price", "quantity", "date"], headers[1:])}
+    assert got == {**want, ("b.csv", "revenue"): "total_price"}
+
+
 def test_merge_writes_only_when_every_file_passes(spark, tmp_path):
     import pytest
 

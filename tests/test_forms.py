@@ -103,6 +103,15 @@ def test_lead_intake_run_appends_only_new_emails(spark, tmp_path):
     assert runs.read_mark(spark, store) == dt.datetime(2024, 3, 3, 10, 0)
 
 
+def test_leads_without_an_email_are_stored_once(spark, tmp_path):
+    rows = [{"response_id": i, "submitted_at": "01/03/2024 10:00:00", "full_name": name, "phone": "081234567890"}
+            for i, name in [(1, "Ani"), (2, "Budi")]]
+    store = str(tmp_path / "leads")
+    assert runs.run_lead_intake(spark, form_rows(spark, rows[:1]), store)["appended"] == 1
+    assert runs.run_lead_intake(spark, form_rows(spark, rows), store)["appended"] == 1
+    assert runs.run_lead_intake(spark, form_rows(spark, rows), store)["appended"] == 0
+
+
 def test_contact_sync_versions(spark, tmp_path):
     store = str(tmp_path / "crm")
     rows = [{"response_id": 1, "submitted_at": "05/01/2024 08:00:00", "full_name": " Rudi   Hartono ",

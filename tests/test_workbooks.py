@@ -73,3 +73,10 @@ def test_tags_and_lines(spark):
     out = df.select(flatten_lines("text").alias("t"), normalize_tags("tags").alias("g")).collect()
     assert out[0].t == "a b c" and out[0].g == ["life", "love", "love"]
     assert out[1].t == "" and out[1].g == []
+
+
+def test_repeated_headers_keep_both_columns(spark, tmp_path):
+    write_xlsx(tmp_path / "toko.xlsx", "Sheet1",
+               [[("A", "inline", "Harga"), ("B", "inline", "Harga")], [("A", "n", "1"), ("B", "n", "2")]], [])
+    cells = read_workbooks(spark, str(tmp_path)).first().cells
+    assert cells == {"Harga": "1", "Harga_2": "2"}
