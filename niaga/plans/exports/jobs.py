@@ -226,14 +226,14 @@ def seller_report_tables(rows: DataFrame, client: str = "client") -> dict[str, D
         "client": F.lit(client), "source": X.source_of("file_name"), "day": F.col("order_date"),
         "month": F.trunc("order_date", "month"), "sku_key": F.upper(F.col("product")),
     })
-    periods = []
-    for grain, period in [("day", F.col("day")), ("week", F.date_trunc("week", "day").cast("date")),
-                          ("month", F.col("month"))]:
-        periods.append(lines.groupBy(F.lit(grain).alias("grain"), period.alias("period"), "source").agg(
-            F.sum("revenue").cast("decimal(38,4)").alias("gmv"), F.count_distinct("order_id").alias("orders"),
-            F.sum("quantity").alias("units")))
-    metrics = periods[0].unionByName(periods[1]).unionByName(periods[2]).withColumn(
-        "aov", (F.col("gmv") / F.when(F.col("orders") > 0, F.col("orders"))).cast("decimal(38,4)"))
+    # Every line counts in its day, week and month, so that the lines are parsed and de-duplicated once.
+    periods = {"day": F.col("day"), "week": F.date_trunc("week", "day").cast("date"), "month": F.col("month")}
+    stacked = lines.select("source", "order_id", "revenue", "quantity", F.inline(F.array(*[
+        F.struct(F.lit(grain).alias("grain"), period.alias("period")) for grain, period in periods.items()])))
+    metrics = stacked.groupBy("grain", "period", "source").agg(
+        F.sum("revenue").cast("decimal(38,4)").alias("gmv"), F.count_distinct("order_id").alias("orders"),
+        F.sum("quantity").alias("units"),
+    ).withColumn("aov", (F.col("gmv") / F.when(F.col("orders") > 0, F.col("orders"))).cast("decimal(38,4)"))
     products = lines.groupBy("product").agg(F.sum("revenue").cast("decimal(38,4)").alias("revenue"),
                                             F.sum("quantity").alias("quantity"))
     daily = lines.groupBy("day").agg(F.sum("revenue").cast("decimal(38,4)").alias("revenue"))

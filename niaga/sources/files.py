@@ -100,11 +100,6 @@ def _file_headers(spark: SparkSession, folder: str, pattern: str, encoding: str)
     return {unquote(r.path): r.header.lstrip(BOM) for r in firsts.collect()}
 
 
-# Most per-split offset rows broadcast to every task; one row per input split
-# (128 MB by default), so this covers far more than 100 TB of input.
-MAX_BROADCAST_SPLITS = 2_000_000
-
-
 def with_line_numbers(df: DataFrame, file_col: str = "file_path", name: str = "line_no") -> DataFrame:
     """Number the rows of each file 1, 2, ... in file order, without sorting a whole file in one task.
 
@@ -112,9 +107,10 @@ def with_line_numbers(df: DataFrame, file_col: str = "file_path", name: str = "l
     ``monotonically_increasing_id`` is consecutive inside a task, so a row's
     place in its split is its id minus the split's smallest id. A small table
     of per-split counts (one row per split) gives each split its offset
-    within the file. It is written to the session's shared folder and, when
-    its row count is within :data:`MAX_BROADCAST_SPLITS`, broadcast, so the
-    rows are numbered without shuffling them.
+    within the file. It is written to the session's shared folder, so Spark
+    knows its size and broadcasts it while it is below
+    ``spark.sql.autoBroadcastJoinThreshold``; then the rows are numbered
+    without shuffling them.
     """
     from niaga.session import run_dir
 
@@ -125,10 +121,7 @@ def with_line_numbers(df: DataFrame, file_col: str = "file_path", name: str = "l
     offsets = splits.withColumn("_offset", F.coalesce(F.sum("_rows").over(before), F.lit(0)))
     path = run_dir(spark, "line-offsets")
     offsets.select(file_col, "_block", "_first", "_offset").write.parquet(path)
-    small = spark.read.parquet(path)
-    if small.count() <= MAX_BROADCAST_SPLITS:
-        small = F.broadcast(small)
-    out = tagged.join(small, [file_col, "_block"])
+    out = tagged.join(spark.read.parquet(path), [file_col, "_block"])
     out = out.withColumn(name, F.col("_offset") + F.col("_pos") - F.col("_first") + 1)
     return out.drop("_block", "_pos", "_first", "_offset")
 
