@@ -76,48 +76,49 @@ def _words(text: Column) -> Column:
     return F.split(F.lower(text), r"[^\p{L}]+")
 
 
-def _between(words: Column) -> Column:
-    """Each word with a hash of its two neighbours."""
-    return F.transform(words, lambda w, i: F.struct(
-        w.alias("term"), F.xxhash64(F.get(words, i - 1), F.get(words, i + 1)).alias("context")))
+def _entities(text: str, reach: int) -> list[dict[str, str]]:
+    """Each different value that the patterns find, with the text around all its places."""
+    around: dict[str, list[str]] = {}
+    for kind, a, b in personal_spans(text):
+        around.setdefault(f"{kind}:{text[a:b].lower()}", []).append(_around(text, a, b, reach))
+    return [{"value": value, "around": " \n ".join(parts)} for value, parts in around.items()]
 
 
-def disclosing_terms(docs: DataFrame, least_contexts: int = 3, threshold: float = 0.9, reach: int = 40,
+def disclosing_terms(docs: DataFrame, least_contexts: int = 3, threshold: float = 0.9, reach: int = 60,
                      broadcast_rows: int = 100_000) -> DataFrame | None:
     """(doc_id, terms): the disclosing words in each document that has any; None if the corpus has none.
 
-    A word that stands near an entity in several documents, between at least
-    ``least_contexts`` different pairs of neighbours, is a candidate, unless one pair makes
-    up most of them: then copies of one text repeat it. It discloses the
+    A word near an entity in at least ``least_contexts`` different texts (copies of a text
+    count once) is a candidate, also when a fixed signature holds both. It discloses the
     entity when their mutual information reaches ``threshold`` of the entity's own
     information, counted over all documents.
     """
     seen = per_text("entity array<struct<value: string, around: string>>", lambda: lambda texts: [[
-        [{"value": f"{kind}:{text[a:b].lower()}", "around": _around(text, a, b, reach)} for kind, a, b in personal_spans(text)]
-        if text else [] for text in texts]])
-    entities = docs.select("doc_id", F.explode(seen(F.col("text"))["entity"]).alias("e")).select("doc_id", "e.*")
-    near = staged(entities.select("doc_id", "value", _words(F.col("around")).alias("words")), "privacy")
-    pairs = near.select("doc_id", "value", F.explode(_between(F.col("words"))).alias("t")).select("doc_id", "value", "t.*") \
-        .where(F.length("term") > 2).groupBy("value", "term", "doc_id").agg(F.min("context").alias("context")) \
-        .groupBy("value", "term", "context").agg(F.count("*").alias("docs")) \
-        .groupBy("value", "term").agg(F.count("*").alias("contexts"), F.max("docs").alias("same"), F.sum("docs").alias("together")) \
-        .where((F.col("contexts") >= least_contexts) & (2 * F.col("same") <= F.col("together")))
-    candidates = staged(pairs.join(near.groupBy("value").agg(F.countDistinct("doc_id").alias("entity_docs")), "value"), "privacy")
+        _entities(text, reach) if text else [] for text in texts]])
+    entities = docs.select(F.xxhash64("text").alias("whole"), F.explode(seen(F.col("text"))["entity"]).alias("e"))
+    near = staged(entities.select("whole", "e.value", F.array_distinct(_words(F.col("e.around"))).alias("words")), "privacy")
+    pairs = near.select("whole", "value", F.explode("words").alias("term")).where(F.length("term") > 2) \
+        .groupBy("value", "term", "whole").agg(F.count("*").alias("docs")) \
+        .groupBy("value", "term").agg(F.count("*").alias("contexts"), F.sum("docs").alias("together")) \
+        .where(F.col("contexts") >= least_contexts)
+    candidates = staged(pairs.join(near.groupBy("value").agg(F.count("*").alias("entity_docs")), "value"), "privacy")
     if candidates.isEmpty():
         return None
 
-    def beside(df: DataFrame) -> DataFrame:
-        return F.broadcast(df) if df.count() <= broadcast_rows else df
-
+    # Words are counted before they meet the candidates, so that join grows with the vocabulary, not with the text.
     words = docs.select("doc_id", F.explode(F.array_distinct(_words(F.col("text")))).alias("term"))
-    places = staged(words.join(beside(candidates.select("term").distinct()), "term"), "privacy")
-    counts = places.groupBy("term").agg(F.countDistinct("doc_id").alias("term_docs"))
+    counts = words.groupBy("term").agg(F.count("*").alias("term_docs"))
     total = F.lit(float(docs.count()))
     shared = F.log(F.col("together") * total / (F.col("entity_docs") * F.col("term_docs")))
-    disclosing = candidates.join(counts, "term").where(shared >= threshold * F.log(total / F.col("entity_docs"))) \
-        .where(F.col("entity_docs") < total).select("term").distinct()
-    found = staged(places.join(disclosing, "term").groupBy("doc_id").agg(F.collect_set("term").alias("terms")), "privacy")
-    return None if found.isEmpty() else beside(found)
+    disclosing = staged(candidates.join(counts, "term").where(shared >= threshold * F.log(total / F.col("entity_docs")))
+                        .where(F.col("entity_docs") < total).select("term").distinct(), "privacy")
+    if disclosing.isEmpty():
+        return None
+
+    def beside(df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if df.count() <= broadcast_rows else df
+
+    return beside(staged(words.join(beside(disclosing), "term").groupBy("doc_id").agg(F.collect_set("term").alias("terms")), "privacy"))
 
 
 def _sanitised(texts: list, terms: list | None) -> list:

@@ -108,6 +108,17 @@ def test_personal_data_and_the_words_that_disclose_it(spark):
     assert found[5].text is None and found[6].text == "" and found[9].spans == []
 
 
+def test_names_in_a_fixed_signature_are_found_under_different_texts(spark):
+    # Names and addresses are made up for the test.
+    texts = made_up_texts(200)
+    rows = [(i, f"{t} Best regards, Maria Gonzalez, mg@x.com") for i, t in enumerate(texts[:50])]
+    rows += [(i, f"{t} Best regards") for i, t in enumerate(texts[50:], 50)]
+    rows += [(i, "Copies of one notice by Quorbin, q@x.com") for i in range(200, 230)]
+    found = {r.doc_id: r.privacy.text for r in sanitise(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(found[i] == f"{texts[i]} Best regards, <TERM> <TERM>, <EMAIL>" for i in range(50))
+    assert found[60] == rows[60][1] and found[200] == "Copies of one notice by Quorbin, <EMAIL>"
+
+
 def test_long_runs_without_an_address_take_linear_time():
     assert personal_spans("a" * 300_000 + "@" + "1" * 300_000) == []
 
