@@ -2,9 +2,10 @@
 
 Each document is measured once. Mergeable quantile sketches (KLL) then describe
 how every measure is spread within a (language, source) group, and a document
-fails when a measure lies far above what is usual in its group. Sketches of small
-groups are merged into that of the language, and those of small languages into
-that of the whole corpus, so every limit rests on enough documents.
+fails when a measure lies far above what is usual in its group. The sketches also
+give one of each language and one of the corpus, in which large sources weigh no
+more than others. These stand in for small groups, and bound the limits of all
+groups from above, so a source full of faults does not make them usual.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from niaga.llm.texts import free_name, per_text
+from niaga.session import staged
 
 SYMBOLS = b"#*$%&|<>"
 SPACES = b" \t\n\r\x0b\x0c"
@@ -22,6 +24,7 @@ SPACES = b" \t\n\r\x0b\x0c"
 #: Measure → the least limit it can get. Below that, a value is never a fault, however uniform its group is.
 FLOORS = {"symbol_share": 0.05, "repeated_line_share": 0.3, "repeated_word_share": 0.3, "capital_share": 0.3,
           "word_length": 5.0}
+POINTS = 100  # values that stand for a group in the sketches of its language and the corpus
 
 
 def _repeated_words(words: list[bytes]) -> int:
@@ -74,26 +77,39 @@ def group_limits(measured: DataFrame, m: Column, spread: float = 6.0, least_docs
 
     A limit is the 75th percentile plus ``spread`` times its distance from the median,
     and at least the measure's floor. Groups of fewer than ``least_docs`` documents use
-    the merged sketches of their language, and small languages those of all documents.
+    the sketches of their language, and small languages those of all documents. No limit
+    lies above the one that these sketches give with twice the spread, which leaves sources
+    room to differ; only the length of words is not held against other languages.
     """
     names = list(FLOORS)
     values = measured.select(F.col("lang").alias("lang"), F.col("source").alias("source"),
                              *[v.alias(k) for k, v in _shares(m).items()])
-    groups = values.groupBy("lang", "source").agg(
-        F.count(F.lit(1)).alias("docs"), *[F.kll_sketch_agg_double(k).alias(k) for k in names])
+    groups = staged(values.groupBy("lang", "source").agg(
+        F.count(F.lit(1)).alias("docs"), *[F.kll_sketch_agg_double(k).alias(k) for k in names]), "quality_rules")
 
-    def merged(over: DataFrame, name: str) -> list[Column]:
-        return [F.sum("docs").alias(f"{name}_docs"), *[F.kll_merge_agg_double(k).alias(f"{name}_{k}") for k in names]]
+    # Up to POINTS evenly spaced values stand for a group, whatever its size.
+    ranks = F.array(*[F.lit((i + 0.5) / POINTS) for i in range(POINTS)])
+    size = F.least(F.col("docs"), F.lit(POINTS))
 
-    by_lang = groups.groupBy("lang").agg(*merged(groups, "lang")).withColumnRenamed("lang", "of_lang")
-    overall = groups.agg(*merged(groups, "all"))
+    def chosen(k: str) -> Column:
+        return F.filter(F.kll_sketch_get_quantile_double(F.col(k), ranks),
+                        lambda _, i: F.floor((i + 1) * size / POINTS) > F.floor(i * size / POINTS))
+
+    points = groups.select("lang", F.inline(F.arrays_zip(*[chosen(k).alias(k) for k in names])).alias(*names))
+    by_lang = points.groupBy("lang").agg(*[F.kll_sketch_agg_double(k).alias(f"lang_{k}") for k in names]) \
+        .join(groups.groupBy(F.col("lang").alias("of_lang")).agg(F.sum("docs").alias("lang_docs")), F.col("lang").eqNullSafe(F.col("of_lang"))).drop("lang")
+    overall = points.agg(*[F.kll_sketch_agg_double(k).alias(f"all_{k}") for k in names])
     known = groups.join(by_lang, F.col("lang").eqNullSafe(F.col("of_lang"))).join(F.broadcast(overall))  # one row
 
-    def limit(k: str) -> Column:
-        sketch = (F.when(F.col("docs") >= least_docs, F.col(k))
-                  .when(F.col("lang_docs") >= least_docs, F.col(f"lang_{k}")).otherwise(F.col(f"all_{k}")))
+    def upper(sketch: Column, times: float) -> Column:
         mid, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.5, 0.75))
-        return F.greatest(F.lit(FLOORS[k]), high + spread * (high - mid)).alias(k)
+        return high + times * (high - mid)
+
+    def limit(k: str) -> Column:
+        wide = F.when(F.col("lang_docs") >= least_docs, F.col(f"lang_{k}")).otherwise(F.col(f"all_{k}"))
+        bounds = [upper(wide, 2 * spread)] + ([upper(F.col(f"all_{k}"), 2 * spread)] if k != "word_length" else [])
+        own = upper(F.when(F.col("docs") >= least_docs, F.col(k)).otherwise(wide), spread)
+        return F.greatest(F.lit(FLOORS[k]), F.least(own, *bounds)).alias(k)
 
     return known.select("lang", "source", *[limit(k) for k in names])
 

@@ -134,6 +134,16 @@ def test_quality_rules_keep_plain_text(spark):
     assert all(v.verdict.kept for i, v in verdicts.items() if i < 900 and not v.verdict.base_failed)
 
 
+def test_a_source_full_of_faults_does_not_set_its_own_limit(spark):
+    # Texts are made up; 30 % of the largest source is full of symbols.
+    rows = [(i, t.replace(" ", "$# ") + "$#" if i < 300 else t, "xx", "bad" if i < 1000 else f"s{i // 300}")
+            for i, t in enumerate(made_up_texts(2200, words=3000))]
+    measured = spark.createDataFrame(rows, DOCS).withColumn("m", measure(F.col("text")))
+    verdicts = {r.doc_id: r.verdict for r in judge(measured, "m").collect()}
+    assert all("symbol_share" in verdicts[i].failed for i in range(300))
+    assert not any("symbol_share" in verdicts[i].failed for i in range(300, 2200))
+
+
 def test_similar_documents_match_all_pairs(docs):
     sets = {}
     for r in docs.collect():
