@@ -9,6 +9,10 @@ There, an enhanced suffix array lists the suffixes of the surroundings in order,
 the common prefix of each two neighbours. One scan with a stack visits its tree of
 common-prefix intervals. An interval whose suffixes are not all preceded by the
 same byte is a maximal repeat; all its occurrences but the earliest are repeats.
+
+An anchor with very many different surroundings, such as a header line above ever new
+text, would fill the memory of its task. Its surroundings are taken apart into windows
+instead, which are spread over all tasks by their digests.
 """
 
 from __future__ import annotations
@@ -141,6 +145,17 @@ def _compare(regions: list[tuple], length: int) -> list[tuple]:
     return found
 
 
+def _repeated_windows(regions: DataFrame, length: int) -> DataFrame:
+    """(doc_id, start, end) of the windows in regions (doc_id, start, region) that occur earlier in another place."""
+    at = F.explode(F.sequence(F.lit(0), F.octet_length("region") - length)).alias("at")
+    windows = regions.repartition("doc_id", "start").select("doc_id", "start", "region", at).select(
+        "doc_id", (F.col("start") + F.col("at")).alias("start"),
+        F.unhex(F.md5(F.substring("region", F.col("at") + 1, F.lit(length)))).alias("window"))
+    place = F.struct("doc_id", "start")
+    earliest = windows.groupBy("window").agg(F.min(place).alias("earliest"), F.count("*").alias("times")).where("times > 1")
+    return windows.join(earliest, "window").where(place != F.col("earliest")).select("doc_id", "start", (F.col("start") + length).alias("end"))
+
+
 def repeated_passages(docs: DataFrame, length: int = 100, batch_regions: int = 2000) -> DataFrame:
     """(doc_id, spans): byte ranges of each text that are covered by earlier occurrences.
 
@@ -170,13 +185,16 @@ def repeated_passages(docs: DataFrame, length: int = 100, batch_regions: int = 2
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ready: list[tuple] = []  # different regions of anchors that have several
-        key, seen = None, {}
+        key, seen, crowded = None, {}, False
         found: list[tuple] = []
+        apart: list[tuple] = []  # regions of anchors that have too many different ones to compare here
 
         def rows() -> pa.RecordBatch:
-            columns = list(zip(*found)) or [(), (), ()]
+            columns = list(zip(*[(*f, None) for f in found], *[(doc_id, start, None, raw) for doc_id, start, raw in apart])) or [()] * 4
             found.clear()
-            return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["doc_id", "start", "end"])
+            apart.clear()
+            types = [pa.int64()] * 3 + [pa.binary()]
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["doc_id", "start", "end", "region"])
 
         def close() -> None:
             if len(seen) > 1:
@@ -187,13 +205,20 @@ def repeated_passages(docs: DataFrame, length: int = 100, batch_regions: int = 2
             for k, doc_id, start, region in zip(*[batch.column(c).to_pylist() for c in ("key", "doc_id", "start", "region")]):
                 if k != key:
                     close()
-                    key = k
+                    key, crowded = k, False
                     if len(ready) >= batch_regions:
                         found += _compare(ready, length)
                         ready = []
+                if crowded:
+                    apart.append((doc_id, start, region))
+                    continue
                 # Rows come in order of age, so a region seen before is a repeat as a whole.
                 if seen.setdefault(region, (doc_id, start)) != (doc_id, start):
                     found.append((doc_id, start, start + len(region)))
+                elif len(seen) > batch_regions:
+                    apart.extend((*place, raw) for raw, place in seen.items())
+                    seen.clear()
+                    crowded = True
             yield rows()
         close()
         if ready:
@@ -205,8 +230,11 @@ def repeated_passages(docs: DataFrame, length: int = 100, batch_regions: int = 2
     wanted = staged(recurring.groupBy("doc_id").agg(F.collect_set("key").alias("keys")), "repeats")
     regions = docs.join(wanted, "doc_id").select("doc_id", F.explode(per_text(
         "regions array<struct<key: long, start: long, region: binary>>", surroundings, columns=2)(F.col("text"), F.col("keys"))["regions"]).alias("r"))
-    spans = regions.select("doc_id", "r.*").repartition("key").sortWithinPartitions("key", "doc_id", "start") \
-        .mapInArrow(compare, "doc_id long, start long, end long")
+    compared = staged(regions.select("doc_id", "r.*").repartition("key").sortWithinPartitions("key", "doc_id", "start")
+                      .mapInArrow(compare, "doc_id long, start long, end long, region binary"), "repeats")
+    spans, apart = compared.where("region is null").drop("region"), compared.where("region is not null").drop("end")
+    if not apart.isEmpty():
+        spans = spans.unionByName(_repeated_windows(apart, length))
     return staged(spans.groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans")), "repeats")
 
 

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from niaga.llm import repeats
 from niaga.llm.chat import example_digests, format_examples, trained_text
 from niaga.llm.components import connected_components
 from niaga.llm.decontamination import benchmark_hits, decontaminate, words_of
@@ -16,7 +17,7 @@ from niaga.llm.packing import best_fit, pack_documents
 from niaga.llm.privacy import personal_spans, sanitise
 from niaga.llm.quality_model import quality_model, score_quality
 from niaga.llm.quality_rules import judge, measure
-from niaga.llm.repeats import remove_repeats
+from niaga.llm.repeats import remove_repeats, repeated_passages
 from niaga.llm.similar import similar_documents
 from niaga.llm.token_files import decode_values, encode_values, read_token_files, write_token_files
 from niaga.llm.tokens import WITH_SPACE, WITHOUT_SPACE, TextEncoder, tokenizer_file
@@ -223,3 +224,24 @@ def test_repeated_passages_match_a_search_for_every_string(docs):
                 gone[i:i + 100] = b"\1" * 100
             seen.add(raw[i:i + 100])
         assert bytes(found[row.doc_id].unique.kept) == bytes(c for c, g in zip(raw, gone) if not g)
+
+
+def test_a_header_above_many_texts_is_never_compared_at_once(spark, monkeypatch):
+    header = "0123456789 one header line above all of the texts, and it goes on for almost a hundred bytes: "
+    texts = [header + t for t in made_up_texts(300, seed=5)]
+    texts += [max(texts, key=len), texts[8][:130] + " other end", "new start " + texts[9]] + [header * 2 + t for t in made_up_texts(5, seed=6)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+
+    def covered(batch_regions: int) -> dict:
+        return {r.doc_id: {i for s in r.spans for i in range(s.start, s.end)} for r in repeated_passages(rows, batch_regions=batch_regions).collect()}
+
+    whole = covered(2000)
+    assert {300, 301, 302} <= set(whole)
+    compare = repeats._compare
+
+    def small(regions: list, length: int) -> list:
+        assert len(regions) <= 40
+        return compare(regions, length)
+
+    monkeypatch.setattr(repeats, "_compare", small)
+    assert covered(20) == whole
