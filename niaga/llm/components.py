@@ -9,9 +9,9 @@ from niaga.session import staged
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """(member, component) for every node of links (a, b) between two different integers.
+    """(member, component) for every node of links (a, b) between two different integers, but the least of each component.
 
-    The component is named by its least node. In each round every node passes the least
+    The component is named by that least node. In each round every node passes the least
     node it knows to its neighbours: first to the larger ones, then to the smaller
     ones. This halves the depth of the graph about every round, until each node is
     linked to the least node of its component alone.

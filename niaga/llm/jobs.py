@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from niaga.llm.decontamination import benchmark_hits
+from niaga.llm.fingerprints import fingerprint_components
 from niaga.llm.language import identify_languages, language_model
 from niaga.llm.packing import pack_documents
 from niaga.llm.privacy import KINDS, sanitise
@@ -107,3 +108,9 @@ def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
         F.aggregate(runs, F.lit(0).cast("long"), lambda a, b: a + b).alias("n_removed"),
         F.size(runs).cast("long").alias("n_spans"), F.sha2(unique["kept"], 256).alias("kept_sha256"))
+
+
+def fingerprint_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """SimHash fingerprint of each document and the component of near-copies it belongs to."""
+    found = fingerprint_components(read_table(spark, folder, "documents"))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
