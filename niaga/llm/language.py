@@ -10,7 +10,6 @@ Training runs in numpy by backpropagation through time on a bounded sample.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,7 +21,6 @@ from niaga.llm.texts import per_text
 
 UNKNOWN = "und"
 LONGEST = 32  # bytes read in one go; longer words are read in parts
-LETTER = re.compile(r"[^\W\d_]")
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -166,7 +164,7 @@ class DocumentReader:
     def read(self, texts: list, group_chars: int = 1_000_000) -> list:
         found: list[tuple[str, float]] = []
         for group in _groups(texts, group_chars):
-            split = [_parts(t.lower().encode()) if t and LETTER.search(t) else [] for t in group]
+            split = [_parts(t.lower().encode()) if t and any(map(str.isalpha, t)) else [] for t in group]
             new = {w for words in split for w in words if w not in self.known}
             if len(self.known) + len(new) <= self.keep:
                 self._learn(new)  # many words at once are read much faster

@@ -76,7 +76,7 @@ def best_fit(lengths: list[int], capacity: int) -> list[tuple[int, int]]:
 
 
 def pack_documents(docs: DataFrame, window: int = 2048, end_id: int = 1, tokenizer: str | None = None,
-                   block_tokens: int = 1 << 21, keep_words: int = 1_000_000) -> DataFrame:
+                   block_tokens: int = 1 << 21, keep_words: int = 1_000_000, controls: bool = True) -> DataFrame:
     """Pieces of all documents with their place in sequences of at most ``window`` ids.
 
     Needs columns doc_id and text; others are ignored. A null or empty text is the
@@ -84,7 +84,8 @@ def pack_documents(docs: DataFrame, window: int = 2048, end_id: int = 1, tokeniz
     piece: doc_id, start (ids of the document before it), length, tokens (its ids
     as little-endian unsigned 32-bit), doc_tokens, sequence_id and offset. Sequence
     ids are unique but not consecutive. A Python worker remembers the ids of ``keep_words``
-    words, at about 150 bytes each.
+    words, at about 150 bytes each. With ``controls``, a control string of the tokenizer in a text becomes
+    its single id; turn it off for texts that must not hold controls.
     """
     path = tokenizer or tokenizer_file("byte_bpe_50k.json")
     id_type = docs.schema["doc_id"].dataType.simpleString()
@@ -92,7 +93,7 @@ def pack_documents(docs: DataFrame, window: int = 2048, end_id: int = 1, tokeniz
     names = ("doc_id", "start", "length", "tokens", "doc_tokens", "sequence_id", "offset")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = text_encoder(path, WITH_SPACE, keep=keep_words).encode
+        encode = text_encoder(path, WITH_SPACE, keep=keep_words, controls=controls).encode
         next_id = TaskContext.get().partitionId() << 36
         rest: list[tuple] = []
         held = 0

@@ -52,7 +52,7 @@ def _emails(text: str) -> list[tuple[int, int]]:
 def personal_spans(text: str) -> list[tuple[str, int, int]]:
     """(kind, start, end) of the values that the patterns find, by kind, then start."""
     found = [("email", a, b) for a, b in _emails(text)]
-    found += [("ip", *m.span()) for m in IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+    found += [("ip", *m.span()) for m in IP.finditer(text) if all(len(p) <= 3 and int(p or 0) <= 255 for p in (p.lstrip("0") for p in m[0].split(".")))]
     for m in CARD.finditer(text):
         digits = NOT_DIGIT.sub("", m[0]) if m.end() - m.start() >= 13 else ""
         if 13 <= len(digits) <= 19 and _luhn(digits):

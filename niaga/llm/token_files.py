@@ -65,11 +65,12 @@ def _ranked(tokens: DataFrame, vocabulary: int, dtype: str) -> np.ndarray:
 
 
 def write_token_files(docs: DataFrame, path: str, end_id: int = 2, tokenizer: str | None = None,
-                      block_tokens: int = 1 << 20) -> None:
+                      block_tokens: int = 1 << 20, controls: bool = True) -> None:
     """Tokenise all documents (doc_id, text) and write them to ``path``/blocks, and the id of each rank to ``path``/ranks.
 
     Every document ends with ``end_id``; null and empty texts are that id alone. Null
     doc_ids come first; repeated doc_ids are kept, ordered by their ids. Other columns are ignored.
+    With ``controls``, a control string of the tokenizer in a text becomes its single id.
     """
     tokenizer = tokenizer or tokenizer_file("word_bpe_49k.json")
     vocabulary = Tokenizer.from_file(tokenizer).get_vocab_size()
@@ -77,7 +78,7 @@ def write_token_files(docs: DataFrame, path: str, end_id: int = 2, tokenizer: st
     dtype = f"<u{width}"
     end = np.array([end_id], dtype).tobytes()
     encoded = per_text("ids binary", lambda: lambda texts: [[
-        ids + end for ids in text_encoder(tokenizer, WITHOUT_SPACE, width, lower=True).encode(texts)]])
+        ids + end for ids in text_encoder(tokenizer, WITHOUT_SPACE, width, lower=True, controls=controls).encode(texts)]])
     tokens = staged(docs.select("doc_id", encoded(F.col("text"))["ids"].alias("ids")), "token_files")
     ranked = _ranked(tokens, vocabulary, dtype)
     rank = np.empty(vocabulary, "<u4")

@@ -39,16 +39,20 @@ class TextEncoder:
 
     The tokenizer must be a byte-level BPE. Words of Latin letters alone need none of its
     normalising and splitting, so a copy without these steps encodes them; ``lower`` says
-    that the tokenizer ignores case.
+    that the tokenizer ignores case. With ``controls``, a control string in a text becomes
+    its single id, as in a plain call of the tokenizer; without, it is ordinary text.
     """
 
-    def __init__(self, path: str, pieces: re.Pattern, width: int = 4, lower: bool = False, keep: int = 1_000_000) -> None:
+    def __init__(self, path: str, pieces: re.Pattern, width: int = 4, lower: bool = False, keep: int = 1_000_000, controls: bool = True) -> None:
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # control strings in a text are ordinary text
+        self.tokenizer.encode_special_tokens = True  # controls are cut out of the text before
+        self.controls = {t.content: i for i, t in self.tokenizer.get_added_tokens_decoder().items()} if controls else {}
+        self.cuts = re.compile(f"({'|'.join(map(re.escape, self.controls))})")
         self.plain = Tokenizer(self.tokenizer.model)
         self.plain.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.pieces, self.dtype, self.lower, self.keep = pieces, f"<u{width}", lower, keep
-        self.known: dict[str, bytes] = {}
+        # Ids by piece of text, and those of controls by number.
+        self.known: dict[str | int, bytes] = {i: np.array([i], self.dtype).tobytes() for i in self.controls.values()}
 
     def _store(self, tokenizer: Tokenizer, pieces: list[str]) -> None:
         for piece, found in zip(pieces, tokenizer.encode_batch_fast(pieces, add_special_tokens=False)):
@@ -59,25 +63,31 @@ class TextEncoder:
         self._store(self.plain, words)
         self._store(self.tokenizer, list(pieces.difference(words)))
 
+    def _pieces(self, text: str) -> list[str | int]:
+        for control in self.controls:
+            if control in text:
+                parts = self.cuts.split(text)  # every second one is a control
+                return [p for i, part in enumerate(parts) for p in ([self.controls[part]] if i % 2 else self._pieces(part))]
+        if not self.lower:
+            return self.pieces.findall(text)
+        if "\u0130" in text or "\u03a3" in text:  # their lower case depends on the tokenizer
+            return [p.lower() if PLAIN.fullmatch(p) else p for p in self.pieces.findall(text)]
+        return self.pieces.findall(text.lower())
+
     def encode(self, texts: Iterable[str | None], group_chars: int = 1_000_000) -> Iterator[bytes]:
         """The ids of each text in turn; null counts as empty."""
-        group: list[list[str]] = []
+        group: list[list[str | int]] = []
         chars = 0
         for text in texts:
             text = text or ""
             chars += len(text)
-            if not self.lower:
-                group.append(self.pieces.findall(text))
-            elif "\u0130" in text or "\u03a3" in text:  # their lower case depends on the tokenizer
-                group.append([p.lower() if PLAIN.fullmatch(p) else p for p in self.pieces.findall(text)])
-            else:
-                group.append(self.pieces.findall(text.lower()))
+            group.append(self._pieces(text))
             if chars >= group_chars:
                 yield from self._encode_group(group)
                 group, chars = [], 0
         yield from self._encode_group(group)
 
-    def _encode_group(self, group: list[list[str]]) -> Iterator[bytes]:
+    def _encode_group(self, group: list[list[str | int]]) -> Iterator[bytes]:
         known = self.known
         found = [list(map(known.get, parts)) for parts in group]
         new = set().union(*[parts for parts, ids in zip(group, found) if None in ids]).difference(known)
@@ -93,11 +103,12 @@ class TextEncoder:
 _encoders: dict[tuple, TextEncoder] = {}
 
 
-def text_encoder(path: str, pieces: re.Pattern, width: int = 4, lower: bool = False, keep: int = 1_000_000) -> TextEncoder:
+def text_encoder(path: str, pieces: re.Pattern, width: int = 4, lower: bool = False, keep: int = 1_000_000,
+                 controls: bool = True) -> TextEncoder:
     """The encoder of this Python process for a tokenizer file; workers keep it between tasks."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task on each core
-    key = (path, pieces.pattern, width, lower, keep)
+    key = (path, pieces.pattern, width, lower, keep, controls)
     if key not in _encoders:
         _encoders.clear()
-        _encoders[key] = TextEncoder(path, pieces, width, lower, keep)
+        _encoders[key] = TextEncoder(path, pieces, width, lower, keep, controls)
     return _encoders[key]

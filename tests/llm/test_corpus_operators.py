@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from niaga.llm import repeats
 from niaga.llm.chat import example_digests, format_examples, trained_text
@@ -51,6 +52,21 @@ def test_encoder_agrees_with_the_tokenizer_on_odd_characters():
         assert list(encoder.encode(texts)) == wanted
 
 
+def test_controls_become_one_id_as_in_a_plain_call():
+    texts = ["<|endoftext|>", "a  <|endoftext|> b<|endoftext|>", "A <|ENDOFTEXT|> <|startoftext|>c", "<|endoftext", "İ<|endoftext|>Σ  "]
+    for name, pieces, lower in (("byte_bpe_50k.json", WITH_SPACE, False), ("word_bpe_49k.json", WITHOUT_SPACE, True)):
+        plain = Tokenizer.from_file(tokenizer_file(name))
+        for controls in (True, False):
+            plain.encode_special_tokens = not controls
+            wanted = [np.array(plain.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+            assert list(TextEncoder(tokenizer_file(name), pieces, lower=lower, controls=controls).encode(texts * 2)) == wanted * 2
+
+
+def test_dotted_numbers_with_long_parts():
+    assert personal_spans("1." + "0" * 5000 + ".1.1") == [("ip", 0, 5006)]
+    assert personal_spans("1." + "9" * 5000 + ".1.1 256.1.1.1 000.0.0.0255") == [("ip", 5017, 5029)]
+
+
 def test_best_fit_takes_the_tightest_window():
     assert best_fit([7, 6, 4, 3], 10) == [(0, 0), (1, 0), (1, 6), (0, 7)]
 
