@@ -71,6 +71,19 @@ def money_sum(c: Column | str) -> Column:
     return F.coalesce(F.sum(col_of(c)), F.lit(0)).cast(MONEY_SUM)
 
 
+def percent(part: Column, whole: Column, digits: int = 2) -> Column:
+    """100 × part ÷ whole, rounded half-up once from the exact quotient, as a double.
+
+    A decimal division alone cuts the quotient after a few digits, and rounding that again
+    may round twice. ``whole`` must not be 0.
+    """
+    unit = 10 ** digits
+    size, of = F.abs(part.cast(MONEY_SUM)), F.abs(whole.cast(MONEY_SUM))
+    doubled = size * (200 * unit) + of
+    steps = (doubled - doubled % (of * 2)) / (of * 2)
+    return F.when((part < 0) != (whole < 0), -steps).otherwise(steps).cast("double") / unit
+
+
 def round_half_up(c: Column, digits: int = 2) -> Column:
     """Round half-up once at the end, as a double."""
     return F.round(c, digits).cast("double")

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from niaga.functions import contacts as K
+from niaga.functions.keys import percent
 from niaga.functions.text import FORM_EMPTY_MARKERS, blank_to_null, col_of, is_empty_value, strip_ws
 from niaga.operators.common import attach
 from niaga.operators.versions import latest_per_key
@@ -55,7 +56,7 @@ def completeness(df: DataFrame, required: Sequence[str] = REQUIRED_FIELDS,
     checked = sum((F.when(cond, 1).otherwise(0) for _, cond in req), F.lit(0)) + len(rec)
     filled = checked - F.size(missing_req) - F.size(missing_rec)
     pct = F.when(checked == 0, F.lit(100.0)).otherwise(
-        F.round(F.lit(100).cast("decimal(20,4)") * filled / checked, 1).cast("double"))
+        percent(filled, checked, 1))
     status = F.when(F.size(missing_req) > 0, "error").when(F.size(missing_rec) > 0, "warning").otherwise("valid")
     return df.withColumns({
         "missing_required": F.array_join(missing_req, ","),
@@ -76,7 +77,7 @@ def fill_rates(df: DataFrame, fields: Sequence[str], markers: Sequence[str] = FO
     return out.withColumns({
         "missing": F.col("total") - F.col("filled"),
         "fill_rate": F.when(F.col("total") == 0, F.lit(0.0)).otherwise(
-            F.round(F.lit(100).cast("decimal(20,4)") * F.col("filled") / F.col("total"), 2).cast("double")),
+            percent(F.col("filled"), F.col("total"))),
     }).select("field", "total", "filled", "missing", "fill_rate")
 
 
@@ -101,7 +102,7 @@ def format_report(df: DataFrame, checks: dict[str, Column]) -> DataFrame:
     return out.withColumns({
         "invalid": F.col("total") - F.col("valid"),
         "valid_pct": F.when(F.col("total") == 0, F.lit(0.0)).otherwise(
-            F.round(F.lit(100).cast("decimal(20,4)") * F.col("valid") / F.col("total"), 2).cast("double")),
+            percent(F.col("valid"), F.col("total"))),
     }).select("field", "total", "valid", "invalid", "valid_pct")
 
 

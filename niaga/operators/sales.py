@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from niaga.functions.keys import MONEY_SUM, line_revenue, money_sum, platform_key, sku_key, status_key
+from niaga.functions.keys import MONEY_SUM, line_revenue, money_sum, percent, platform_key, sku_key, status_key
 from niaga.functions.text import col_of, strip_ws, word_title
 from niaga.operators.common import attach
 
@@ -108,7 +108,7 @@ def dimension_breakdown(lines: DataFrame, dim: str, name: str, by: Sequence[str]
     totals = per.groupBy(*by).agg(F.sum("revenue").alias("_total"))
     joined = attach(per, totals, by)
     share = F.when(F.col("_total") <= 0, F.lit(0.0)).otherwise(
-        F.round(F.col("revenue") * 100 / F.col("_total"), 2).cast("double"))
+        percent(F.col("revenue"), F.col("_total")))
     return joined.withColumn("share_pct", share).drop("_total")
 
 
