@@ -49,6 +49,13 @@ def strict_amount_ok(c: Column | str) -> Column:
     return F.coalesce(amount_text(F.regexp_replace(col_of(c), r"^\s+|\s+$", "")).rlike(r"^[0-9]+k?$"), F.lit(False))
 
 
+def strict_amount(c: Column | str) -> Column:
+    """The amount of a cell that :func:`strict_amount_ok` accepts, as decimal(38,4); null for any other text or one too long."""
+    t = amount_text(c)
+    thousands = F.when(t.endswith("k"), 1000).otherwise(1)
+    return F.when(t.rlike(r"^[0-9]+k?$"), F.try_multiply(F.rtrim(t, F.lit("k")).try_cast("decimal(38,4)"), thousands)).try_cast("decimal(38,4)")
+
+
 def _ymd(y: Column, m: Column, d: Column) -> Column:
     return F.try_make_timestamp_ntz(y.cast("int"), m.cast("int"), d.cast("int"), F.lit(0), F.lit(0), F.lit(0)).cast("date")
 

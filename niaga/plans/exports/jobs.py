@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from niaga.functions import exports as X
+from niaga.operators.records import Field, load_records, store_records
 from niaga.sources.tables import read_table
 
 DATA_COLUMNS = ["order_id", "invoice", "id", "product_name", "product", "name", "nama_produk", "kategori", "price",
@@ -26,6 +27,31 @@ def export_rows(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "export_rows")
 
 
+#: The sales table that export lines are loaded into.
+SALES_FIELDS = [
+    Field("order_id", sources=X.ORDER_KEY_COLUMNS, missing="missing_order_id"),
+    Field("product", sources=X.PRODUCT_COLUMNS),
+    Field("amount", "decimal(38,4)", X.AMOUNT_COLUMNS, read=X.strict_amount, default=0, bad="bad_amount"),
+    Field("quantity", "bigint", X.QUANTITY_COLUMNS, read=X.strict_amount, default=1, bad="bad_quantity"),
+    Field("sale_date", "date", X.DATE_COLUMNS, read=X.export_date, missing="missing_date", bad="bad_date"),
+]
+
+
+def _loaded_lines(rows: DataFrame) -> DataFrame:
+    return load_records(rows, SALES_FIELDS, ["row_id", "file_name"], X.cell, skip_without=DATA_COLUMNS)
+
+
+def export_schema_load(spark: SparkSession, base: str) -> DataFrame:
+    """Every export line in the declared sales schema, with all reasons why a line does not fit."""
+    records = _loaded_lines(export_rows(spark, base))
+    return records.select(*[c for c in records.columns if c != "reasons"], (F.col("reasons") == "").alias("is_valid"), "reasons")
+
+
+def write_schema_load(spark: SparkSession, base: str, store: str) -> dict[str, int]:
+    """Load the export lines into ``store``: valid ones as table sales, the others as quarantine; returns both counts."""
+    return store_records(_loaded_lines(export_rows(spark, base)), store, "sales")
+
+
 def canonical_lines(rows: DataFrame) -> DataFrame:
     """Canonical sales lines with parsed amount, quantity, fee and date; only valid lines are kept.
 

@@ -16,7 +16,10 @@ from pyspark.sql import functions as F
 from niaga.functions import contacts as K
 from niaga.functions.text import col_of, strip_ws
 from niaga.operators import forms as FM
+from niaga.operators.records import Field, load_records, store_records
 from niaga.operators.versions import flag_first_use
+from niaga.plans.forms.runs import append_leads, stored_leads
+from niaga.session import run_dir
 from niaga.sources.tables import read_table
 
 FORM_FIELDS = ["submitted_at", "full_name", "email", "phone", "city", "customer_type", "company", "nik",
@@ -182,3 +185,32 @@ def submission_time_checks(spark: SparkSession, base: str) -> DataFrame:
     checked = form_responses(spark, base).select("response_id", "submitted_at",
                                                  datetime_check("submitted_at").alias("c"))
     return checked.select("response_id", "submitted_at", "c.is_valid", "c.normalized", "c.reason")
+
+
+#: The lead table that form responses are loaded into.
+LEAD_FIELDS = [
+    Field("name", sources=["full_name"], missing="missing_name", longest=500, too_long="long_name"),
+    Field("customer_type", recode={"individu": "Individu", "perorangan": "Individu", "perusahaan": "Perusahaan", "company": "Perusahaan"}),
+    Field("address", sources=["company", "city", "postal_code"], joined_by=", "),
+    Field("subscribed", "boolean", ["subscribe"], read=K.yes_no),
+    Field("budget", "decimal(38,4)", read=K.indonesian_amount),
+    Field("submitted_at", "timestamp_ntz", read=FM.form_time, missing="bad_time", bad="bad_time"),
+]
+
+
+def lead_record_load(spark: SparkSession, base: str) -> DataFrame:
+    """Form responses as typed lead records, with the reasons why a response can't be used as a lead."""
+    return load_records(form_responses(spark, base), LEAD_FIELDS, ["response_id"]).select(
+        "response_id", "submitted_at", "name", "customer_type", "address", "subscribed", "budget", "reasons")
+
+
+def write_lead_records(spark: SparkSession, base: str, store: str) -> dict[str, int]:
+    """Load the form responses into ``store``: usable ones as table leads, the others as quarantine; returns both counts."""
+    return store_records(lead_record_load(spark, base), store, "leads")
+
+
+def lead_store_append(spark: SparkSession, base: str) -> DataFrame:
+    """The lead store after appending all responses, month by month, to an empty one."""
+    store = run_dir(spark, "lead_store_append")
+    append_leads(spark, form_responses(spark, base), store)
+    return stored_leads(spark, store).select("response_id", "month", "email")
