@@ -60,6 +60,30 @@ def running_totals(df: DataFrame, order: Sequence[Column | str], sums: Sequence[
     return out.drop(*drop)
 
 
+def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str], previous: str = "previous") -> DataFrame:
+    """Rows that have a predecessor of the same ``keys`` in ``order``, with its ``values`` as the struct ``previous``.
+
+    ``keys`` and ``order`` together must be a total order without null keys. The rows are dealt
+    into ranges of it, so one key with very many rows spreads over tasks; each range
+    hands its last row on to the next one.
+    """
+    spark = df.sparkSession
+    shared_dir(spark)
+    cols = _sort_cols([*keys, *order])
+    ranged = df.repartitionByRange(*cols).withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
+    row = F.struct(*keys, *values)
+    in_order = Window.partitionBy("_pid").orderBy(*cols)
+    # One row per range: its last row, seen by the next range that has rows.
+    lasts = ranged.groupBy("_pid").agg(F.max_by(row, F.struct(*keys, *order)).alias("_last"))
+    handed = lasts.select("_pid", F.lag("_last").over(Window.orderBy("_pid")).alias("_handed"))
+    found = ranged.withColumn("_before", F.lag(row).over(in_order)).join(F.broadcast(handed), "_pid") \
+        .withColumn("_before", F.coalesce("_before", "_handed"))
+    same = F.lit(True)
+    for k in keys:
+        same = same & (F.col(f"_before.{k}") == F.col(k))
+    return found.filter(same).withColumn(previous, F.struct(*[F.col(f"_before.{v}") for v in values])).drop("_pid", "_before", "_handed")
+
+
 def global_rank(df: DataFrame, order: Sequence[Column | str], rank_col: str = "rank") -> DataFrame:
     """1-based position of every row in ``order`` (a total order)."""
     return running_totals(df, order, (), rank_col)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from niaga.operators import payloads as P
+from niaga.operators.ranking import with_previous
 from niaga.sources.tables import read_table
 
 LISTING_COLUMNS = ["payload_id", "run_id", "platform", "product_id", "product_name", "price", "stock",
@@ -18,6 +19,17 @@ def listing_collector_run(spark: SparkSession, base: str) -> DataFrame:
         .select(*LISTING_COLUMNS)
 
 
+def listing_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Price, stock and units sold of each accepted listing against the last time the same product was collected."""
+    accepted = P.listings(read_table(spark, base, "listing_payloads")).filter(F.col("reject_reason").isNull()) \
+        .select("payload_id", "platform", F.col("product_id").cast("string").alias("product_id"), "fetched_at", "price", "stock", "total_sold")
+    found = with_previous(accepted, ["platform", "product_id"], ["fetched_at", "payload_id"], ["payload_id", "price", "stock", "total_sold"])
+    return found.select(
+        "payload_id", "platform", "product_id", F.col("previous.payload_id").alias("previous_payload_id"), "price",
+        F.col("previous.price").alias("previous_price"), (F.col("stock") - F.col("previous.stock")).alias("stock_change"),
+        (F.col("total_sold") - F.col("previous.total_sold")).alias("sold_change"))
+
+
 def market_summary(spark: SparkSession, base: str) -> DataFrame:
     """Per collection run: listings, estimated turnover and listings per grade."""
     accepted = P.listings(read_table(spark, base, "listing_payloads")).filter(F.col("reject_reason").isNull())
