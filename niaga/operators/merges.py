@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,13 +23,17 @@ def enrich_with_products(sales: DataFrame, products: DataFrame, key: str | Seque
 
     ``key`` is one column or several. Count the rows without a product with
     ``count_if(~has_product)``; product rows repeating a key multiply the
-    sales rows, as a left join does.
+    sales rows, as a left join does. Sales without a key match nothing; they are
+    spread over all tasks by a hash of the row, as they may be many.
     """
     keys = [key] if isinstance(key, str) else list(key)
     extra = [c for c in products.columns if c not in keys and c not in sales.columns]
     right = products.select(*[col_of(k) for k in keys], *[col_of(c) for c in extra]) \
-        .withColumn("has_product", F.lit(True))
-    out = sales.join(right, keys, "left")
+        .withColumns({"has_product": F.lit(True), "_spread": F.lit(0).cast("bigint")})
+    plain = [c for c, kind in sales.dtypes if not kind.startswith(("map", "array", "struct"))]
+    no_key = reduce(Column.__or__, [col_of(k).isNull() for k in keys])
+    spread = F.when(no_key, F.xxhash64(*plain)).otherwise(F.lit(0).cast("bigint"))
+    out = sales.withColumn("_spread", spread).join(right, [*keys, "_spread"], "left").drop("_spread")
     return out.withColumn("has_product", F.coalesce(F.col("has_product"), F.lit(False)))
 
 
