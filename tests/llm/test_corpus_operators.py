@@ -211,7 +211,7 @@ def test_languages_are_told_apart_on_held_out_texts(spark):
     rows = [(i, " ".join("".join(rng.choices(kinds[k], k=2)) for _ in range(12)), k, "s") for i in range(300) for k in kinds]
     texts = spark.createDataFrame(rows, DOCS)
     found = identify_languages(texts.where("doc_id >= 200").unionByName(
-        spark.createDataFrame([(900, None, None, None), (901, "12 !", None, None)], DOCS)), language_model(texts.where("doc_id < 200"))).collect()
+        spark.createDataFrame([(900, None, None, None), (901, "12 ! ½ ²", None, None)], DOCS)), language_model(texts.where("doc_id < 200"))).collect()
     assert all(r.language.lang == (r.lang or "und") for r in found)
 
 
