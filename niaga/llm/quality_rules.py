@@ -1,11 +1,14 @@
 """Rule-based quality filtering with limits that adapt to each language and source.
 
 Each document is measured once. Mergeable quantile sketches (KLL) then describe
-how every measure is spread within a (language, source) group, and a document
-fails when a measure lies far above what is usual in its group. The sketches also
-give one of each language and one of the corpus, in which large sources weigh no
-more than others. These stand in for small groups, and bound the limits of all
-groups from above, so a source full of faults does not make them usual.
+how every measure is spread within a (language, source) group. Faulty documents
+stand apart from the others, so their values begin after a jump in the upper half
+of a sketch; the limit lies in the middle of that jump. There are no fixed cutoffs.
+
+A group is also held to the limits of its language and of the corpus. Their sketches
+are merged from the groups', and large sources weigh no more than others in them. So
+a source full of faults does not make them usual, and a group too small to show a
+jump of its own still has limits.
 """
 
 from __future__ import annotations
@@ -21,9 +24,10 @@ from niaga.session import staged
 SYMBOLS = b"#*$%&|<>"
 SPACES = b" \t\n\r\x0b\x0c"
 
-#: Measure → the least limit it can get. Below that, a value is never a fault, however uniform its group is.
-FLOORS = {"symbol_share": 0.05, "repeated_line_share": 0.3, "repeated_word_share": 0.3, "capital_share": 0.3,
-          "word_length": 5.0}
+#: Shares of a text that are comparable between languages; the length of words is not.
+SHARES = ("symbol_share", "repeated_line_share", "repeated_word_share", "capital_share")
+MEASURES = (*SHARES, "word_length")
+RANKS = [0.5 + i / 800 for i in range(401)]  # where a sketch is read: its upper half
 POINTS = 100  # values that stand for a group in the sketches of its language and the corpus
 
 
@@ -72,20 +76,38 @@ def _shares(m: Column) -> dict[str, Column]:
     }
 
 
-def group_limits(measured: DataFrame, m: Column, spread: float = 6.0, least_docs: int = 200) -> DataFrame:
-    """One row per (language, source) with the upper limit of every measure.
+def first_jump(sketch: Column, steepness: float = 5.0, least_values: int = 5) -> Column:
+    """Middle of the lowest gap in the upper half of a sketch that sets its tail apart; null if there is none.
 
-    A limit is the 75th percentile plus ``spread`` times its distance from the median,
-    and at least the measure's floor. Groups of fewer than ``least_docs`` documents use
-    the sketches of their language, and small languages those of all documents. No limit
-    lies above the one that these sketches give with twice the spread, which leaves sources
-    room to differ; only the length of words is not held against other languages.
+    Such a gap is wider than all the range from the median up to it, and over ``steepness``
+    times the mean step between the different values beyond it, of which there are at least
+    ``least_values``. Single strays and evenly thinning tails are therefore no jump.
+    """
+    def jump(values: Column) -> Column:
+        last = F.size(values) - 1
+
+        def middle(i: Column) -> Column:
+            below, above = F.get(values, i), F.get(values, i + 1)
+            apart = (above - below > below - F.get(values, F.lit(0))) \
+                & ((above - below) * (last - i - 1) > steepness * (F.get(values, last) - above))
+            return F.when(apart, (below + above) / 2)
+        places = F.when(last >= least_values, F.sequence(F.lit(0), last - least_values))
+        return F.get(F.array_compact(F.transform(places, middle)), F.lit(0))
+
+    read = F.when(F.kll_sketch_get_n_double(sketch) > 0, F.kll_sketch_get_quantile_double(sketch, F.array(*map(F.lit, RANKS))))
+    return F.get(F.transform(F.array(F.array_sort(F.array_distinct(read))), jump), F.lit(0))  # reads the sketch once
+
+
+def group_limits(measured: DataFrame, m: Column) -> DataFrame:
+    """One row per (language, source) with the upper limit of every measure, null where nothing stands apart.
+
+    The limit is the lowest of those that the sketches of the group, its language and all
+    documents give; the length of words is not held against other languages.
     """
-    names = list(FLOORS)
     values = measured.select(F.col("lang").alias("lang"), F.col("source").alias("source"),
                              *[v.alias(k) for k, v in _shares(m).items()])
     groups = staged(values.groupBy("lang", "source").agg(
-        F.count(F.lit(1)).alias("docs"), *[F.kll_sketch_agg_double(k).alias(k) for k in names]), "quality_rules")
+        F.count(F.lit(1)).alias("docs"), *[F.kll_sketch_agg_double(k).alias(k) for k in MEASURES]), "quality_rules")
 
     # Up to POINTS evenly spaced values stand for a group, whatever its size.
     ranks = F.array(*[F.lit((i + 0.5) / POINTS) for i in range(POINTS)])
@@ -95,37 +117,29 @@ def group_limits(measured: DataFrame, m: Column, spread: float = 6.0, least_docs
         return F.filter(F.kll_sketch_get_quantile_double(F.col(k), ranks),
                         lambda _, i: F.floor((i + 1) * size / POINTS) > F.floor(i * size / POINTS))
 
-    points = groups.select("lang", F.inline(F.arrays_zip(*[chosen(k).alias(k) for k in names])).alias(*names))
-    by_lang = points.groupBy("lang").agg(*[F.kll_sketch_agg_double(k).alias(f"lang_{k}") for k in names]) \
-        .join(groups.groupBy(F.col("lang").alias("of_lang")).agg(F.sum("docs").alias("lang_docs")), F.col("lang").eqNullSafe(F.col("of_lang"))).drop("lang")
-    overall = points.agg(*[F.kll_sketch_agg_double(k).alias(f"all_{k}") for k in names])
+    points = groups.select("lang", F.inline(F.arrays_zip(*[chosen(k).alias(k) for k in MEASURES])).alias(*MEASURES))
+    by_lang = points.groupBy(F.col("lang").alias("of_lang")).agg(
+        *[first_jump(F.kll_sketch_agg_double(k)).alias(f"lang_{k}") for k in MEASURES])
+    overall = points.agg(*[first_jump(F.kll_sketch_agg_double(k)).alias(f"all_{k}") for k in SHARES])
     known = groups.join(by_lang, F.col("lang").eqNullSafe(F.col("of_lang"))).join(F.broadcast(overall))  # one row
-
-    def upper(sketch: Column, times: float) -> Column:
-        mid, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.5, 0.75))
-        return high + times * (high - mid)
-
-    def limit(k: str) -> Column:
-        wide = F.when(F.col("lang_docs") >= least_docs, F.col(f"lang_{k}")).otherwise(F.col(f"all_{k}"))
-        bounds = [upper(wide, 2 * spread)] + ([upper(F.col(f"all_{k}"), 2 * spread)] if k != "word_length" else [])
-        own = upper(F.when(F.col("docs") >= least_docs, F.col(k)).otherwise(wide), spread)
-        return F.greatest(F.lit(FLOORS[k]), F.least(own, *bounds)).alias(k)
-
-    return known.select("lang", "source", *[limit(k) for k in names])
+    return known.select("lang", "source", *[
+        F.least(first_jump(F.col(k)), f"lang_{k}", F.col(f"all_{k}") if k in SHARES else F.lit(None)).alias(k)
+        for k in MEASURES])
 
 
 def judge(measured: DataFrame, m: str, result: str = "verdict", least_words: int = 50,
-          repeat_percent: int = 50, spread: float = 6.0) -> DataFrame:
+          repeat_percent: int = 50) -> DataFrame:
     """``measured`` with a struct column ``result``: base_failed, failed (names of the measures over their limit) and kept.
 
     Needs columns lang, source and ``m``, the struct that ``measure`` returns. The
     base rules are fixed: too few words, or over ``repeat_percent`` of the words in
     repeated 3-word windows. Null languages and sources are groups of their own; null
-    and empty texts have no words and fail.
+    and empty texts have no words and fail. A value equal to its limit passes, repeated
+    rows count each time, and an empty table gives an empty result.
     """
     found = F.col(m)
-    limits = group_limits(measured, found, spread)
-    limits = limits.select(F.struct("lang", "source").alias("of"), F.struct(*FLOORS).alias("limits"))
+    limits = group_limits(measured, found)
+    limits = limits.select(F.struct("lang", "source").alias("of"), F.struct(*MEASURES).alias("limits"))
     name = free_name(measured, "limits")
     limits = limits.withColumnRenamed("limits", name)
     joined = measured.join(limits, F.struct("lang", "source").eqNullSafe(limits["of"]), "left").drop(limits["of"])

@@ -17,7 +17,7 @@ from niaga.llm.language import identify_languages, language_model
 from niaga.llm.packing import best_fit, pack_documents
 from niaga.llm.privacy import personal_spans, sanitise
 from niaga.llm.quality_model import quality_model, score_quality
-from niaga.llm.quality_rules import judge, measure
+from niaga.llm.quality_rules import first_jump, judge, measure
 from niaga.llm.repeats import remove_repeats, repeated_passages
 from niaga.llm.similar import similar_documents
 from niaga.llm.token_files import decode_values, encode_values, read_token_files, write_token_files
@@ -161,6 +161,26 @@ def test_a_source_full_of_faults_does_not_set_its_own_limit(spark):
     assert not any("symbol_share" in verdicts[i].failed for i in range(300, 2200))
 
 
+@pytest.mark.parametrize("values, limit", [
+    ([0.0] * 90 + [0.1 + i / 100 for i in range(10)], 0.05),  # ten values stand apart from the rest
+    ([0.0] * 90 + [i / 1000 for i in range(1, 11)], None),  # single symbols thin out evenly
+    ([0.0] * 99 + [0.4], None),  # one value shows no group of faults
+    ([i / 100 for i in range(100)], None),
+    ([7.0] * 100, None),
+    ([], None),
+])
+def test_limits_lie_where_a_tail_stands_apart(spark, values, limit):
+    found = spark.createDataFrame([(v,) for v in values], "v double").agg(first_jump(F.kll_sketch_agg_double("v"))).first()[0]
+    assert found == (limit if limit is None else pytest.approx(limit))
+
+
+def test_rules_take_an_empty_table_and_clashing_names(spark, docs):
+    odd = docs.withColumns({"limits": F.lit(1), "of": F.lit(2), "symbol_share": F.lit(3), "m": measure(F.col("text"))})
+    found = judge(odd, "m")
+    assert found.columns == [*odd.columns, "verdict"] and found.count() == docs.count()
+    assert judge(odd.where("false"), "m").count() == 0
+
+
 def test_similar_documents_match_all_pairs(docs):
     sets = {}
     for r in docs.collect():
