@@ -2,9 +2,11 @@
 
 Candidates come from a MinHash LSH forest. Each tree of the forest is a prefix trie
 of signatures; texts under one node share the node's prefix. Matching starts at
-full depth, where only near-identical texts meet, and shortens the prefix until
-texts at the wanted similarity meet in some tree with the target probability. All
-pairs under a node are then compared on their full shingle sets.
+full depth, where only near-identical texts meet, and all pairs under a node are
+compared on their full shingle sets. The similarities of the links found so far tell
+how many more there must be that never met: a link of similarity s meets under a
+prefix of length d with a known probability. While too many are missing, prefixes are
+shortened by one, and only nodes that gained texts are compared again.
 
 Texts with equal shingle sets are one text here, compared once however many copies
 it has. Nodes with many texts are split into blocks that are compared pairwise in
@@ -18,7 +20,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from niaga.llm.components import connected_components
@@ -65,15 +67,8 @@ class Shingler:
         return np.unique(mixed ^ (mixed >> np.uint64(32)))
 
 
-def matched_depth(trees: int, depth: int, similarity: float, recall: float) -> int:
-    """The longest prefix at which two texts of this similarity meet in some tree with probability ``recall``."""
-    while depth > 1 and 1 - (1 - similarity ** depth) ** trees < recall:
-        depth -= 1
-    return depth
-
-
 class Forest:
-    """Trie nodes of a text in each tree, from MinHash values of its shingles."""
+    """Signatures of texts: for each tree, ``depth`` MinHash values of their shingles."""
 
     def __init__(self, trees: int, depth: int, seed: int = 11) -> None:
         rng = np.random.default_rng(seed)
@@ -81,16 +76,24 @@ class Forest:
         self.factor = rng.integers(0, 1 << 31, trees * depth, np.uint32) * np.uint32(2) + np.uint32(1)
         self.shift = rng.integers(0, 1 << 32, trees * depth, np.uint32)
 
-    def nodes(self, shingles: np.ndarray) -> np.ndarray:
+    def signature(self, shingles: np.ndarray) -> bytes:
+        """The values of one tree after the other, four bytes each."""
         values = np.full(self.trees * self.depth, 0xFFFFFFFF, np.uint32)
         for at in range(0, len(shingles), 4096):
             part = (shingles[at:at + 4096] >> np.uint64(32)).astype(np.uint32)
             np.minimum(values, (part[:, None] * self.factor + self.shift).min(axis=0), out=values)
-        node = np.arange(1, self.trees + 1, dtype=np.uint64)
-        for level in values.reshape(self.trees, self.depth).T:
-            node = (node ^ level) * np.uint64(0x9FB21C651E98DF25)
-            node ^= node >> np.uint64(28)
-        return node.view(np.int64)
+        return values.tobytes()
+
+    def chances(self, similarity: np.ndarray) -> np.ndarray:
+        """Probability that two texts share a prefix of length 1, 2, ... in some tree; one row per similarity."""
+        return 1 - (1 - similarity[:, None] ** np.arange(1, self.depth + 1)) ** self.trees
+
+    def nodes(self, signature: Column, length: int) -> Column:
+        """Number of the node that each tree has for the first ``length`` values; longer prefixes have smaller numbers."""
+        def node(tree: Column) -> Column:
+            prefix = F.substring(signature, tree * (4 * self.depth) + 1, F.lit(4 * length))
+            return F.shiftrightunsigned(F.xxhash64(tree, prefix), 8) + F.lit((self.depth - length) << 56)
+        return F.transform(F.sequence(F.lit(0), F.lit(self.trees - 1)), node)
 
 
 def _shared(sets: list[np.ndarray]) -> np.ndarray:
@@ -112,7 +115,7 @@ def _shared(sets: list[np.ndarray]) -> np.ndarray:
     return common
 
 
-def _compare(similarity: float):
+def _compare(similarity: float, forest: Forest):
     """Links among the texts of one node, or between two blocks of it."""
     shingler = Shingler()
 
@@ -145,65 +148,94 @@ def _compare(similarity: float):
             group = least
         links = linked.sum(axis=1)
         some = links > 0
-        return pa.table({"rep": rep[some], "links": links[some].astype(np.int64), "near": group[some]})
+        one, other = np.nonzero(linked)
+        alike = common[one, other] / (sizes[one] + sizes[other] - common[one, other])
+        expected = np.zeros((len(rep), forest.depth))
+        np.add.at(expected, one, 1 / forest.chances(alike.astype(np.float64)))
+        return pa.table({"rep": rep[some], "links": links[some].astype(np.int64), "near": group[some],
+                         "expected": pa.array(list(expected[some]), pa.list_(pa.float64()))})
     return compare
 
 
-def similar_documents(docs: DataFrame, similarity: float = 0.8, recall: float = 0.999, trees: int = 16,
-                      depth: int = 5, block_shingles: int = 1_000_000, block_texts: int = 2000) -> DataFrame:
+def _new_places(texts: DataFrame, forest: Forest, length: int, places: DataFrame | None,
+                block_shingles: int, block_texts: int) -> DataFrame:
+    """Texts (rep) under each node of this prefix length where at least two meet, with the number of blocks to split it into.
+
+    Of nodes where exactly the same texts meet, also under the longer prefixes of ``places``, one is enough.
+    """
+    under = texts.select("rep", "size", F.explode(forest.nodes(F.col("signature"), length)).alias("node"))
+    members = F.sum(F.xxhash64("rep").cast("decimal(20,0)")).alias("members")
+    met = under.groupBy("node").agg(F.count("*").alias("texts"), F.sum("size").alias("shingles"), members).where("texts > 1")
+    met = met.groupBy("texts", "members").agg(F.min("node").alias("node"), F.first("shingles").alias("shingles"))
+    if places is not None:
+        before = places.groupBy("node").agg(F.count("*").alias("texts"), members).select("texts", "members")
+        met = met.join(before, ["texts", "members"], "left_anti")
+    blocks = F.greatest(F.ceil(F.col("shingles") / block_shingles), F.ceil(F.col("texts") / block_texts)).cast("int")
+    return under.join(met.select("node", blocks.alias("blocks")), "node").select("rep", "node", "blocks")
+
+
+def _links_under(new: DataFrame, places: DataFrame, docs: DataFrame, similarity: float, forest: Forest) -> DataFrame:
+    """Links between texts that meet under the ``new`` nodes and under none of ``places`` with a smaller number."""
+    here = new.groupBy("rep").agg(F.collect_list(F.struct("node", "blocks")).alias("here"))
+    nodes = places.groupBy(F.col("rep").alias("of")).agg(F.collect_list("node").alias("nodes"))
+    held = here.join(nodes, F.col("rep") == F.col("of")).join(docs, F.col("rep") == F.col("doc_id")).dropDuplicates(["rep"]) \
+        .select("rep", "text", "nodes", F.explode("here").alias("p"))
+    own = F.pmod(F.hash("rep"), F.col("p")["blocks"])
+    split = held.select("rep", "text", "nodes", F.col("p")["node"].alias("node"), own.alias("block"),
+                        F.explode(F.sequence(F.lit(0), F.col("p")["blocks"] - 1)).alias("other"))
+    return split.select("rep", "text", "nodes", "node", "block", F.least("block", "other").alias("left"),
+                        F.greatest("block", "other").alias("right")) \
+        .groupBy("node", "left", "right").applyInArrow(
+            _compare(similarity, forest), "rep long, links long, near long, expected array<double>")
+
+
+def similar_documents(docs: DataFrame, similarity: float = 0.8, recall: float = 0.9999, trees: int = 16,
+                      depth: int = 6, block_shingles: int = 1_000_000, block_texts: int = 2000) -> DataFrame:
     """Class and links of every document (doc_id: integer, text).
 
     Returns doc_id, class_id (least doc_id that it is connected to by links, directly or
     over others), n_links (other texts of at least this similarity, each counted once
     however often it occurs) and n_copies (documents with the same shingles, itself included).
 
-    Words are lower-cased and compared without punctuation. Documents without a word
+    Prefixes of ``depth`` values are matched first, and shorter ones until the share ``recall``
+    of all links is found by estimate. Words are lower-cased and compared without punctuation. Documents without a word
     form classes of their own; rows with a null doc_id are left out, as nothing can
     refer to them. Repeated doc_ids are expected to have equal texts. Other columns are ignored.
     """
-    forest = Forest(trees, matched_depth(trees, depth, similarity, recall))
+    forest = Forest(trees, depth)
 
     def sign():
         shingler = Shingler()
 
         def run(texts: list) -> list:
-            keys, sizes, nodes = [], [], []
+            keys, sizes, signatures = [], [], []
             for text in texts:
                 found = shingler.shingles(text)
                 keys.append(blake2b(found.tobytes(), digest_size=16).digest() if len(found) else None)
                 sizes.append(len(found))
-                nodes.append(forest.nodes(found) if len(found) else None)
-            return [keys, sizes, nodes]
+                signatures.append(forest.signature(found) if len(found) else None)
+            return [keys, sizes, signatures]
         return run
 
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    signed = staged(docs.select("doc_id", per_text("key binary, size long, nodes array<long>", sign)(F.col("text")).alias("s"))
+    signed = staged(docs.select("doc_id", per_text("key binary, size long, signature binary", sign)(F.col("text")).alias("s"))
                     .select("doc_id", "s.*"), "similar")
     texts = signed.where("key is not null").groupBy("key").agg(
-        F.min("doc_id").alias("rep"), F.countDistinct("doc_id").alias("n_copies"), F.first("size").alias("size"), F.first("nodes").alias("nodes"))
+        F.min("doc_id").alias("rep"), F.countDistinct("doc_id").alias("n_copies"), F.first("size").alias("size"), F.first("signature").alias("signature"))
     texts = staged(texts, "similar")
 
-    # Nodes with at least two texts, leaving out those where exactly the same texts meet as under another.
-    under = texts.select("rep", "size", F.explode("nodes").alias("node"))
-    met = under.groupBy("node").agg(F.count("*").alias("texts"), F.sum("size").alias("shingles"),
-                                    F.sum(F.xxhash64("rep").cast("decimal(20,0)")).alias("members")).where("texts > 1")
-    met = met.groupBy("texts", "members").agg(F.min("node").alias("node"), F.first("shingles").alias("shingles"))
-    blocks = F.greatest(F.ceil(F.col("shingles") / block_shingles), F.ceil(F.col("texts") / block_texts)).cast("int")
-    places = staged(under.join(met.select("node", blocks.alias("blocks")), "node").select("rep", "node", "blocks"), "similar")
-
-    per_rep = places.groupBy("rep").agg(F.collect_list(F.struct("node", "blocks")).alias("places"))
-    held = per_rep.join(docs, F.col("rep") == F.col("doc_id")).dropDuplicates(["rep"]).select(
-        "rep", "text", F.col("places")["node"].alias("nodes"), F.explode("places").alias("p"))
-    own = F.pmod(F.hash("rep"), F.col("p")["blocks"])
-    split = held.select("rep", "text", "nodes", F.col("p")["node"].alias("node"), own.alias("block"),
-                        F.explode(F.sequence(F.lit(0), F.col("p")["blocks"] - 1)).alias("other"))
-    links = split.select("rep", "text", "nodes", "node", "block", F.least("block", "other").alias("left"),
-                         F.greatest("block", "other").alias("right")) \
-        .groupBy("node", "left", "right").applyInArrow(_compare(similarity), "rep long, links long, near long")
-    links = staged(links, "similar")
-
-    classes = connected_components(links.where("rep != near").select(F.col("rep").alias("a"), F.col("near").alias("b")))
-    counts = links.groupBy("rep").agg(F.sum("links").alias("n_links"))
+    found = places = None
+    for length in range(depth, 0, -1):
+        new = staged(_new_places(texts, forest, length, places, block_shingles, block_texts), "similar")
+        places = new if places is None else places.unionByName(new)
+        met = staged(_links_under(new, places, docs, similarity, forest), "similar")
+        found = met if found is None else found.unionByName(met)
+        links, expected = found.agg(F.sum("links"), F.sum(F.col("expected")[length - 1])).first()
+        if (links or 0) >= recall * (expected or 1) or forest.chances(np.array([similarity]))[0, length - 1] >= recall:
+            break
+
+    classes = connected_components(found.where("rep != near").select(F.col("rep").alias("a"), F.col("near").alias("b")))
+    counts = found.groupBy("rep").agg(F.sum("links").alias("n_links"))
     known = texts.select("key", "rep", "n_copies").join(counts, "rep", "left").join(classes, F.col("rep") == F.col("member"), "left")
     known = known.select(F.col("key").alias("of"), "n_copies", F.coalesce("n_links", F.lit(0)).alias("n_links"),
                          F.coalesce("component", "rep").alias("class_id"))

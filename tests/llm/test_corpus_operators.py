@@ -195,6 +195,26 @@ def test_similar_documents_match_all_pairs(docs):
     assert {r.doc_id: r.class_id for r in similar_documents(docs, block_texts=2).collect()} == group
 
 
+def test_every_link_is_found_once_while_prefixes_shorten(spark):
+    rng = random.Random(5)
+    texts = []
+    for text in made_up_texts(120, seed=21, words=5000):
+        words = (text + " " + text[::-1]).split()
+        texts.append(" ".join(words))
+        for _ in range(3):  # edited copies, about as similar as the limit asks for
+            copy = list(words)
+            for _ in range(rng.randint(0, max(1, len(words) // 35))):
+                copy[rng.randrange(len(copy))] = "changed"
+            texts.append(" ".join(copy))
+    sets = [frozenset(tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))) for w in map(words_of, texts)]
+    different = set(sets)
+    links = {s: sum(len(s & o) >= 0.8 * len(s | o) for o in different) - 1 for s in different}
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for options in ({}, {"depth": 8, "recall": 0.99999}, {"block_texts": 2}):
+        found = {r.doc_id: r.n_links for r in similar_documents(table, **options).collect()}
+        assert found == {i: links[s] for i, s in enumerate(sets)}
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(200)] + [(500, 400)], "a long, b long")
     found = {r.member: r.component for r in connected_components(links).collect()}
