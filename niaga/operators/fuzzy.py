@@ -8,8 +8,14 @@ quadratic, so the work is split into three distributed steps:
 1. Candidates. The characters matched by Ratcliff–Obershelp form a common
    subsequence, so ``M`` is at most the longest common subsequence and the
    pair is at most ``(1 - t)(la + lb)`` insertions and deletions apart; the
-   lengths also satisfy ``min / max >= t / (2 - t)``. An exact partition
-   filter turns that bound into an equi-join: a text of length ``l`` is cut
+   lengths also satisfy ``min / max >= t / (2 - t)``. Two lengths thus fix how
+   many characters each text may lose until both are equal. Short texts list
+   everything that remains after losing that many, and are joined on it. Such
+   a join finds just the pairs within the bound, and a text has only so many
+   neighbours there, however many texts share its first name.
+
+   Longer texts would have too many remainders. For them an exact partition
+   filter turns the bound into an equi-join: a text of length ``l`` is cut
    into ``tau(l) + 1`` even segments, ``tau(l)`` being the largest edit budget
    any partner length allows, and a text within the budget contains at least
    one segment unchanged, shifted by no more than the edits allow. Each text
@@ -75,12 +81,42 @@ def _remove(text: Column, start: Column, size: Column) -> Column:
     return F.concat(F.substring(text, 1, start), F.substring(text, start + size + 1, 1 << 30))
 
 
-def candidate_pairs(texts: DataFrame, threshold: float, hot_group: int = 1_000, max_levels: int = 3) -> DataFrame:
+#: Most characters that a text loses when texts are matched by what remains of them.
+MOST_CUTS = 3
+
+
+def _remainders(text: Column, cuts: Column) -> Column:
+    """Array of the different texts that remain of ``text`` without ``cuts`` of its characters, at most ``MOST_CUTS``."""
+    def cut(found: Column) -> Column:
+        """Each found text without one more character, at or after the place of its last cut."""
+        return F.flatten(F.transform(found, lambda x: F.when(x["at"] < F.length(x["text"]), F.transform(
+            F.sequence(x["at"], F.length(x["text"]) - 1),
+            lambda i: F.struct(_remove(x["text"], i, F.lit(1)).alias("text"), i.alias("at"))))
+            .otherwise(F.array().cast("array<struct<text:string,at:int>>"))))
+
+    found = F.array(F.struct(text.alias("text"), F.lit(0).alias("at")))
+    remaining = F.when(cuts == 0, F.array(text))
+    for n in range(1, MOST_CUTS + 1):
+        found = cut(found)
+        remaining = remaining.when(cuts == n, F.array_distinct(found["text"]))
+    return remaining
+
+
+def _tasks(df: DataFrame) -> int:
+    """Tasks for steps that make far more work of a small table than its size tells."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def candidate_pairs(texts: DataFrame, threshold: float, hot_group: int = 1_000, max_levels: int = 3,
+                    short: int = 24) -> DataFrame:
     """(later id ``a``, earlier id ``b``) pairs of distinct texts that may reach ``threshold``.
 
     ``texts`` has columns ``id`` and ``text``, one row per distinct text.
     Every pair whose similarity reaches the threshold is among the result.
 
+    Pairs of texts of up to ``short`` characters, of which neither loses more
+    than ``MOST_CUTS``, are found by what remains of them, all others by segments.
+
     A segment shared by very many texts (a common first name at the start of
     names of one length) would make its join group emit every pair of its
     members. Groups indexed by more than ``hot_group`` texts are therefore
@@ -100,21 +136,40 @@ def candidate_pairs(texts: DataFrame, threshold: float, hot_group: int = 1_000,
         partner_max = F.floor(length / F.lit(ratio) + F.lit(eps))
         return F.floor(F.lit(slack) * (length + partner_max) + F.lit(eps)).cast("int")
 
-    sized = texts.select("id", "text", F.length("text").alias("len"))
+    def edits(length: Column, partner: Column) -> Column:
+        return F.floor(F.lit(slack) * (length + partner) + F.lit(eps)).cast("int")
+
+    def cuts(length: Column, partner: Column) -> Column:
+        """Characters that a text loses until it equals one of length ``partner``."""
+        return F.floor((edits(length, partner) + length - partner) / 2).cast("int")
+
+    def is_short(length: Column, partner: Column) -> Column:
+        longer = F.greatest(length, partner)
+        return (longer <= short) & (cuts(longer, F.least(length, partner)) <= MOST_CUTS)
+
+    sized = texts.select("id", "text", F.length("text").alias("len")).repartition(_tasks(texts))
+    partners = F.sequence(F.ceil(F.col("len") * F.lit(ratio) - F.lit(eps)).cast("int"),
+                          F.floor(F.col("len") / F.lit(ratio) + F.lit(eps)).cast("int"))
+    paired = sized.select("id", "text", "len", F.explode(partners).alias("plen")).filter(
+        (F.col("plen") > 0) & (F.abs(F.col("len") - F.col("plen")) <= edits(F.col("len"), F.col("plen"))))
+    remains = paired.filter(is_short(F.col("len"), F.col("plen"))).select(
+        "id", "len", "plen", F.explode(_remainders(F.col("text"), cuts(F.col("len"), F.col("plen")))).alias("rest"))
+    longer = remains.filter(F.col("len") >= F.col("plen")).select("id", F.xxhash64("len", "plen", "rest").alias("key"))
+    shorter = remains.filter(F.col("len") <= F.col("plen")).select(
+        F.col("id").alias("probe_id"), F.xxhash64("plen", "len", "rest").alias("key"))
+    # Merge joins, since the tables joined here are far larger than Spark expects from that of the texts.
+    found = [longer.join(shorter.hint("merge"), "key").select("id", "probe_id")]
+
     # Index side: each text with its own budget; probe side: each text once per partner length.
-    index = sized.select("id", F.col("text").alias("rest"), F.lit("").alias("group"), budget(F.col("len")).alias("tau"))
-    partner = F.explode(F.sequence(F.ceil(F.col("len") * F.lit(ratio) - F.lit(eps)).cast("int"),
-                                   F.floor(F.col("len") / F.lit(ratio) + F.lit(eps)).cast("int")))
+    index = sized.filter(F.exists(partners, lambda p: ~is_short(F.col("len"), p))).select(
+        "id", F.col("text").alias("rest"), F.lit("").alias("group"), budget(F.col("len")).alias("tau"))
     probe = (
-        sized.select("id", "text", "len", partner.alias("plen")).filter(F.col("plen") > 0)
+        paired.filter(~is_short(F.col("len"), F.col("plen")))
         .select(F.col("id").alias("probe_id"), F.col("text").alias("probe_rest"), F.lit("").alias("group"),
                 F.col("plen").alias("rlen"), budget(F.col("plen")).alias("tau"),
-                F.floor(F.lit(slack) * (F.col("len") + F.col("plen")) + F.lit(eps)).cast("int").alias("edits"),
-                (F.col("len") - F.col("plen")).alias("delta"))
-        .filter(F.abs(F.col("delta")) <= F.col("edits"))
+                edits(F.col("len"), F.col("plen")).alias("edits"), (F.col("len") - F.col("plen")).alias("delta"))
     )
     key = ["group", "rlen", "seg_no", "seg"]
-    found = []
     for level in range(max_levels):
         k, start, size = _segments(F.length("rest"), F.col("tau"))
         iseg = (
@@ -136,7 +191,7 @@ def candidate_pairs(texts: DataFrame, threshold: float, hot_group: int = 1_000,
             .withColumn("q", F.explode(F.sequence("lo", "hi")))
             .withColumn("seg", F.substring("probe_rest", F.col("q") + 1, F.col("s")))
         )
-        whole = iseg.select(*key, "id").join(pseg.select(*key, "probe_id"), key)
+        whole = iseg.select(*key, "id").join(pseg.select(*key, "probe_id").hint("merge"), key).select("id", "probe_id")
         if level == max_levels - 1:
             found.append(whole)
             break
@@ -150,7 +205,7 @@ def candidate_pairs(texts: DataFrame, threshold: float, hot_group: int = 1_000,
         iseg = iseg.join(hot, key, "left")
         pseg = pseg.join(hot, key, "left")
         found.append(iseg.filter(F.col("hot").isNull()).select(*key, "id")
-                     .join(pseg.filter(F.col("hot").isNull()).select(*key, "probe_id"), key))
+                     .join(pseg.filter(F.col("hot").isNull()).select(*key, "probe_id").hint("merge"), key).select("id", "probe_id"))
         sub_group = F.concat_ws("\u0001", "group", F.col("rlen").cast("string"), F.col("seg_no").cast("string"), "seg")
         index = iseg.filter(F.col("hot")).select(
             "id", _remove(F.col("rest"), F.col("p"), F.col("s")).alias("rest"), sub_group.alias("group"), "tau")
@@ -161,7 +216,8 @@ def candidate_pairs(texts: DataFrame, threshold: float, hot_group: int = 1_000,
     for more in found[1:]:
         pairs = pairs.unionByName(more)
     pairs = pairs.filter(F.col("id") != F.col("probe_id"))
-    return pairs.select(F.greatest("id", "probe_id").alias("a"), F.least("id", "probe_id").alias("b")).distinct()
+    pairs = pairs.select(F.greatest("id", "probe_id").alias("a"), F.least("id", "probe_id").alias("b"))
+    return pairs.repartition(_tasks(texts), "a", "b").distinct()
 
 
 def similar_pairs(texts: DataFrame, threshold: float) -> DataFrame:

@@ -223,3 +223,23 @@ def test_accepted_leads_have_normalised_contacts(spark):
     leads = spark.createDataFrame(rows, "response_id long, submitted_at timestamp_ntz, email string, phone string")
     found = {r.response_id: (r.email, r.phone, r.accepted) for r in screen_leads(leads).collect()}
     assert found == {1: ("budi@toko.id", "+6281234567890", True), 2: ("ani@toko.id", "+6281200001111", True), 3: ("x", "812", False)}
+
+
+def test_candidates_by_segments_hold_every_similar_pair(spark):
+    rng = random.Random(3)
+    texts = sorted({"".join(rng.choice("abcde ") for _ in range(rng.randrange(1, 12))) for _ in range(60)})
+    texts = sorted({*texts, *[t[:i] + t[i + 1:] for i, t in enumerate(texts) if len(t) > i + 1]})
+    rows = list(enumerate(texts))
+    df = spark.createDataFrame(rows, "id bigint, text string")
+    want = {(i, j) for i, a in rows for j, b in rows
+            if i > j and (similarity(a, b) >= 0.8 or similarity(b, a) >= 0.8)}
+    for short in (0, 6, 24):
+        got = {(r.a, r.b) for r in candidate_pairs(df, 0.8, hot_group=5, short=short).collect()}
+        assert want <= got
+
+
+def test_short_names_with_a_common_part_are_no_candidates(spark):
+    rng = random.Random(11)
+    texts = sorted({"Budi " + "".join(rng.choice("abcdefghijklmnop") for _ in range(8)) for _ in range(400)})
+    df = spark.createDataFrame(list(enumerate(texts)), "id bigint, text string")
+    assert candidate_pairs(df, 0.9).count() < 20
