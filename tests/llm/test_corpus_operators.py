@@ -52,6 +52,29 @@ def test_encoder_agrees_with_the_tokenizer_on_odd_characters():
         assert list(encoder.encode(texts)) == wanted
 
 
+def test_encoder_looks_up_each_word_once_for_many_texts():
+    class Counted(dict):
+        lookups = 0
+
+        def get(self, key):
+            self.lookups += 1
+            return super().get(key)
+
+    texts = made_up_texts(60, words=50)
+    for name, pieces, lower in (("byte_bpe_50k.json", WITH_SPACE, False), ("word_bpe_49k.json", WITHOUT_SPACE, True)):
+        encoder = TextEncoder(tokenizer_file(name), pieces, lower=lower)
+        encoder.known = Counted(encoder.known)
+        wanted = [np.array(e.ids, "<u4").tobytes() for e in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
+        assert list(encoder.encode(texts)) == wanted
+        assert encoder.known.lookups <= 2 * 50  # with and without a space before it
+
+
+def test_accents_that_only_small_letters_take_in():
+    texts = ["T\u0308 t\u0308", "aJ\u030c", "\u0386\u0345", "E\u0301 e\u0301"]
+    encoder = TextEncoder(tokenizer_file("word_bpe_49k.json"), WITHOUT_SPACE, lower=True)
+    assert list(encoder.encode(texts)) == [np.array(encoder.tokenizer.encode(t).ids, "<u4").tobytes() for t in texts]
+
+
 def test_controls_become_one_id_as_in_a_plain_call():
     texts = ["<|endoftext|>", "a  <|endoftext|> b<|endoftext|>", "A <|ENDOFTEXT|> <|startoftext|>c", "<|endoftext", "İ<|endoftext|>Σ  "]
     for name, pieces, lower in (("byte_bpe_50k.json", WITH_SPACE, False), ("word_bpe_49k.json", WITHOUT_SPACE, True)):
