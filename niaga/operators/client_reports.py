Gather the items of an order once instead of a row for each in multi_client_report

Symptom: multi_client_report wrote 331 MB of shuffle and read 437 MB over 61 MB of order lines.
Evidence: every line was sent on once for each section with its order number, only to count orders (172 MB), and products were summed in a second pass over the lines (46 MB).
Fix: revenue and quantity are summed by item before the shuffle. The few channels, categories and months of an order are gathered once per order and counted from there. Products are still summed per order, since one order number may have very many of them, and their best ones are picked from the same sums.
Effect: at 1 GB of input CPU 1289 -> 861 s, shuffle 3.65 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 35 -> 19 s, peak JVM execution memory of a task 738 -> 369 MB; at 6 GB of input CPU 5423 -> 4084 s, shuffle 23.52 -> 13.06 GB, spill 0.00 -> 0.00 GB, read 2.73 -> 2.73 GB, longest task 32 -> 21 s, peak JVM execution memory of a task 805 -> 470 MB; with hot keys, at 1 GB of input CPU 1049 -> 835 s, shuffle 3.65 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 32 -> 20 s, peak JVM execution memory of a task 738 -> 369 MB.

@@ -1,8 +1,9 @@
 """Sales reports of many clients from one pass over all their order lines.
 
 Every line counts in each section of its client's report: overall, by channel, category,
-month and product. The lines of an order are summed by item first, so orders are counted
-exactly without a distinct count, and no client's report depends on another client's lines.
+month and product. An order has few channels, categories and months, so these are gathered once per
+order and counted from there. Products are summed per order, as one order number may have very many
+of them. No client's report depends on another client's lines.
 """
 
 from __future__ import annotations
@@ -23,24 +24,30 @@ def client_sections(lines: DataFrame, top: int = 10) -> DataFrame:
     """(client, section, item, gmv, orders, items) from current order lines with a ``client``.
 
     Lines without a client or an order number count nowhere; a line whose item is blank misses
-    only that section. Of products the ``top`` ones by GMV stay. GMV is null if the sum is too large to hold.
+    only that section. Of products the ``top`` ones by GMV stay, at least one. GMV is null if the sum is too large to hold.
     """
     keyed = S.with_sales_keys(lines, ["revenue", "platform_key", "sku_key"])
     items = {"overall": F.lit("all"), "channel": F.col("platform_key"), "category": F.lower(blank_to_null("category")),
              "month": F.date_format("order_time", "yyyy-MM"), "product": F.when(F.col("sku_key") != "", F.col("sku_key"))}
-    each = keyed.select(
-        "client", blank_to_null("order_no").alias("order"), "revenue", F.coalesce("quantity", F.lit(0)).alias("quantity"),
-        F.inline(F.array(*[F.struct(F.lit(s).alias("section"), i.alias("item")) for s, i in items.items()])))
-    each = each.filter(F.col("client").isNotNull() & F.col("order").isNotNull() & F.col("item").isNotNull())
+    lines = keyed.select("client", blank_to_null("order_no").alias("order"), "revenue", F.coalesce("quantity", F.lit(0)).alias("quantity"),
+                         *[i.alias(s) for s, i in items.items()]).filter(F.col("client").isNotNull() & F.col("order").isNotNull())
     key = ["client", "section", "item"]
-    orders = each.groupBy(*key, "order").agg(F.try_sum("revenue").alias("gmv"), F.sum("quantity").alias("items"))
-    # A sum that failed for one order must not vanish in that of all.
-    sums = orders.groupBy(*key).agg(
+    each = lines.select("client", "revenue", "quantity", F.inline(F.array(*[
+        F.struct(F.lit(s).alias("section"), F.col(s).alias("item"), F.when(F.lit(s == "product"), F.col("order")).alias("order")) for s in items])))
+    parts = each.filter(F.col("item").isNotNull()).groupBy(*key, "order").agg(F.try_sum("revenue").alias("gmv"), F.sum("quantity").alias("items"))
+    # A sum that failed for one part must not vanish in that of all.
+    sums = parts.groupBy(*key).agg(
         F.when(F.count_if(F.col("gmv").isNull()) == 0, F.try_sum("gmv")).cast(MONEY_SUM).alias("gmv"),
-        F.count("*").alias("orders"), F.sum("items").alias("items"))
-    place = F.row_number().over(Window.partitionBy("client", "section").orderBy(F.desc_nulls_first("gmv"), "item"))
-    best = sums.filter("section = 'product'").withColumn("place", place).filter(F.col("place") <= top).drop("place")
-    return sums.filter("section != 'product'").unionByName(best)
+        F.count("order").alias("product_orders"), F.sum("items").alias("items"))
+    # Only products share their places; any other item has a window of its own and is first there.
+    place = F.row_number().over(Window.partitionBy("client", "section", F.when(F.col("section") != "product", F.col("item")))
+                                .orderBy(F.desc_nulls_first("gmv"), "item"))
+    best = sums.withColumn("place", place).filter(F.col("place") <= top)
+    few = [s for s in items if s != "product"]
+    orders = lines.groupBy("client", "order").agg(*[F.collect_set(s).alias(s) for s in few]) \
+        .select("client", F.inline(F.array(*[F.struct(F.lit(s).alias("section"), F.col(s).alias("found")) for s in few]))) \
+        .select("client", "section", F.explode("found").alias("item")).groupBy(*key).agg(F.count("*").alias("orders"))
+    return best.join(orders, key, "left").select(*key, "gmv", F.coalesce("orders", "product_orders").alias("orders"), "items")
 
 
 def client_insights(sections: DataFrame, channel_share: float = 70.0, product_share: float = 40.0) -> DataFrame:

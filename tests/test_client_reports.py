@@ -41,6 +41,18 @@ def test_ties_for_the_last_place_go_to_the_smallest_product(spark):
     assert [r[2] for r in rows(found)] == ["S1", "S2", "S3"]
 
 
+def test_an_order_counts_once_for_each_item_that_its_lines_have(spark):
+    lines = [line("a", "1", 1, "Shopee", "x", "s1", 1, 5), line("a", "1", 1, "shopee", None, "s1", None, 5), line("a", " 1", 2, "tokped", "X ", "s2", 2, 5),
+             line("a", "1", None, "Shopee", "y", None, 1, -9), line("a", "2", 2, "Shopee", "y", "s1", 1, None), line("b", "1", 1, "Shopee", "y", "s1", 1, 1)]
+    sections = client_sections(spark.createDataFrame(lines * 2, SCHEMA))
+    assert rows(sections.filter("client = 'a'")) == [
+        ("a", "category", "x", 20.0, 1, 6), ("a", "category", "y", 2.0, 2, 4), ("a", "channel", "shopee", 22.0, 2, 6),
+        ("a", "channel", "tokopedia", 10.0, 1, 4), ("a", "month", "2024-01", 20.0, 1, 2), ("a", "month", "2024-02", 30.0, 2, 6),
+        ("a", "overall", "all", 32.0, 2, 10), ("a", "product", "S1", 40.0, 2, 4), ("a", "product", "S2", 10.0, 1, 4)]
+    # All sections come from the same sums: products are not summed in a second pass over the lines.
+    assert "Union" not in sections._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_a_failing_client_leaves_all_tables_whole(spark, tmp_path):
     root, huge = str(tmp_path), "9" * 34
     first = [*LINES, line("b", "4", 1, "Shopee", "x", "x", 1, 7)]
