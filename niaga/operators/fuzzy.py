@@ -11,8 +11,11 @@ quadratic, so the work is split into three distributed steps:
    lengths also satisfy ``min / max >= t / (2 - t)``. Two lengths thus fix how
    many characters each text may lose until both are equal. Short texts list
    everything that remains after losing that many, and are joined on it. Such
-   a join finds just the pairs within the bound, and a text has only so many
-   neighbours there, however many texts share its first name.
+   a join finds the pairs within the bound and hardly any others, and a text has
+   only so many neighbours there, however many texts share its first name.
+   Before, the vowels of each text are sorted and put last: texts that are equal
+   after their losses stay equal, and as vowels repeat a lot, far fewer
+   different remainders are left to join.
 
    Longer texts would have too many remainders. For them an exact partition
    filter turns the bound into an equi-join: a text of length ``l`` is cut
@@ -102,6 +105,12 @@ def _remainders(text: Column, cuts: Column) -> Column:
     return remaining
 
 
+def _vowels_last(text: Column | str) -> Column:
+    """``text`` with the vowels a, e, i, o and u sorted behind its other characters, which keep their order."""
+    vowels = F.split(F.regexp_replace(text, "(?i)[^aeiou]", ""), "")
+    return F.concat(F.regexp_replace(text, "(?i)[aeiou]", ""), F.array_join(F.array_sort(vowels), ""))
+
+
 def _tasks(df: DataFrame) -> int:
     """Tasks for steps that make far more work of a small table than its size tells."""
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -152,7 +161,7 @@ def candidate_pairs(texts: DataFrame, threshold: float, hot_group: int = 1_000,
                           F.floor(F.col("len") / F.lit(ratio) + F.lit(eps)).cast("int"))
     paired = sized.select("id", "text", "len", F.explode(partners).alias("plen")).filter(
         (F.col("plen") > 0) & (F.abs(F.col("len") - F.col("plen")) <= edits(F.col("len"), F.col("plen"))))
-    remains = paired.filter(is_short(F.col("len"), F.col("plen"))).select(
+    remains = paired.filter(is_short(F.col("len"), F.col("plen"))).withColumn("text", _vowels_last("text")).select(
         "id", "len", "plen", F.explode(_remainders(F.col("text"), cuts(F.col("len"), F.col("plen")))).alias("rest"))
     longer = remains.filter(F.col("len") >= F.col("plen")).select("id", F.xxhash64("len", "plen", "rest").alias("key"))
     shorter = remains.filter(F.col("len") <= F.col("plen")).select(

@@ -12,7 +12,7 @@ import random
 from pyspark.sql import functions as F
 
 from niaga.functions import contacts as K
-from niaga.operators.fuzzy import candidate_pairs, greedy_near_duplicates, similarity
+from niaga.operators.fuzzy import _remainders, _vowels_last, candidate_pairs, greedy_near_duplicates, similarity
 from niaga.operators.forms import screen_leads
 from niaga.plans.forms import runs
 
@@ -243,3 +243,21 @@ def test_short_names_with_a_common_part_are_no_candidates(spark):
     texts = sorted({"Budi " + "".join(rng.choice("abcdefghijklmnop") for _ in range(8)) for _ in range(400)})
     df = spark.createDataFrame(list(enumerate(texts)), "id bigint, text string")
     assert candidate_pairs(df, 0.9).count() < 20
+
+
+def test_sorted_vowels_leave_fewer_remainders(spark):
+    df = spark.createDataFrame([("Siti Amalia",), ("Écru\n😀 oAa",), ("xyz",), ("aia",)], "text string")
+    assert [r[0] for r in df.select(_vowels_last("text")).collect()] == ["St mlAaaiii", "Écr\n😀 Aaou", "xyz", "aai"]
+    for cuts, most in ((1, 8), (2, 33)):
+        plain, sorted_last = df.limit(1).select(F.size(_remainders(F.col("text"), F.lit(cuts))), F.size(_remainders(_vowels_last("text"), F.lit(cuts)))).first()
+        assert sorted_last <= most < plain
+
+
+def test_names_with_vowels_lost_or_added_are_found(spark):
+    # Made-up names, some of them with the same letters in another order.
+    names = ["Aulia Oei", "Aulia Oe", "Auliia Oei", "aulia oei", "Oei Aulia", "Eouai", "Eouaii", "Iuoae", "Zoë Aïda", "Zoë Aïd", "Siti Aminah 😀", "Siti Aminh 😀",
+             "Siti Aminaah 😀", "Satu Iminah", "Sita Iminuh", "Muhammad Rizki", "Muhamad Rizki", "Mohammad Rizki", "Muhammad Rizky", "a", "e", ""]
+    rows = list(enumerate(names * 2))
+    df = spark.createDataFrame(rows, "rid bigint, name string")
+    for threshold in (0.8, 0.9):
+        assert {r.rid: r.is_duplicate for r in greedy_near_duplicates(df, "rid", "name", threshold).collect()} == brute_force_near_duplicates(rows, threshold)
