@@ -148,6 +148,9 @@ def candidate_pairs(texts: DataFrame, threshold: float, hot_group: int = 1_000,
     def edits(length: Column, partner: Column) -> Column:
         return F.floor(F.lit(slack) * (length + partner) + F.lit(eps)).cast("int")
 
+    def is_partner(length: Column, partner: Column) -> Column:
+        return (partner > 0) & (F.abs(length - partner) <= edits(length, partner))
+
     def cuts(length: Column, partner: Column) -> Column:
         """Characters that a text loses until it equals one of length ``partner``."""
         return F.floor((edits(length, partner) + length - partner) / 2).cast("int")
@@ -159,13 +162,17 @@ def candidate_pairs(texts: DataFrame, threshold: float, hot_group: int = 1_000,
     sized = texts.select("id", "text", F.length("text").alias("len")).repartition(_tasks(texts))
     partners = F.sequence(F.ceil(F.col("len") * F.lit(ratio) - F.lit(eps)).cast("int"),
                           F.floor(F.col("len") / F.lit(ratio) + F.lit(eps)).cast("int"))
-    paired = sized.select("id", "text", "len", F.explode(partners).alias("plen")).filter(
-        (F.col("plen") > 0) & (F.abs(F.col("len") - F.col("plen")) <= edits(F.col("len"), F.col("plen"))))
-    remains = paired.filter(is_short(F.col("len"), F.col("plen"))).withColumn("text", _vowels_last("text")).select(
-        "id", "len", "plen", F.explode(_remainders(F.col("text"), cuts(F.col("len"), F.col("plen")))).alias("rest"))
-    longer = remains.filter(F.col("len") >= F.col("plen")).select("id", F.xxhash64("len", "plen", "rest").alias("key"))
-    shorter = remains.filter(F.col("len") <= F.col("plen")).select(
-        F.col("id").alias("probe_id"), F.xxhash64("plen", "len", "rest").alias("key"))
+    paired = sized.select("id", "text", "len", F.explode(partners).alias("plen")).filter(is_partner(F.col("len"), F.col("plen")))
+    # What remains of the shorter text is as long as their lengths demand, so the longer one
+    # lists its own remainders once for all partners against which it loses as many characters.
+    shorter_partners = F.filter(partners, lambda p: is_partner(F.col("len"), p) & (p <= F.col("len")) & is_short(F.col("len"), p))
+    longer = sized.select("id", "len", _vowels_last("text").alias("text"),
+                          F.explode(F.array_distinct(F.transform(shorter_partners, lambda p: cuts(F.col("len"), p)))).alias("cuts"))
+    longer = longer.select("id", "len", F.explode(_remainders(F.col("text"), F.col("cuts"))).alias("rest")).select(
+        "id", F.xxhash64("len", "rest").alias("key"))
+    shorter = paired.filter((F.col("len") <= F.col("plen")) & is_short(F.col("len"), F.col("plen"))).withColumn("text", _vowels_last("text"))
+    shorter = shorter.select("id", "plen", F.explode(_remainders(F.col("text"), cuts(F.col("len"), F.col("plen")))).alias("rest")).select(
+        F.col("id").alias("probe_id"), F.xxhash64("plen", "rest").alias("key"))
     # Merge joins, since the tables joined here are far larger than Spark expects from that of the texts.
     found = [longer.join(shorter.hint("merge"), "key").select("id", "probe_id")]
 

@@ -261,3 +261,13 @@ def test_names_with_vowels_lost_or_added_are_found(spark):
     df = spark.createDataFrame(rows, "rid bigint, name string")
     for threshold in (0.8, 0.9):
         assert {r.rid: r.is_duplicate for r in greedy_near_duplicates(df, "rid", "name", threshold).collect()} == brute_force_near_duplicates(rows, threshold)
+
+
+def test_a_text_lists_its_remainders_once_for_all_shorter_partners(spark):
+    names = ["bcdfghjklmnpq", "bcdfghjklmnpr", "bcdfghjklmnp", "bcdfghjklmn", "cdfghjklmnq", "bcdfghjklm", "bcdfghjklnmp"]
+    found = candidate_pairs(spark.createDataFrame(list(enumerate(names)), "id bigint, text string"), 0.9)
+    # Just the pairs that are at most two losses apart.
+    assert {(r.a, r.b) for r in found.collect()} == {
+        (1, 0), (2, 0), (3, 0), (4, 0), (2, 1), (3, 1), (3, 2), (5, 2), (6, 2), (4, 3), (5, 3), (6, 5)}
+    # The longer text loses one letter against texts of its own length and of one less, but is listed for that once.
+    assert "array_distinct(transform(filter(sequence(" in found._jdf.queryExecution().optimizedPlan().toString()
